@@ -215,3 +215,55 @@ def drift_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.model_comparison(_series(spark, data_dir))
+
+
+# Regression and ARIMA
+
+
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line and day features, checkpointed so each model pass reads them once."""
+    from omnibus.session import work_root
+
+    work_root(spark)
+    return transit.daily_line_features(cleaned(spark, data_dir)).checkpoint(eager=True)
+
+
+def regression_split(spark: SparkSession, data_dir: str, seed: int = 42, test: float = 0.3) -> DataFrame:
+    from omnibus.operators.regression import train_test_split
+
+    daily = transit.daily_line_delay(cleaned(spark, data_dir)).select("line_id", "service_date", "avg_delay")
+    return train_test_split(daily, test=test, seed=seed)
+
+
+def linear_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least squares over all line-days; the fitted model is saved and returned as saved."""
+    from omnibus.operators.regression import linear_regression, load_linear_model, save_linear_model
+
+    model = linear_regression(_features(spark, data_dir))
+    path = f"{fresh_dir(spark, 'linear_delay_regression')}/model"
+    save_linear_model(model, path)
+    return load_linear_model(spark, path)
+
+
+def regression_holdout_score(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    from omnibus.operators.regression import holdout_score
+
+    return holdout_score(_features(spark, data_dir), seed=seed)
+
+
+def forest_delay_regression(spark: SparkSession, data_dir: str, seed: int = 42, num_trees: int = 100, max_depth: int = 30) -> DataFrame:
+    from omnibus.operators.regression import random_forest
+
+    return random_forest(_features(spark, data_dir), seed=seed, num_trees=num_trees, max_depth=max_depth)
+
+
+def arima_forecast(spark: SparkSession, data_dir: str, order: tuple[int, int, int] = (0, 1, 0)) -> DataFrame:
+    from omnibus.operators.forecasting import arima_forecast as fit
+
+    return fit(_series(spark, data_dir), order=order)
+
+
+def arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    from omnibus.operators.forecasting import arima_order_search as search
+
+    return search(_series(spark, data_dir))

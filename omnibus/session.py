@@ -68,3 +68,38 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the work root for one run of one job."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``omnibus`` importable by Python workers that run its pandas UDFs.
+
+    On a cluster the package is normally installed on every executor; when the
+    work root is on a local file system (a local or single-machine session)
+    the package is zipped there once and added with ``addPyFile``.
+    """
+    import importlib.util
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_omnibus_shipped", False):
+        return
+    root = work_root(spark)
+    if root.startswith("file:"):
+        local = "/" + root[len("file:") :].lstrip("/")
+    elif "://" in root:
+        sc._omnibus_shipped = True
+        return
+    else:
+        local = root
+    package_dir = os.path.dirname(importlib.util.find_spec("omnibus").origin)
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, f"omnibus-{uuid.uuid4().hex[:12]}.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._omnibus_shipped = True
