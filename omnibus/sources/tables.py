@@ -16,6 +16,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_source(data_dir: str, name: str) -> str:
+    """A path a streaming file source accepts for table ``name``.
+
+    The table's path is written as a glob that matches exactly that path
+    (``[p]ings.parquet``): a streaming file source needs a folder or a glob,
+    and a table may be stored as a single Parquet file.
+    """
+    path = table_path(data_dir, name)
+    base, _, leaf = path.rpartition("/")
+    return f"{base}/[{leaf[0]}]{leaf[1:]}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
