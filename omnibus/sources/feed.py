@@ -83,30 +83,32 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     stripped = strip_carriage_return(F.col("text"))
     fields = F.split(stripped, ",", -1)
     base = lines.select("file_name", "line_no", "text", fields.alias("_f"))
-    typed = {}
-    ok = []
-    missing = []
-    for i, (name, kind) in enumerate(FIELD_KINDS):
-        raw = F.get(F.col("_f"), i)
-        value = _typed(raw, kind)
-        typed[name] = value
-        ok.append(_missing(raw) | value.isNotNull())
-        missing.append(_missing(raw).cast("int"))
-    n_fields = F.size("_f")
-    all_ok = ok[0]
-    for c in ok[1:]:
-        all_ok = all_ok & c
-    right_count = n_fields == N_FIELDS
-    reason = F.when(~right_count, F.lit(FIELD_COUNT)).when(~all_ok, F.lit(BAD_VALUE))
-    n_missing = missing[0]
-    for c in missing[1:]:
-        n_missing = n_missing + c
-    return base.select(
+    raws = [F.get(F.col("_f"), i) for i in range(N_FIELDS)]
+    typed = base.select(
         "file_name",
         "line_no",
         "text",
-        *[typed[name].alias(name) for name in REPORT_COLUMNS],
-        n_fields.alias("n_fields"),
+        *[_typed(raw, kind).alias(name) for raw, (name, kind) in zip(raws, FIELD_KINDS)],
+        F.size("_f").alias("n_fields"),
+        F.array(*[_missing(raw) for raw in raws]).alias("_missing"),
+    )
+    # A one-row generator over the typed row.  Validity is then derived from
+    # the typed columns, and a later filter on it stays above the generator
+    # instead of being rewritten onto the raw text (which would parse every
+    # line again for each field test and make the generated code very large).
+    row = F.inline(F.array(F.struct(*[F.col(c) for c in typed.columns])))
+    out = typed.select(row)
+    missing = [F.col("_missing")[i] for i in range(N_FIELDS)]
+    n_missing = sum((m.cast("int") for m in missing), F.lit(0))
+    n_bad = sum(((~m & F.col(name).isNull()).cast("int") for m, (name, _) in zip(missing, FIELD_KINDS)), F.lit(0))
+    right_count = F.col("n_fields") == N_FIELDS
+    reason = F.when(~right_count, F.lit(FIELD_COUNT)).when(n_bad > 0, F.lit(BAD_VALUE))
+    return out.select(
+        "file_name",
+        "line_no",
+        "text",
+        *REPORT_COLUMNS,
+        "n_fields",
         F.when(right_count, n_missing).alias("n_missing"),
         reason.isNull().alias("is_valid"),
         reason.alias("reason"),
