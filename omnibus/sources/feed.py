@@ -41,8 +41,9 @@ FIELD_KINDS: list[tuple[str, str]] = [
 ]
 
 N_FIELDS = len(FIELD_KINDS)
-INTEGER_RE = r"^-?[0-9]+$"
-DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Whole-text patterns; \z (not $) so that a trailing line break never passes.
+INTEGER_RE = r"^-?[0-9]+\z"
+DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 FIELD_COUNT = "field_count"
 BAD_VALUE = "bad_value"
