@@ -48,6 +48,50 @@ def _slice(ts_col: str, slice_seconds: int) -> Column:
     return F.floor(F.unix_micros(F.col(ts_col)) / (slice_seconds * 1_000_000))
 
 
+def _sliced(df: DataFrame, slice_seconds: int) -> DataFrame:
+    """``df`` with its time slice; a slice already present is reused as is."""
+    return df if "_slice" in df.columns else df.withColumn("_slice", _slice("ts", slice_seconds))
+
+
+def _complete_keyed(pings: DataFrame, slice_seconds: int) -> DataFrame:
+    from omnibus.functions.timefmt import utc_date
+    from omnibus.operators.cleaning import drop_incomplete
+    from omnibus.schema import REPORT_COLUMNS
+
+    return drop_incomplete(pings).select(*REPORT_COLUMNS).withColumns(
+        {"service_date": utc_date("ts"), "_slice": _slice("ts", slice_seconds)}
+    )
+
+
+def clean_for_stop_sequences(pings: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+    """Cleaned reports clustered by stop, day and time slice, in one shuffle.
+
+    Equal to :func:`omnibus.operators.cleaning.clean_pings` plus a ``_slice``
+    column, but the reports are hash-partitioned once by
+    ``(service_date, line_id, stop_id, _slice)``: removing repeats, the
+    sequence window and the per-slice summary all need rows clustered by a
+    superset of those keys, so none of them shuffles the reports again.  The
+    slice bounds how much of one busy stop a single task holds.
+    """
+    from omnibus.schema import REPORT_COLUMNS
+
+    keyed = _complete_keyed(pings, slice_seconds)
+    clustered = keyed.repartition("service_date", "line_id", "stop_id", "_slice")
+    return clustered.dropDuplicates(REPORT_COLUMNS + ["service_date", "_slice"])
+
+
+def prepare_stop_sequences(pings: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> tuple[DataFrame, DataFrame]:
+    """``(clean, complete)`` for departure jobs that start from raw reports.
+
+    ``clean`` is :func:`clean_for_stop_sequences`.  ``complete`` is the same
+    reports before repeats are removed and before the shuffle; the first row
+    of each slice is the same with or without repeats, so the per-slice
+    summary is computed from it with map-side partial aggregation and reads
+    only the columns it needs, instead of re-reading the shuffled reports.
+    """
+    return clean_for_stop_sequences(pings, slice_seconds), _complete_keyed(pings, slice_seconds)
+
+
 def with_next_value(
     df: DataFrame,
     value: str,
@@ -55,12 +99,14 @@ def with_next_value(
     order: Sequence[str] = STOP_ORDER,
     out: str = "next_value",
     slice_seconds: int | None = DEFAULT_SLICE_SECONDS,
+    summary_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the next row in ``order`` within ``group``.
 
     The last row of a group gets NULL.  ``order`` must start with ``ts``; the
     group is split into ``slice_seconds`` time slices (``None`` runs one window
-    per group).
+    per group).  ``summary_source`` may give the rows the per-slice first rows
+    are taken from (the same rows, repeats allowed); by default ``df`` itself.
     """
     group, order = list(group), list(order)
     if slice_seconds is None:
@@ -69,9 +115,10 @@ def with_next_value(
     if order[0] != "ts":
         raise ValueError("sliced sequences must be ordered by ts first")
     keys = group + ["_slice"]
-    sliced = df.withColumn("_slice", _slice("ts", slice_seconds))
+    sliced = _sliced(df, slice_seconds)
     in_slice = sliced.withColumn("_next_in_slice", F.lead(value).over(Window.partitionBy(*keys).orderBy(*order)))
-    first_of_slice = sliced.groupBy(*keys).agg(F.min(F.struct(*order, F.col(value).alias("_v"))).alias("_first"))
+    source = sliced if summary_source is None else _sliced(summary_source, slice_seconds)
+    first_of_slice = source.groupBy(*keys).agg(F.min(F.struct(*order, F.col(value).alias("_v"))).alias("_first"))
     following = first_of_slice.withColumn(
         "_next_slice_first", F.lead(F.col("_first._v")).over(Window.partitionBy(*group).orderBy("_slice"))
     ).select(*keys, "_next_slice_first")
@@ -97,7 +144,7 @@ def number_rows(
     if slice_seconds is None:
         return df.withColumn(out, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint"))
     keys = group + ["_slice"]
-    sliced = df.withColumn("_slice", _slice("ts", slice_seconds))
+    sliced = _sliced(df, slice_seconds)
     local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     counts = sliced.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
@@ -115,31 +162,39 @@ def mark_departures(
     clean: DataFrame,
     per_vehicle: bool = False,
     slice_seconds: int | None = DEFAULT_SLICE_SECONDS,
+    summary_source: DataFrame | None = None,
 ) -> DataFrame:
     """Cleaned reports with ``is_departure``: at a stop and next report not.
 
     Buses sharing a stop interleave in one sequence unless ``per_vehicle``.
-    A group's last report is never a departure.
+    A group's last report is never a departure.  ``summary_source``: see
+    :func:`with_next_value`.
     """
     group, order = (VEHICLE_GROUP, VEHICLE_ORDER) if per_vehicle else (STOP_GROUP, STOP_ORDER)
-    marked = with_next_value(clean, "at_stop", group, order, out="_next_at_stop", slice_seconds=slice_seconds)
+    marked = with_next_value(
+        clean, "at_stop", group, order, out="_next_at_stop", slice_seconds=slice_seconds, summary_source=summary_source
+    )
     flag = (F.col("at_stop") == 1) & (F.col("_next_at_stop") == 0)
     return marked.withColumn("is_departure", F.coalesce(flag, F.lit(False))).drop("_next_at_stop")
 
 
-def stop_departures(clean: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS) -> DataFrame:
+def stop_departures(
+    clean: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS, summary_source: DataFrame | None = None
+) -> DataFrame:
     """One row per departure: ``line_id, stop_id, service_date, ts, vehicle_id, delay_s``."""
     return (
-        mark_departures(clean, slice_seconds=slice_seconds)
+        mark_departures(clean, slice_seconds=slice_seconds, summary_source=summary_source)
         .where("is_departure")
         .select("line_id", "stop_id", "service_date", "ts", "vehicle_id", "delay_s")
     )
 
 
-def stop_departures_per_vehicle(clean: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS) -> DataFrame:
+def stop_departures_per_vehicle(
+    clean: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS, summary_source: DataFrame | None = None
+) -> DataFrame:
     """Departures with one sequence per vehicle, so buses do not interleave."""
     return (
-        mark_departures(clean, per_vehicle=True, slice_seconds=slice_seconds)
+        mark_departures(clean, per_vehicle=True, slice_seconds=slice_seconds, summary_source=summary_source)
         .where("is_departure")
         .select("line_id", "stop_id", "service_date", "vehicle_id", "ts", "delay_s")
     )

@@ -50,16 +50,20 @@ def line_delay_series(clean: DataFrame, line_ids: list[int] | None = None) -> Da
     return series.select("line_id", F.col("t").alias("day_index"), "service_date", F.col("y").alias("avg_delay"))
 
 
-def busy_lines(clean: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS) -> DataFrame:
+def busy_lines(
+    clean: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS, summary_source: DataFrame | None = None
+) -> DataFrame:
     """Departures per line and day, summed over stops; a line with none reports 0."""
-    marked = mark_departures(clean, slice_seconds=slice_seconds)
+    marked = mark_departures(clean, slice_seconds=slice_seconds, summary_source=summary_source)
     out = marked.groupBy("line_id", "service_date").agg(F.count_if("is_departure").alias("n_stop_events"))
     return with_day_labels(out)
 
 
-def stop_reaching_delay(clean: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS) -> DataFrame:
+def stop_reaching_delay(
+    clean: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS, summary_source: DataFrame | None = None
+) -> DataFrame:
     """Mean departure delay per line, stop and day; stops without departures are absent."""
-    deps = mark_departures(clean, slice_seconds=slice_seconds).where("is_departure")
+    deps = mark_departures(clean, slice_seconds=slice_seconds, summary_source=summary_source).where("is_departure")
     out = deps.groupBy("line_id", "stop_id", "service_date").agg(
         F.count(F.lit(1)).alias("n_departures"), F.avg(F.col("delay_s").cast("double")).alias("avg_delay")
     )
@@ -93,13 +97,15 @@ def operator_daily_report(clean: DataFrame) -> DataFrame:
     )
 
 
-def daily_line_features(clean: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS) -> DataFrame:
+def daily_line_features(
+    clean: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS, summary_source: DataFrame | None = None
+) -> DataFrame:
     """Per line and day: congestion instants, departures and mean delay.
 
     One pass over the marked reports: the congestion count is a distinct count
     of congested away-from-stop times, so simultaneous buses count once.
     """
-    marked = mark_departures(clean, slice_seconds=slice_seconds)
+    marked = mark_departures(clean, slice_seconds=slice_seconds, summary_source=summary_source)
     congested_ts = F.when((F.col("congestion") == 1) & (F.col("at_stop") == 0), F.col("ts"))
     return marked.groupBy("line_id", "service_date").agg(
         F.count_distinct(congested_ts).alias("n_congestions"),
@@ -157,14 +163,19 @@ def line_stop_coverage(clean: DataFrame) -> DataFrame:
     )
 
 
-def stop_delay_report(clean: DataFrame, stops: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS) -> DataFrame:
+def stop_delay_report(
+    clean: DataFrame,
+    stops: DataFrame,
+    slice_seconds: int | None = DEFAULT_SLICE_SECONDS,
+    summary_source: DataFrame | None = None,
+) -> DataFrame:
     """Per line and stop over the whole period: departures, mean departure delay,
     the stop's tidy name and fare zone.
 
     The catalogue side is joined after aggregation, on per-(line, stop) rows,
     so the join input is bounded by the number of line-stop pairs.
     """
-    deps = mark_departures(clean, slice_seconds=slice_seconds).where("is_departure")
+    deps = mark_departures(clean, slice_seconds=slice_seconds, summary_source=summary_source).where("is_departure")
     per_stop = deps.groupBy("line_id", "stop_id").agg(
         F.count(F.lit(1)).alias("n_departures"), F.avg(F.col("delay_s").cast("double")).alias("avg_delay")
     )

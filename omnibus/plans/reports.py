@@ -22,6 +22,18 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_pings(read_pings(spark, data_dir))
 
 
+def cleaned_by_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned reports clustered for stop sequences (one shuffle for the whole job)."""
+    return sequences.clean_for_stop_sequences(read_pings(spark, data_dir))
+
+
+def stop_sequences(spark: SparkSession, data_dir: str) -> dict:
+    """Arguments for departure operators: clustered clean reports and the
+    unshuffled complete reports their per-slice summary is taken from."""
+    clean, source = sequences.prepare_stop_sequences(read_pings(spark, data_dir))
+    return {"clean": clean, "summary_source": source}
+
+
 def _kept(spark: SparkSession, df: DataFrame, label: str, single_file: bool = False) -> DataFrame:
     return write_and_reload(df, f"{fresh_dir(spark, label)}/result", single_file=single_file)
 
@@ -111,23 +123,23 @@ def line_delay_series(spark: SparkSession, data_dir: str, line_ids: list[int] |
 
 
 def ping_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequences.ping_sequence(cleaned(spark, data_dir))
+    return sequences.ping_sequence(cleaned_by_stop(spark, data_dir))
 
 
 def stop_departures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequences.stop_departures(cleaned(spark, data_dir))
+    return sequences.stop_departures(**stop_sequences(spark, data_dir))
 
 
 def stop_departures_per_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequences.stop_departures_per_vehicle(cleaned(spark, data_dir))
+    return sequences.stop_departures_per_vehicle(**stop_sequences(spark, data_dir))
 
 
 def busy_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _kept(spark, transit.busy_lines(cleaned(spark, data_dir)), "busy_lines")
+    return _kept(spark, transit.busy_lines(**stop_sequences(spark, data_dir)), "busy_lines")
 
 
 def stop_reaching_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _kept(spark, transit.stop_reaching_delay(cleaned(spark, data_dir)), "stop_reaching_delay")
+    return _kept(spark, transit.stop_reaching_delay(**stop_sequences(spark, data_dir)), "stop_reaching_delay")
 
 
 def congestion_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +159,7 @@ def operator_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_line_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _kept(spark, transit.daily_line_features(cleaned(spark, data_dir)), "daily_line_features")
+    return _kept(spark, transit.daily_line_features(**stop_sequences(spark, data_dir)), "daily_line_features")
 
 
 def stop_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +175,7 @@ def line_stop_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stop_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return transit.stop_delay_report(cleaned(spark, data_dir), read_stops(spark, data_dir))
+    return transit.stop_delay_report(stops=read_stops(spark, data_dir), **stop_sequences(spark, data_dir))
 
 
 def stop_position_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +237,7 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     from omnibus.session import work_root
 
     work_root(spark)
-    return transit.daily_line_features(cleaned(spark, data_dir)).checkpoint(eager=True)
+    return transit.daily_line_features(**stop_sequences(spark, data_dir)).checkpoint(eager=True)
 
 
 def regression_split(spark: SparkSession, data_dir: str, seed: int = 42, test: float = 0.3) -> DataFrame:
