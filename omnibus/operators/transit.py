@@ -225,3 +225,24 @@ def earliest_pings(clean: DataFrame, n: int = 20) -> DataFrame:
     top = clean.select(*order, "line_id").orderBy(*order).limit(n)
     w = Window.orderBy(*order)
     return top.withColumn("rank", F.row_number().over(w)).select("rank", *order, "line_id")
+
+
+def delay_by_hour(clean: DataFrame) -> DataFrame:
+    """Reports and mean delay per line and UTC hour of day, over all days.
+
+    Shows when in the day a line's delay builds up.
+    """
+    hour = F.hour(F.to_utc_timestamp(F.col("ts"), F.current_timezone()))
+    return clean.groupBy("line_id", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_pings"), F.avg(F.col("delay_s").cast("double")).alias("avg_delay")
+    )
+
+
+def on_time_share(clean: DataFrame, early_s: int = 60, late_s: int = 300) -> DataFrame:
+    """Per line and day: the share of reports no more than ``early_s`` seconds
+    early and no more than ``late_s`` seconds late."""
+    on_time = (F.col("delay_s") >= -early_s) & (F.col("delay_s") <= late_s)
+    out = clean.groupBy("line_id", "service_date").agg(
+        F.count(F.lit(1)).alias("n_pings"), F.count_if(on_time).alias("n_on_time")
+    )
+    return out.withColumn("on_time_share", F.col("n_on_time") / F.col("n_pings"))

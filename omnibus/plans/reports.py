@@ -279,3 +279,11 @@ def arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
     from omnibus.operators.forecasting import arima_order_search as search
 
     return search(_series(spark, data_dir))
+
+
+def delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transit.delay_by_hour(cleaned(spark, data_dir))
+
+
+def on_time_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transit.on_time_share(cleaned(spark, data_dir))
