@@ -179,3 +179,12 @@ def raw_records_per_line(lines: DataFrame) -> DataFrame:
     fields = F.split(strip_carriage_return(F.col("text")), ",", -1)
     with_line = lines.select(fields.alias("_f")).where(F.size("_f") >= 2)
     return with_line.groupBy(F.get(F.col("_f"), 1).alias("line_text")).agg(F.count(F.lit(1)).alias("n_lines"))
+
+
+def type_fields(raw: DataFrame) -> DataFrame:
+    """Type 15 text columns named like the report fields, as the parser does.
+
+    Empty text and ``null`` become NULL; text that does not parse becomes
+    NULL too (use :func:`parse_feed_lines` to keep such lines apart).
+    """
+    return raw.withColumns({name: _typed(F.col(name), kind) for name, kind in FIELD_KINDS})
