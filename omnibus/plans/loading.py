@@ -12,9 +12,10 @@ skips logged files and loads the rest under a new attempt.  Rows left behind
 by a run that stopped before its log entry are never read.
 
 *Merging cleaned reports* upserts a batch of raw reports into a table
-partitioned by service date: the batch is cleaned, compared with the rows
-already stored for the same dates, and only reports not yet stored are
-appended.  Late reports land in the partition of their own date, and merging
+partitioned by service date and UTC hour: the batch is cleaned, compared
+with the rows already stored in the same (date, hour) partitions (copies of a
+report share its time, so nothing else can hold them), and only reports not
+yet stored are appended.  Late reports land in the partition of their own date, and merging
 the same file again adds nothing.
 """
 
@@ -31,7 +32,7 @@ from omnibus.operators.cleaning import drop_incomplete
 from omnibus.schema import REPORT_COLUMNS
 from omnibus.session import work_root
 from omnibus.sources import feed
-from omnibus.sources.sinks import path_exists
+from omnibus.sources.sinks import append_table, path_exists
 
 LOG_SCHEMA = T.StructType(
     [
@@ -113,7 +114,7 @@ def load_new_feed_files(spark: SparkSession, lines: DataFrame, root: str, stop_b
     if counts.isEmpty():
         return load_log(spark, root)
     reports = parsed.where("is_valid").select("file_name", "line_no", *REPORT_COLUMNS, "attempt")
-    reports.withColumn("service_date", utc_date("ts")).write.mode("append").partitionBy("service_date").parquet(paths["reports"])
+    append_table(reports.withColumn("service_date", utc_date("ts")), paths["reports"], ["service_date"])
     parsed.where(~F.col("is_valid")).select("file_name", "line_no", "text", "reason", "attempt").write.mode("append").parquet(
         paths["quarantine"]
     )
@@ -134,32 +135,54 @@ def load_new_feed_files(spark: SparkSession, lines: DataFrame, root: str, stop_b
 
 
 def clean_batch(pings: DataFrame) -> DataFrame:
-    """A batch of raw reports cleaned, each report once with its earliest delivering file date."""
+    """A batch of raw reports cleaned, each report once with its earliest delivering file date.
+
+    Adds ``service_date`` and ``ts_hour`` (the UTC hour of the report), the two
+    partition levels of a merged table.
+    """
     complete = drop_incomplete(pings).withColumn("_file_date", file_date("source_file"))
     once = complete.groupBy(*REPORT_COLUMNS).agg(F.min("_file_date").alias("first_file_date"))
-    return once.withColumn("service_date", utc_date("ts"))
+    hour = F.hour(F.to_utc_timestamp(F.col("ts"), F.current_timezone()))
+    return once.withColumns({"service_date": utc_date("ts"), "ts_hour": hour})
+
+
+def touched_partitions(batch: DataFrame):
+    """A predicate selecting the (date, hour) partitions a batch touches.
+
+    The pairs are collected: they are bounded by 24 per day the batch spans.
+    """
+    pairs = batch.select("service_date", "ts_hour").distinct().collect()
+    by_date: dict = {}
+    for r in pairs:
+        by_date.setdefault(r["service_date"], []).append(r["ts_hour"])
+    cond = F.lit(False)
+    for day, hours in by_date.items():
+        cond = cond | ((F.col("service_date") == F.lit(day)) & F.col("ts_hour").isin(hours))
+    return cond, bool(pairs)
 
 
 def merge_reports(spark: SparkSession, pings: DataFrame, table: str, batch_tag: str | None = None) -> DataFrame:
     """Upsert raw reports into the cleaned table at ``table``; return the rows added.
 
-    Only the service dates present in the batch are read back (partition
-    pruning), and only reports not already stored are appended.  ``batch_tag``
-    is stored with each added row (streams store their batch id there).
+    The table is partitioned by ``service_date`` and then ``ts_hour``.  Copies
+    of a report share its time, so only the (date, hour) partitions the batch
+    touches are read back and compared (partition pruning), and only reports
+    not already stored are appended.  ``batch_tag`` is stored with each added
+    row (streams store their batch id there).
     """
     work_root(spark)
     batch = clean_batch(pings).withColumn("batch_tag", F.lit(batch_tag).cast("string")).checkpoint(eager=True)
-    dates = [r["service_date"] for r in batch.select("service_date").distinct().collect()]
-    if not dates:
+    touched, any_rows = touched_partitions(batch)
+    if not any_rows:
         return batch.limit(0)
     if path_exists(spark, table):
-        stored = spark.read.parquet(table).where(F.col("service_date").isin(dates))
-        keys = REPORT_COLUMNS + ["service_date"]
+        stored = spark.read.parquet(table).where(touched)
+        keys = REPORT_COLUMNS + ["service_date", "ts_hour"]
         added = batch.join(stored.select(*keys), keys, "left_anti")
     else:
         added = batch
     added = added.checkpoint(eager=True)
-    added.write.mode("append").partitionBy("service_date").parquet(table)
+    append_table(added, table, ["service_date", "ts_hour"])
     return added
 
 

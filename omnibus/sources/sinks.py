@@ -71,12 +71,27 @@ def write_and_reload(df: DataFrame, path: str, single_file: bool = False) -> Dat
     return read_result(df.sparkSession, path, df.schema)
 
 
+def rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """``df`` rebalanced on its partition columns before a partitioned write.
+
+    Spark's adaptive execution then gives each table partition few, evenly
+    sized files: small partitions are combined and a large one is split over
+    several tasks instead of landing in one.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
-    """Write a Parquet table, optionally partitioned."""
-    writer = df.write.mode(mode)
+    """Write a Parquet table, optionally partitioned (rebalanced on the partition columns)."""
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.transform(lambda d: rebalanced(d, partition_by)).write.mode(mode).partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)
+
+
+def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Append to a Parquet table, optionally partitioned."""
+    write_table(df, path, partition_by, mode="append")
 
 
 def _fs(spark: SparkSession, path: str):

@@ -30,11 +30,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from omnibus.functions.timefmt import utc_date
 from omnibus.operators.sequences import mark_departures
-from omnibus.plans.loading import merge_reports
+from omnibus.plans.loading import touched_partitions, merge_reports
 from omnibus.schema import FEED_LINE_SCHEMA, PING_SCHEMA, REPORT_COLUMNS
 from omnibus.session import work_root
 from omnibus.sources import feed
-from omnibus.sources.sinks import path_exists
+from omnibus.sources.sinks import append_table, path_exists
 
 
 def _paths(root: str) -> dict[str, str]:
@@ -69,11 +69,13 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
 def _touched(spark: SparkSession, cleaned: str, batch: DataFrame, tag: str) -> DataFrame:
     """Rows stored by batch ``tag`` (including by an earlier, failed run of it).
 
-    Only the date partitions the batch can reach are read.
+    Only the (date, hour) partitions the batch can reach are read.
     """
-    dates = [r[0] for r in batch.select(utc_date("ts")).where(F.col("ts").isNotNull()).distinct().collect()]
-    stored = spark.read.parquet(cleaned).where(F.col("batch_tag") == F.lit(tag))
-    return stored.where(F.col("service_date").isin(dates))
+    keyed = batch.where(F.col("ts").isNotNull()).select(
+        utc_date("ts").alias("service_date"), F.hour(F.to_utc_timestamp(F.col("ts"), F.current_timezone())).alias("ts_hour")
+    )
+    cond, _ = touched_partitions(keyed)
+    return spark.read.parquet(cleaned).where(cond & (F.col("batch_tag") == F.lit(tag)))
 
 
 def _start(
@@ -104,10 +106,14 @@ def _pings_query(spark: SparkSession, stream: DataFrame, root: str, update: Call
 
 
 def _affected(spark: SparkSession, cleaned: str, keys: DataFrame) -> DataFrame:
-    """Cleaned rows of the groups in ``keys`` (which carry ``service_date``)."""
-    dates = [r["service_date"] for r in keys.select("service_date").distinct().collect()]
-    rows = spark.read.parquet(cleaned).where(F.col("service_date").isin(dates)) if dates else spark.read.parquet(cleaned).limit(0)
-    return rows.join(keys, keys.columns, "left_semi")
+    """Cleaned rows of the groups in ``keys`` (which carry ``service_date`` and,
+    when the groups are hourly, ``ts_hour``), reading only those partitions."""
+    if "ts_hour" in keys.columns:
+        cond, _ = touched_partitions(keys)
+    else:
+        dates = [r["service_date"] for r in keys.select("service_date").distinct().collect()]
+        cond = F.col("service_date").isin(dates)
+    return spark.read.parquet(cleaned).where(cond).join(keys, keys.columns, "left_semi")
 
 
 def _append_changes(df: DataFrame, path: str, tag: str) -> None:
@@ -125,10 +131,11 @@ def _latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
 
 
 def _update_line_delay(spark: SparkSession, paths: dict, touched: DataFrame, tag: str) -> None:
-    keys = touched.select("line_id", "service_date").distinct()
+    # Partial sums per (line, date, hour): a batch re-reads only the hours it touched.
+    keys = touched.select("line_id", "service_date", "ts_hour").distinct()
     rows = _affected(spark, paths["cleaned"], keys)
-    agg = rows.groupBy("line_id", "service_date").agg(
-        F.count(F.lit(1)).alias("n_pings"), F.avg(F.col("delay_s").cast("double")).alias("avg_delay")
+    agg = rows.groupBy("line_id", "service_date", "ts_hour").agg(
+        F.count(F.lit(1)).alias("n_pings"), F.sum(F.col("delay_s").cast("double")).alias("sum_delay")
     )
     _append_changes(agg, paths["changes"], tag)
 
@@ -139,7 +146,9 @@ def stream_line_delay(spark: SparkSession, stream: DataFrame, root: str, availab
 
 
 def line_delay_result(spark: SparkSession, root: str) -> DataFrame:
-    return _latest(spark, _paths(root)["changes"], ["line_id", "service_date"])
+    hours = _latest(spark, _paths(root)["changes"], ["line_id", "service_date", "ts_hour"])
+    out = hours.groupBy("line_id", "service_date").agg(F.sum("n_pings").alias("n_pings"), F.sum("sum_delay").alias("_sum"))
+    return out.select("line_id", "service_date", F.col("n_pings").cast("bigint"), (F.col("_sum") / F.col("n_pings")).alias("avg_delay"))
 
 
 # Busy lines
@@ -195,9 +204,9 @@ def _update_operators(spark: SparkSession, paths: dict, touched: DataFrame, tag:
         seen = spark.read.parquet(paths["vehicles"]).select("operator", "vehicle_id")
         vehicles = vehicles.join(seen, ["operator", "vehicle_id"], "left_anti")
     vehicles.withColumn("batch_tag", F.lit(tag)).write.mode("append").parquet(paths["vehicles"])
-    keys = touched.select("operator", "service_date").distinct()
+    keys = touched.select("operator", "service_date", "ts_hour").distinct()
     rows = _affected(spark, paths["cleaned"], keys)
-    agg = rows.groupBy("operator", "service_date").agg(
+    agg = rows.groupBy("operator", "service_date", "ts_hour").agg(
         F.count(F.lit(1)).alias("n_pings"), F.sum(F.col("delay_s").cast("double")).alias("sum_delay")
     )
     _append_changes(agg, paths["changes"], tag)
@@ -210,7 +219,7 @@ def stream_operator_vehicles(spark: SparkSession, stream: DataFrame, root: str,
 
 def operator_vehicles_result(spark: SparkSession, root: str) -> DataFrame:
     paths = _paths(root)
-    days = _latest(spark, paths["changes"], ["operator", "service_date"])
+    days = _latest(spark, paths["changes"], ["operator", "service_date", "ts_hour"])
     delay = days.groupBy("operator").agg((F.sum("sum_delay") / F.sum("n_pings")).alias("avg_delay"))
     vehicles = spark.read.parquet(paths["vehicles"]).select("operator", "vehicle_id").distinct()
     counts = vehicles.groupBy("operator").agg(F.count(F.lit(1)).alias("n_vehicles"))
@@ -239,7 +248,7 @@ def stream_ingest_feed(spark: SparkSession, stream: DataFrame, root: str, availa
         attempt = uuid.uuid4().hex
         parsed = feed.parse_feed_lines(batch).withColumn("attempt", F.lit(attempt)).checkpoint(eager=True)
         reports = parsed.where("is_valid").select("file_name", "line_no", *REPORT_COLUMNS, "attempt")
-        reports.withColumn("service_date", utc_date("ts")).write.mode("append").partitionBy("service_date").parquet(paths["reports"])
+        append_table(reports.withColumn("service_date", utc_date("ts")), paths["reports"], ["service_date"])
         parsed.where(~F.col("is_valid")).select("file_name", "line_no", "text", "reason", "attempt").write.mode("append").parquet(
             paths["quarantine"]
         )
