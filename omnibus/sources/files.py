@@ -40,3 +40,37 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, n
     if names:
         df = df.toDF(*names)
     return df
+
+
+def list_feed_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the files directly in ``folder``, sorted by name (a metadata listing)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(str(s.getPath()) for s in fs.listStatus(path) if s.isFile() and not s.getPath().getName().startswith(("_", ".")))
+
+
+def read_first_feed_days(spark: SparkSession, folder: str, n_days: int = 8) -> DataFrame:
+    """Lines of every feed file whose date is among the ``n_days`` earliest file dates.
+
+    The choice uses the file listing only (the date after the first dot of a
+    name like ``feed.20250101.000.csv``); the chosen files, all files of each
+    chosen date, are then read in one scan with their file names.
+    """
+    import re
+
+    dated = []
+    for p in list_feed_files(spark, folder):
+        m = re.match(r"^[^.]*\.(\d{8})", p.rsplit("/", 1)[-1])
+        if m:
+            dated.append((m.group(1), p))
+    days = sorted({d for d, _ in dated})[:n_days]
+    chosen = [p for d, p in dated if d in set(days)]
+    if not chosen:
+        return spark.createDataFrame([], "file_name string, line_no bigint, text string")
+    lines = spark.read.option("lineSep", "\n").text(chosen)
+    return lines.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("value").alias("text"),
+    )

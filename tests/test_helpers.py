@@ -53,3 +53,15 @@ def test_read_csv_and_sql(spark, scratch_dir):
     df = read_csv(spark, path, names=["line", "delay", "label", "weekday"])
     out = sql(spark, "SELECT line FROM results WHERE label = 'Jan  1'", results=df).collect()
     assert [r.line for r in out] == ["747"]
+
+
+def test_read_first_feed_days_reads_all_files_of_the_first_dates(spark, scratch_dir):
+    # Invented feed files over four days, one day in two numbered files.
+    names = ["feed.20250103.000.csv", "feed.20250101.000.csv", "feed.20250101.001.csv", "feed.20250102.000.csv", "feed.20250104.000.csv"]
+    for n in names:
+        with open(f"{scratch_dir}/{n}", "w") as fh:
+            fh.write(f"{n}\n")
+    from omnibus.sources.files import read_first_feed_days
+
+    got = sorted(r.file_name for r in read_first_feed_days(spark, scratch_dir, n_days=2).collect())
+    assert got == ["feed.20250101.000.csv", "feed.20250101.001.csv", "feed.20250102.000.csv"]
