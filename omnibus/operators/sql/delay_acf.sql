@@ -17,11 +17,11 @@ centered AS (
     SELECT line_id, t, y - AVG(y) OVER (PARTITION BY line_id) AS e, COUNT(*) OVER (PARTITION BY line_id) AS n
     FROM numbered
 ),
-lags AS (SELECT UNNEST(range(0, 15)) AS k),
+lagged AS (SELECT line_id, t, e, n, UNNEST(range(0, 15)) AS k FROM centered),
 sums AS (
-    SELECT a.line_id, l.k, ANY_VALUE(a.n) AS n, SUM(a.e * b.e) AS s
-    FROM centered a CROSS JOIN lags l JOIN centered b ON b.line_id = a.line_id AND b.t = a.t - l.k
-    GROUP BY a.line_id, l.k
+    SELECT a.line_id, a.k, ANY_VALUE(a.n) AS n, SUM(a.e * b.e) AS s
+    FROM lagged a JOIN centered b ON b.line_id = a.line_id AND b.t = a.t - a.k
+    GROUP BY a.line_id, a.k
 ),
 denoms AS (SELECT line_id, SUM(e * e) AS s0 FROM centered GROUP BY line_id),
 acf AS (

@@ -26,10 +26,14 @@ sig AS (
     SELECT f.line_id, SUM((d.dy - f.drift) * (d.dy - f.drift)) / (f.n1 - 1) AS sigma2
     FROM fit2 f JOIN diffs d USING (line_id) WHERE d.dy IS NOT NULL GROUP BY f.line_id, f.n1
 ),
+steps AS (
+    SELECT f.line_id, f.y_last, f.drift, f.n1, s.sigma2, UNNEST(range(1, 10)) AS h
+    FROM fit2 f JOIN sig s USING (line_id)
+),
 horizon AS (
-    SELECT f.line_id, h.h, f.y_last + h.h * f.drift AS forecast, f.drift, s.sigma2,
-           CASE WHEN s.sigma2 > 0 THEN (f.n1 - 1) * (ln(2 * pi() * s.sigma2) + 1) + 4 END AS aic
-    FROM fit2 f JOIN sig s USING (line_id) CROSS JOIN (SELECT UNNEST(range(1, 10)) AS h) h
+    SELECT line_id, h, y_last + h * drift AS forecast, drift, sigma2,
+           CASE WHEN sigma2 > 0 THEN (n1 - 1) * (ln(2 * pi() * sigma2) + 1) + 4 END AS aic
+    FROM steps
 ),
 joined AS (
     SELECT hz.*, n.service_date, n.y AS actual
