@@ -161,29 +161,31 @@ def touched_partitions(batch: DataFrame):
     return cond, bool(pairs)
 
 
-def merge_reports(spark: SparkSession, pings: DataFrame, table: str, batch_tag: str | None = None) -> DataFrame:
-    """Upsert raw reports into the cleaned table at ``table``; return the rows added.
+def merge_reports(spark: SparkSession, pings: DataFrame, table: str, batch_tag: str | None = None):
+    """Upsert raw reports into the cleaned table at ``table``.
 
     The table is partitioned by ``service_date`` and then ``ts_hour``.  Copies
     of a report share its time, so only the (date, hour) partitions the batch
     touches are read back and compared (partition pruning), and only reports
     not already stored are appended.  ``batch_tag`` is stored with each added
-    row (streams store their batch id there).
+    row (streams store their batch id there).  Returns a predicate selecting
+    the partitions the batch touched (``None`` for an empty batch).
     """
     work_root(spark)
     batch = clean_batch(pings).withColumn("batch_tag", F.lit(batch_tag).cast("string")).checkpoint(eager=True)
     touched, any_rows = touched_partitions(batch)
     if not any_rows:
-        return batch.limit(0)
+        return None
     if path_exists(spark, table):
         stored = spark.read.parquet(table).where(touched)
         keys = REPORT_COLUMNS + ["service_date", "ts_hour"]
         added = batch.join(stored.select(*keys), keys, "left_anti")
     else:
         added = batch
-    added = added.checkpoint(eager=True)
+    # The stored side is listed when the plan is made, so the rows appended
+    # here are not read back by this same comparison.
     append_table(added, table, ["service_date", "ts_hour"])
-    return added
+    return touched
 
 
 def merged_table(spark: SparkSession, table: str) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from omnibus.functions.timefmt import utc_date
 from omnibus.operators.sequences import mark_departures
-from omnibus.plans.loading import touched_partitions, merge_reports
+from omnibus.plans.loading import merge_reports, touched_partitions
 from omnibus.schema import FEED_LINE_SCHEMA, PING_SCHEMA, REPORT_COLUMNS
 from omnibus.session import work_root
 from omnibus.sources import feed
@@ -66,16 +66,10 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source)
 
 
-def _touched(spark: SparkSession, cleaned: str, batch: DataFrame, tag: str) -> DataFrame:
-    """Rows stored by batch ``tag`` (including by an earlier, failed run of it).
-
-    Only the (date, hour) partitions the batch can reach are read.
-    """
-    keyed = batch.where(F.col("ts").isNotNull()).select(
-        utc_date("ts").alias("service_date"), F.hour(F.to_utc_timestamp(F.col("ts"), F.current_timezone())).alias("ts_hour")
-    )
-    cond, _ = touched_partitions(keyed)
-    return spark.read.parquet(cleaned).where(cond & (F.col("batch_tag") == F.lit(tag)))
+def _touched(spark: SparkSession, cleaned: str, partitions, tag: str) -> DataFrame:
+    """Rows stored by batch ``tag`` (including by an earlier, failed run of it),
+    read from the (date, hour) partitions the batch touched."""
+    return spark.read.parquet(cleaned).where(partitions & (F.col("batch_tag") == F.lit(tag)))
 
 
 def _start(
@@ -95,11 +89,10 @@ def _pings_query(spark: SparkSession, stream: DataFrame, root: str, update: Call
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = str(batch_id)
-        batch = batch.checkpoint(eager=True)
-        merge_reports(spark, batch, paths["cleaned"], batch_tag=tag)
-        if not path_exists(spark, paths["cleaned"]):
+        partitions = merge_reports(spark, batch, paths["cleaned"], batch_tag=tag)
+        if partitions is None or not path_exists(spark, paths["cleaned"]):
             return
-        touched = _touched(spark, paths["cleaned"], batch, tag)
+        touched = _touched(spark, paths["cleaned"], partitions, tag)
         update(spark, paths, touched, tag)
 
     return _start(stream, root, handle, available_now)
