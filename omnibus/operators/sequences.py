@@ -128,6 +128,37 @@ def with_next_value(
     )
 
 
+def with_previous_value(
+    df: DataFrame,
+    value: str,
+    group: Sequence[str] = STOP_GROUP,
+    order: Sequence[str] = STOP_ORDER,
+    out: str = "previous_value",
+    slice_seconds: int | None = DEFAULT_SLICE_SECONDS,
+) -> DataFrame:
+    """Add ``out``: ``value`` of the previous row in ``order`` within ``group``.
+
+    The mirror of :func:`with_next_value`: the first row of a slice reads the
+    last row of the preceding non-empty slice from a per-slice summary.
+    """
+    group, order = list(group), list(order)
+    if slice_seconds is None:
+        return df.withColumn(out, F.lag(value).over(Window.partitionBy(*group).orderBy(*order)))
+    if order[0] != "ts":
+        raise ValueError("sliced sequences must be ordered by ts first")
+    keys = group + ["_slice"]
+    sliced = _sliced(df, slice_seconds)
+    in_slice = sliced.withColumn("_prev_in_slice", F.lag(value).over(Window.partitionBy(*keys).orderBy(*order)))
+    last_of_slice = sliced.groupBy(*keys).agg(F.max(F.struct(*order, F.col(value).alias("_v"))).alias("_last"))
+    preceding = last_of_slice.withColumn(
+        "_prev_slice_last", F.lag(F.col("_last._v")).over(Window.partitionBy(*group).orderBy("_slice"))
+    ).select(*keys, "_prev_slice_last")
+    joined = in_slice.join(preceding, keys, "left")
+    return joined.withColumn(out, F.coalesce(F.col("_prev_in_slice"), F.col("_prev_slice_last"))).drop(
+        "_slice", "_prev_in_slice", "_prev_slice_last"
+    )
+
+
 def number_rows(
     df: DataFrame,
     group: Sequence[str] = STOP_GROUP,
@@ -217,3 +248,30 @@ def adjacent_pairs(df: DataFrame, group: Sequence[str], order: Sequence[str], co
     nxt = F.lead(F.struct(*[F.col(c) for c in cols])).over(w)
     out = df.withColumn("_next", nxt).where(F.col("_next").isNotNull())
     return out.select("*", *[F.col(f"_next.{c}").alias(f"next_{c}") for c in cols]).drop("_next")
+
+
+def stop_dwell_times(clean: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS) -> DataFrame:
+    """Per line, stop and day: visits and time spent at the stop.
+
+    A visit is a run of consecutive at-stop reports of one vehicle at one
+    stop (per-vehicle sequence); it lasts from the run's first to its last
+    report.  Visits start and end in turn, so the total dwell is the sum of
+    end times minus the sum of start times: no visit needs to be paired.
+    A visit still open at midnight ends there, as sequences are per day.
+    """
+    order = VEHICLE_ORDER
+    marked = with_next_value(clean, "at_stop", VEHICLE_GROUP, order, out="_next", slice_seconds=slice_seconds)
+    marked = with_previous_value(marked, "at_stop", VEHICLE_GROUP, order, out="_prev", slice_seconds=slice_seconds)
+    at = F.col("at_stop") == 1
+    starts = at & ~F.coalesce(F.col("_prev") == 1, F.lit(False))
+    ends = at & ~F.coalesce(F.col("_next") == 1, F.lit(False))
+    secs = F.unix_micros("ts").cast("double") / 1e6
+    out = marked.groupBy("line_id", "stop_id", "service_date").agg(
+        F.count_if(starts).alias("n_visits"),
+        F.sum(F.when(ends, secs)).alias("_end"),
+        F.sum(F.when(starts, secs)).alias("_start"),
+    ).where(F.col("n_visits") > 0)
+    total = F.col("_end") - F.col("_start")
+    return out.select(
+        "line_id", "stop_id", "service_date", "n_visits", total.alias("total_dwell_s"), (total / F.col("n_visits")).alias("avg_dwell_s")
+    )

@@ -287,3 +287,7 @@ def delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def on_time_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return transit.on_time_share(cleaned(spark, data_dir))
+
+
+def stop_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.stop_dwell_times(cleaned_by_stop(spark, data_dir))

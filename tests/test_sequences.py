@@ -76,3 +76,20 @@ def test_departures_from_raw_reports_with_unshuffled_summary(spark):
     got = collect(sequences.stop_departures(clean, summary_source=source), cols)
     want = collect(sequences.stop_departures(clean_pings(raw), slice_seconds=None), cols)
     assert got == want and len(want) > 50
+
+
+@pytest.mark.parametrize("slice_seconds", [None, 60])
+def test_dwell_times_hand_case(spark, slice_seconds):
+    # One vehicle: visit 1 from t=10 to t=40, visit 2 from t=100 to t=100.
+    rows = [ping(t, 3, 8, 1, at_stop=s) for t, s in [(0, 0), (10, 1), (25, 1), (40, 1), (60, 0), (100, 1), (130, 0)]]
+    rows.append(ping(50, 3, 8, 2, at_stop=1))
+    got = sequences.stop_dwell_times(clean_pings(frame(spark, rows)), slice_seconds=slice_seconds).first()
+    assert (got.n_visits, got.total_dwell_s) == (3, 30.0)
+
+
+def test_previous_value_sliced_equals_plain(hot_stop):
+    cols = ["service_date", "line_id", "stop_id", "ts", "vehicle_id", "at_stop", "delay_s", "previous_value"]
+    group, order = sequences.STOP_GROUP, sequences.STOP_ORDER
+    plain = collect(sequences.with_previous_value(hot_stop, "delay_s", group, order, slice_seconds=None), cols)
+    sliced = collect(sequences.with_previous_value(hot_stop, "delay_s", group, order, slice_seconds=600), cols)
+    assert plain == sliced
