@@ -275,3 +275,29 @@ def stop_dwell_times(clean: DataFrame, slice_seconds: int | None = DEFAULT_SLICE
     return out.select(
         "line_id", "stop_id", "service_date", "n_visits", total.alias("total_dwell_s"), (total / F.col("n_visits")).alias("avg_dwell_s")
     )
+
+
+def headway_regularity(
+    clean: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS, summary_source: DataFrame | None = None
+) -> DataFrame:
+    """Per line, stop and day: the gaps between consecutive departures.
+
+    Departures are read as in :func:`stop_departures`; each departure's gap is
+    the time since the previous departure of the line at that stop that day
+    (ties in time give a gap of 0).  Output: departures, gaps, mean and sample
+    deviation of the gap in seconds, and their ratio (the coefficient of
+    variation: 0 for perfectly regular service).
+    """
+    deps = stop_departures(clean, slice_seconds=slice_seconds, summary_source=summary_source)
+    secs = deps.withColumn("_secs", F.unix_micros("ts").cast("double") / 1e6)
+    order = ["ts", "vehicle_id", "delay_s"]
+    with_prev = with_previous_value(secs, "_secs", STOP_GROUP, order, out="_prev", slice_seconds=slice_seconds)
+    gap = F.col("_secs") - F.col("_prev")
+    out = with_prev.groupBy("line_id", "stop_id", "service_date").agg(
+        F.count(F.lit(1)).alias("n_departures"),
+        F.count(gap).alias("n_gaps"),
+        F.avg(gap).alias("mean_headway_s"),
+        F.stddev_samp(gap).alias("std_headway_s"),
+    )
+    cv = F.when(F.col("mean_headway_s") > 0, F.col("std_headway_s") / F.col("mean_headway_s"))
+    return out.withColumn("headway_cv", cv)
