@@ -44,6 +44,20 @@ def clean_pings(pings: DataFrame) -> DataFrame:
     return pings.transform(drop_incomplete).transform(drop_duplicate_reports).transform(with_service_date)
 
 
+def clean_pings_for_table(pings: DataFrame) -> DataFrame:
+    """Cleaned reports laid out for writing a table partitioned by service date.
+
+    Equal to :func:`clean_pings`.  Reports are range-partitioned by
+    ``(service_date, line_id, stop_id, ts)`` and repeats are removed within
+    those ranges, so one shuffle serves both, each task covers a narrow span
+    of dates (few, large files per date folder), and a busy stop on a busy
+    day is split over several tasks by time.
+    """
+    keyed = drop_incomplete(pings).select(*REPORT_COLUMNS).withColumn("service_date", utc_date("ts"))
+    ranged = keyed.repartitionByRange("service_date", "line_id", "stop_id", "ts")
+    return ranged.dropDuplicates(REPORT_COLUMNS + ["service_date"])
+
+
 def blank_to_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Empty text becomes NULL in the given string columns."""
     return df.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in cols})

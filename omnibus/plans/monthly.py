@@ -14,13 +14,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from omnibus.operators import transit
-from omnibus.operators.cleaning import clean_pings, filter_dates, filter_ts_range
-from omnibus.sources.sinks import path_exists, publish, write_result_once, write_table
+from omnibus.operators.cleaning import clean_pings_for_table, filter_dates, filter_ts_range
+from omnibus.sources.sinks import path_exists, publish, write_result_once
 
 
 def write_cleaned(clean: DataFrame, path: str) -> DataFrame:
-    """Write cleaned reports partitioned by ``service_date`` and read them back."""
-    write_table(clean, path, partition_by=["service_date"])
+    """Write cleaned reports partitioned by ``service_date`` and read them back.
+
+    ``clean`` should come from :func:`omnibus.operators.cleaning.clean_pings_for_table`,
+    whose range layout already gives each date folder few, large files.
+    """
+    clean.write.mode("errorifexists").partitionBy("service_date").parquet(path)
     return clean.sparkSession.read.parquet(path)
 
 
@@ -30,7 +34,7 @@ def cleaned_once(spark: SparkSession, clean: DataFrame, path: str, staging_root:
 
     if not path_exists(spark, path):
         staged = f"{staging_root.rstrip('/')}/cleaned-{uuid.uuid4().hex[:12]}"
-        write_table(clean, staged, partition_by=["service_date"])
+        clean.write.mode("errorifexists").partitionBy("service_date").parquet(staged)
         publish(spark, staged, path)
     return spark.read.parquet(path)
 
@@ -61,7 +65,7 @@ def monthly_analysis_run(
     out_dir = out_dir.rstrip("/")
     staging = f"{out_dir}/_staging"
     in_range = filter_ts_range(pings, first, last)
-    clean = filter_dates(clean_pings(in_range), first, last)
+    clean = filter_dates(clean_pings_for_table(in_range), first, last)
     table = cleaned_once(spark, clean, f"{out_dir}/cleaned", staging)
     for name, build in RESULTS.items():
         single = name.startswith("operator_")

@@ -45,8 +45,10 @@ def clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned reports, written as a table partitioned by service date and read back."""
     from omnibus.plans.monthly import write_cleaned
 
+    from omnibus.operators.cleaning import clean_pings_for_table
+
     path = f"{fresh_dir(spark, 'clean_pings')}/cleaned"
-    return write_cleaned(cleaned(spark, data_dir), path)
+    return write_cleaned(clean_pings_for_table(read_pings(spark, data_dir)), path)
 
 
 def preliminary_counts(spark: SparkSession, data_dir: str) -> DataFrame:
