@@ -50,8 +50,8 @@ BAD_VALUE = "bad_value"
 
 
 def strip_carriage_return(text: Column) -> Column:
-    """Remove one trailing carriage return, if there is one."""
-    return F.regexp_replace(text, r"\r\z", "")
+    """Remove one trailing carriage return, if there is one (no pattern matching)."""
+    return F.when(text.endswith("\r"), F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(text)
 
 
 def _typed(raw: Column, kind: str) -> Column:
@@ -85,32 +85,35 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     fields = F.split(stripped, ",", -1)
     base = lines.select("file_name", "line_no", "text", fields.alias("_f"))
     raws = [F.get(F.col("_f"), i) for i in range(N_FIELDS)]
+    values = [_typed(raw, kind) for raw, (_, kind) in zip(raws, FIELD_KINDS)]
+    missing = [_missing(raw) for raw in raws]
+    # Counts of missing fields and of present fields that do not parse.  Each
+    # typed value is one expression used twice, which Spark evaluates once.
+    n_missing = sum((m.cast("int") for m in missing), F.lit(0))
+    n_bad = sum(((~m & v.isNull()).cast("int") for m, v in zip(missing, values)), F.lit(0))
     typed = base.select(
         "file_name",
         "line_no",
         "text",
-        *[_typed(raw, kind).alias(name) for raw, (name, kind) in zip(raws, FIELD_KINDS)],
+        *[v.alias(name) for v, (name, _) in zip(values, FIELD_KINDS)],
         F.size("_f").alias("n_fields"),
-        F.array(*[_missing(raw) for raw in raws]).alias("_missing"),
+        n_missing.alias("_n_missing"),
+        n_bad.alias("_n_bad"),
     )
-    # A one-row generator over the typed row.  Validity is then derived from
-    # the typed columns, and a later filter on it stays above the generator
-    # instead of being rewritten onto the raw text (which would parse every
-    # line again for each field test and make the generated code very large).
+    # A one-row generator over the parsed row: a later filter on validity
+    # stays above it instead of being rewritten onto the raw text, which would
+    # parse every line again for each field test.
     row = F.inline(F.array(F.struct(*[F.col(c) for c in typed.columns])))
     out = typed.select(row)
-    missing = [F.col("_missing")[i] for i in range(N_FIELDS)]
-    n_missing = sum((m.cast("int") for m in missing), F.lit(0))
-    n_bad = sum(((~m & F.col(name).isNull()).cast("int") for m, (name, _) in zip(missing, FIELD_KINDS)), F.lit(0))
     right_count = F.col("n_fields") == N_FIELDS
-    reason = F.when(~right_count, F.lit(FIELD_COUNT)).when(n_bad > 0, F.lit(BAD_VALUE))
+    reason = F.when(~right_count, F.lit(FIELD_COUNT)).when(F.col("_n_bad") > 0, F.lit(BAD_VALUE))
     return out.select(
         "file_name",
         "line_no",
         "text",
         *REPORT_COLUMNS,
         "n_fields",
-        F.when(right_count, n_missing).alias("n_missing"),
+        F.when(right_count, F.col("_n_missing")).alias("n_missing"),
         reason.isNull().alias("is_valid"),
         reason.alias("reason"),
     )
