@@ -117,3 +117,17 @@ def filter_ts_range(df: DataFrame, first: str | None = None, last: str | None =
 def _utc_midnight(day: str, plus_days: int = 0) -> Column:
     start = F.date_add(F.to_date(F.lit(day)), plus_days)
     return F.timestamp_seconds(F.unix_date(start).cast("bigint") * 86400)
+
+
+def project_pings(df: DataFrame, cols: Iterable[str], renames: dict[str, str] | None = None, **constants) -> DataFrame:
+    """Keep ``cols``, rename some of them, and add literal columns."""
+    out = df.select(*cols)
+    if renames:
+        out = out.withColumnsRenamed(renames)
+    if constants:
+        out = out.withColumns({name: F.lit(value) for name, value in constants.items()})
+    return out
+
+
+# The usual short name for removing repeated reports.
+drop_duplicate_pings = drop_duplicate_reports

@@ -212,3 +212,7 @@ def arima_order_search(
     w = Window.partitionBy(*keys).orderBy(F.col("test_rmse").asc_nulls_last(), "p", "d", "q")
     ranked = scored.withColumn("rank", F.when(F.col("test_rmse").isNotNull(), F.row_number().over(w)))
     return ranked.withColumn("is_best", F.coalesce(F.col("rank") == 1, F.lit(False)))
+
+
+# The search over orders is also known as a grid search.
+arima_grid_search = arima_order_search

@@ -301,3 +301,7 @@ def headway_regularity(
     )
     cv = F.when(F.col("mean_headway_s") > 0, F.col("std_headway_s") / F.col("mean_headway_s"))
     return out.withColumn("headway_cv", cv)
+
+
+# Numbering reports within their stop sequence.
+sequence_pings = number_rows

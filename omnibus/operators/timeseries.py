@@ -255,3 +255,8 @@ def align_series(left: DataFrame, right: DataFrame, keys: list[str] | None = Non
     """Align two series on their keys and date, then drop incomplete rows."""
     keys = list(keys or KEYS)
     return left.join(right, keys + ["service_date"], how).na.drop()
+
+
+# The usual short names of the correlogram functions.
+acf = autocorrelation
+pacf = partial_autocorrelation

@@ -74,3 +74,18 @@ def read_first_feed_days(spark: SparkSession, folder: str, n_days: int = 8) -> D
         F.lit(None).cast("bigint").alias("line_no"),
         F.col("value").alias("text"),
     )
+
+
+def read_ping_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Typed position reports from headerless feed files, one scan over ``path``.
+
+    Lines are split on every comma without quoting and typed field by field
+    (see :mod:`omnibus.sources.feed`); lines that do not parse are left out
+    here, and :func:`omnibus.sources.feed.quarantine_feed_lines` lists them.
+    ``source_file`` carries the name of the file each report came from.
+    """
+    from omnibus.schema import REPORT_COLUMNS
+    from omnibus.sources.feed import parse_feed_lines
+
+    parsed = parse_feed_lines(read_feed_files(spark, path))
+    return parsed.where("is_valid").select(*REPORT_COLUMNS, F.col("file_name").alias("source_file"))

@@ -65,3 +65,20 @@ def test_read_first_feed_days_reads_all_files_of_the_first_dates(spark, scratch_
 
     got = sorted(r.file_name for r in read_first_feed_days(spark, scratch_dir, n_days=2).collect())
     assert got == ["feed.20250101.000.csv", "feed.20250101.001.csv", "feed.20250102.000.csv"]
+
+
+def test_read_ping_csv_and_projection(spark, scratch_dir):
+    from omnibus.operators.cleaning import project_pings
+    from omnibus.operators.profiling import operator_count
+    from omnibus.sources.files import read_ping_csv
+
+    # Invented feed file with one bad line.
+    good = "1738482817000000,402,1,04021001,2025-02-02,2,KV,0,12.7,45.4,192,5,3,7573,1"
+    path = f"{scratch_dir}/feed.20250202.000.csv"
+    with open(path, "w") as fh:
+        fh.write(good + "\n" + good.replace("KV", "XKV") + "\nbroken\n")
+    pings = read_ping_csv(spark, path)
+    assert pings.count() == 2 and set(pings.columns) >= {"ts", "source_file"}
+    assert operator_count(pings).first().n_operators == 2
+    out = project_pings(pings, ["line_id", "delay_s"], {"delay_s": "delay"}, year=2025).first()
+    assert (out.line_id, out.delay, out.year) == (402, 192, 2025)
