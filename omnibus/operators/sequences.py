@@ -92,6 +92,16 @@ def prepare_stop_sequences(pings: DataFrame, slice_seconds: int = DEFAULT_SLICE_
     return clean_for_stop_sequences(pings, slice_seconds), _complete_keyed(pings, slice_seconds)
 
 
+def clean_and_mark(pings: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+    """Cleaned reports with their ``is_departure`` flag, in one shuffle.
+
+    For writing a cleaned table once: every departure result over that table
+    is then a plain aggregation, with no sequence window per result.
+    """
+    clean, source = prepare_stop_sequences(pings, slice_seconds)
+    return mark_departures(clean, slice_seconds=slice_seconds, summary_source=source).drop("_slice")
+
+
 def with_next_value(
     df: DataFrame,
     value: str,
@@ -199,8 +209,12 @@ def mark_departures(
 
     Buses sharing a stop interleave in one sequence unless ``per_vehicle``.
     A group's last report is never a departure.  ``summary_source``: see
-    :func:`with_next_value`.
+    :func:`with_next_value`.  Reports that already carry ``is_departure``
+    (a table written by :func:`clean_and_mark`) are returned as they are when
+    ``per_vehicle`` is false, so results over such a table need no window.
     """
+    if "is_departure" in clean.columns and not per_vehicle:
+        return clean
     group, order = (VEHICLE_GROUP, VEHICLE_ORDER) if per_vehicle else (STOP_GROUP, STOP_ORDER)
     marked = with_next_value(
         clean, "at_stop", group, order, out="_next_at_stop", slice_seconds=slice_seconds, summary_source=summary_source

@@ -14,14 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from omnibus.operators import transit
-from omnibus.operators.cleaning import clean_pings_for_table, filter_dates, filter_ts_range
+from omnibus.operators.cleaning import filter_dates, filter_ts_range
+from omnibus.operators.sequences import clean_and_mark
 from omnibus.sources.sinks import path_exists, publish, write_result_once
 
 
 def write_cleaned(clean: DataFrame, path: str) -> DataFrame:
     """Write cleaned reports partitioned by ``service_date`` and read them back.
 
-    ``clean`` should come from :func:`omnibus.operators.cleaning.clean_pings_for_table`,
+    ``clean`` should come from :func:`omnibus.operators.cleaning.clean_pings_for_table`
     whose range layout already gives each date folder few, large files.
     """
     clean.write.mode("errorifexists").partitionBy("service_date").parquet(path)
@@ -58,14 +59,16 @@ def monthly_analysis_run(
 ) -> DataFrame:
     """Run the whole analysis for service dates ``first..last`` (inclusive).
 
-    Writes ``out_dir/cleaned`` (partitioned by service date) and one headerless
-    CSV folder per result under ``out_dir``; returns the per line and day
-    features (congestion instants, departures, mean delay) read from theirs.
+    Writes ``out_dir/cleaned`` (partitioned by service date, each report with
+    its departure flag, so the stop sequences are read once for all results)
+    and one headerless CSV folder per result under ``out_dir``; returns the
+    per line and day features (congestion instants, departures, mean delay)
+    read from theirs.
     """
     out_dir = out_dir.rstrip("/")
     staging = f"{out_dir}/_staging"
     in_range = filter_ts_range(pings, first, last)
-    clean = filter_dates(clean_pings_for_table(in_range), first, last)
+    clean = filter_dates(clean_and_mark(in_range), first, last)
     table = cleaned_once(spark, clean, f"{out_dir}/cleaned", staging)
     for name, build in RESULTS.items():
         single = name.startswith("operator_")
