@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -114,10 +114,11 @@ def _append_changes(df: DataFrame, path: str, tag: str) -> None:
 
 
 def _latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest change-log row of each key."""
+    """The newest change-log row of each key (a grouped ``max_by``, combined map-side)."""
     changes = spark.read.parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_no").desc())
-    return changes.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch_tag", "batch_no")
+    values = [c for c in changes.columns if c not in keys and c not in ("batch_tag", "batch_no")]
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_no").alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 # Line delay
