@@ -191,50 +191,50 @@ def unknown_stop_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Daily delay series
 
 
-def _series(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.daily_series(cleaned(spark, data_dir))
 
 
 def naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeseries.naive_forecast(_series(spark, data_dir))
+    return timeseries.naive_forecast(delay_series(spark, data_dir))
 
 
 def forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeseries.forecast_error(timeseries.naive_forecast(_series(spark, data_dir)))
+    return timeseries.forecast_error(timeseries.naive_forecast(delay_series(spark, data_dir)))
 
 
 def rolling_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeseries.rolling_stats(_series(spark, data_dir))
+    return timeseries.rolling_stats(delay_series(spark, data_dir))
 
 
 def delay_acf(spark: SparkSession, data_dir: str, max_lag: int = 14) -> DataFrame:
-    return timeseries.autocorrelation(_series(spark, data_dir), max_lag=max_lag)
+    return timeseries.autocorrelation(delay_series(spark, data_dir), max_lag=max_lag)
 
 
 def delay_pacf(spark: SparkSession, data_dir: str, max_lag: int = 14) -> DataFrame:
-    return timeseries.partial_autocorrelation(_series(spark, data_dir), max_lag=max_lag)
+    return timeseries.partial_autocorrelation(delay_series(spark, data_dir), max_lag=max_lag)
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeseries.chronological_split(_series(spark, data_dir)).select("line_id", "t", "service_date", "y", "split")
+    return timeseries.chronological_split(delay_series(spark, data_dir)).select("line_id", "t", "service_date", "y", "split")
 
 
 def difference_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeseries.difference(_series(spark, data_dir))
+    return timeseries.difference(delay_series(spark, data_dir))
 
 
 def drift_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeseries.drift_forecast(_series(spark, data_dir))
+    return timeseries.drift_forecast(delay_series(spark, data_dir))
 
 
 def forecast_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeseries.model_comparison(_series(spark, data_dir))
+    return timeseries.model_comparison(delay_series(spark, data_dir))
 
 
 # Regression and ARIMA
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per line and day features, checkpointed so each model pass reads them once."""
     from omnibus.session import work_root
 
@@ -253,7 +253,7 @@ def linear_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares over all line-days; the fitted model is saved and returned as saved."""
     from omnibus.operators.regression import linear_regression, load_linear_model, save_linear_model
 
-    model = linear_regression(_features(spark, data_dir))
+    model = linear_regression(line_day_features(spark, data_dir))
     path = f"{fresh_dir(spark, 'linear_delay_regression')}/model"
     save_linear_model(model, path)
     return load_linear_model(spark, path)
@@ -262,25 +262,25 @@ def linear_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_holdout_score(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     from omnibus.operators.regression import holdout_score
 
-    return holdout_score(_features(spark, data_dir), seed=seed)
+    return holdout_score(line_day_features(spark, data_dir), seed=seed)
 
 
 def forest_delay_regression(spark: SparkSession, data_dir: str, seed: int = 42, num_trees: int = 100, max_depth: int = 30) -> DataFrame:
     from omnibus.operators.regression import random_forest
 
-    return random_forest(_features(spark, data_dir), seed=seed, num_trees=num_trees, max_depth=max_depth)
+    return random_forest(line_day_features(spark, data_dir), seed=seed, num_trees=num_trees, max_depth=max_depth)
 
 
 def arima_forecast(spark: SparkSession, data_dir: str, order: tuple[int, int, int] = (0, 1, 0)) -> DataFrame:
     from omnibus.operators.forecasting import arima_forecast as fit
 
-    return fit(_series(spark, data_dir), order=order)
+    return fit(delay_series(spark, data_dir), order=order)
 
 
 def arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
     from omnibus.operators.forecasting import arima_order_search as search
 
-    return search(_series(spark, data_dir))
+    return search(delay_series(spark, data_dir))
 
 
 def delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
