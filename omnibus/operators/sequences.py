@@ -58,9 +58,12 @@ def _complete_keyed(pings: DataFrame, slice_seconds: int) -> DataFrame:
     from omnibus.operators.cleaning import drop_incomplete
     from omnibus.schema import REPORT_COLUMNS
 
-    return drop_incomplete(pings).select(*REPORT_COLUMNS).withColumns(
+    keyed = drop_incomplete(pings).select(*REPORT_COLUMNS).withColumns(
         {"service_date": utc_date("ts"), "_slice": _slice("ts", slice_seconds)}
     )
+    # Both keys follow from a present ts; stating it keeps the filters of every
+    # branch built on these rows identical, so Spark can reuse their shuffle.
+    return keyed.where(F.col("service_date").isNotNull() & F.col("_slice").isNotNull())
 
 
 def clean_for_stop_sequences(pings: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
@@ -133,9 +136,8 @@ def with_next_value(
         "_next_slice_first", F.lead(F.col("_first._v")).over(Window.partitionBy(*group).orderBy("_slice"))
     ).select(*keys, "_next_slice_first")
     joined = in_slice.join(following, keys, "left")
-    return joined.withColumn(out, F.coalesce(F.col("_next_in_slice"), F.col("_next_slice_first"))).drop(
-        "_slice", "_next_in_slice", "_next_slice_first"
-    )
+    extra = ["_next_in_slice", "_next_slice_first"] + ([] if "_slice" in df.columns else ["_slice"])
+    return joined.withColumn(out, F.coalesce(F.col("_next_in_slice"), F.col("_next_slice_first"))).drop(*extra)
 
 
 def with_previous_value(
@@ -145,11 +147,13 @@ def with_previous_value(
     order: Sequence[str] = STOP_ORDER,
     out: str = "previous_value",
     slice_seconds: int | None = DEFAULT_SLICE_SECONDS,
+    summary_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the previous row in ``order`` within ``group``.
 
     The mirror of :func:`with_next_value`: the first row of a slice reads the
-    last row of the preceding non-empty slice from a per-slice summary.
+    last row of the preceding non-empty slice from a per-slice summary, taken
+    from ``summary_source`` when given (the same rows, repeats allowed).
     """
     group, order = list(group), list(order)
     if slice_seconds is None:
@@ -159,14 +163,14 @@ def with_previous_value(
     keys = group + ["_slice"]
     sliced = _sliced(df, slice_seconds)
     in_slice = sliced.withColumn("_prev_in_slice", F.lag(value).over(Window.partitionBy(*keys).orderBy(*order)))
-    last_of_slice = sliced.groupBy(*keys).agg(F.max(F.struct(*order, F.col(value).alias("_v"))).alias("_last"))
+    source = sliced if summary_source is None else _sliced(summary_source, slice_seconds)
+    last_of_slice = source.groupBy(*keys).agg(F.max(F.struct(*order, F.col(value).alias("_v"))).alias("_last"))
     preceding = last_of_slice.withColumn(
         "_prev_slice_last", F.lag(F.col("_last._v")).over(Window.partitionBy(*group).orderBy("_slice"))
     ).select(*keys, "_prev_slice_last")
     joined = in_slice.join(preceding, keys, "left")
-    return joined.withColumn(out, F.coalesce(F.col("_prev_in_slice"), F.col("_prev_slice_last"))).drop(
-        "_slice", "_prev_in_slice", "_prev_slice_last"
-    )
+    extra = ["_prev_in_slice", "_prev_slice_last"] + ([] if "_slice" in df.columns else ["_slice"])
+    return joined.withColumn(out, F.coalesce(F.col("_prev_in_slice"), F.col("_prev_slice_last"))).drop(*extra)
 
 
 def number_rows(
@@ -196,7 +200,8 @@ def number_rows(
         ),
     ).select(*keys, "_offset")
     joined = local.join(offsets, keys, "inner")
-    return joined.withColumn(out, (F.col("_local") + F.col("_offset")).cast("bigint")).drop("_slice", "_local", "_offset")
+    extra = ["_local", "_offset"] + ([] if "_slice" in df.columns else ["_slice"])
+    return joined.withColumn(out, (F.col("_local") + F.col("_offset")).cast("bigint")).drop(*extra)
 
 
 def mark_departures(
@@ -264,7 +269,9 @@ def adjacent_pairs(df: DataFrame, group: Sequence[str], order: Sequence[str], co
     return out.select("*", *[F.col(f"_next.{c}").alias(f"next_{c}") for c in cols]).drop("_next")
 
 
-def stop_dwell_times(clean: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS) -> DataFrame:
+def stop_dwell_times(
+    clean: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS, summary_source: DataFrame | None = None
+) -> DataFrame:
     """Per line, stop and day: visits and time spent at the stop.
 
     A visit is a run of consecutive at-stop reports of one vehicle at one
@@ -274,8 +281,13 @@ def stop_dwell_times(clean: DataFrame, slice_seconds: int | None = DEFAULT_SLICE
     A visit still open at midnight ends there, as sequences are per day.
     """
     order = VEHICLE_ORDER
-    marked = with_next_value(clean, "at_stop", VEHICLE_GROUP, order, out="_next", slice_seconds=slice_seconds)
-    marked = with_previous_value(marked, "at_stop", VEHICLE_GROUP, order, out="_prev", slice_seconds=slice_seconds)
+    marked = with_next_value(
+        clean, "at_stop", VEHICLE_GROUP, order, out="_next", slice_seconds=slice_seconds, summary_source=summary_source
+    )
+    source = summary_source if summary_source is not None else clean
+    marked = with_previous_value(
+        marked, "at_stop", VEHICLE_GROUP, order, out="_prev", slice_seconds=slice_seconds, summary_source=source
+    )
     at = F.col("at_stop") == 1
     starts = at & ~F.coalesce(F.col("_prev") == 1, F.lit(False))
     ends = at & ~F.coalesce(F.col("_next") == 1, F.lit(False))

@@ -292,7 +292,7 @@ def on_time_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stop_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequences.stop_dwell_times(cleaned_by_stop(spark, data_dir))
+    return sequences.stop_dwell_times(**stop_sequences(spark, data_dir))
 
 
 def headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
