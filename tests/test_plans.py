@@ -48,3 +48,18 @@ def test_cleaning_combines_copies_before_the_shuffle(spark, data_root):
     clean = clean_pings(read_pings(spark, os.path.join(data_root, "sf0.001")))
     plan = clean._jdf.queryExecution().executedPlan().toString()
     assert "partial" in plan.lower() or plan.count("HashAggregate") >= 2
+
+
+def full_shuffles(plan: str) -> int:
+    """Exchanges that repartition the reports themselves (summaries excluded)."""
+    return plan.count("REPARTITION_BY_COL") - plan.count("ReusedExchange")
+
+
+def test_numbering_and_dwell_shuffle_the_reports_once(spark, data_root):
+    from omnibus.operators import sequences
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    numbered = executed_plan(reports.ping_sequence(spark, data_dir))
+    assert full_shuffles(numbered) == 1 and numbered.count("FileScan") == 1
+    dwell = executed_plan(sequences.stop_dwell_times(**reports.stop_sequences(spark, data_dir)))
+    assert dwell.count("REPARTITION_BY_COL") == 1
