@@ -198,16 +198,25 @@ def arima_order_search(
     q_values=range(0, 5),
     n_train: int = 22,
     steps: int = 9,
+    mode: str = "multi_step",
 ) -> DataFrame:
     """Fit every order (p, q in 0-4, d in 0-2 by default) to every series and
     rank them by test error.
 
     One row per series and order with status, AIC, test error, ``rank`` (1 is
     the least test error among fits that could be scored) and ``is_best``.
+    ``mode="multi_step"`` scores the ``steps``-ahead forecast; ``"repeat_first"``
+    scores the one-step forecast repeated over every test day, the score of a
+    search that refits the same training days for each test day.
     """
+    if mode not in ("multi_step", "repeat_first"):
+        raise ValueError(f"unknown mode {mode!r}")
     keys = list(keys or ["line_id"])
     arrays = _series_arrays(series, keys, n_train, steps)
-    fitted = _with_test_error(_fit_orders(arrays, keys, _orders(p_values, d_values, q_values), steps), keys)
+    fits = _fit_orders(arrays, keys, _orders(p_values, d_values, q_values), steps)
+    if mode == "repeat_first":
+        fits = fits.withColumn("forecast", F.array_repeat(F.get(F.col("forecast"), 0), F.size("forecast")))
+    fitted = _with_test_error(fits, keys)
     scored = fitted.select(*keys, "p", "d", "q", "status", "aic", "test_rmse", "n_test")
     w = Window.partitionBy(*keys).orderBy(F.col("test_rmse").asc_nulls_last(), "p", "d", "q")
     ranked = scored.withColumn("rank", F.when(F.col("test_rmse").isNotNull(), F.row_number().over(w)))

@@ -114,3 +114,14 @@ def test_order_search_reports_failures_and_a_best(spark):
     assert short_status[(0, 0, 0)] == "ok" and short_status[(4, 2, 4)] == "too_short"
     best = [r for r in result if r.is_best]
     assert len(best) == 1 and best[0].line_id == 1 and best[0].test_rmse is not None
+
+
+def test_order_search_repeat_first_mode(spark):
+    values = [float(v) for v in [5, 3, 8, 9, 4, 7, 12, 10, 11, 15, 13, 12, 16, 18, 17, 20, 19, 22, 25, 21, 24, 27, 26, 30, 28, 31, 33]]
+    s = series(spark, values)
+    rows = forecasting.arima_order_search(s, p_values=[0], d_values=[1], q_values=[0], mode="repeat_first").collect()
+    drift = timeseries.drift_forecast(s).orderBy("h").first()
+    one_step = drift.forecast
+    test = values[22:31]
+    want = math.sqrt(sum((y - one_step) ** 2 for y in test) / len(test))
+    assert rows[0].test_rmse == pytest.approx(want)
