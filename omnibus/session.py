@@ -54,10 +54,12 @@ def work_root(spark: SparkSession) -> str:
     Falls back to ``<spark.sql.warehouse.dir>/_omnibus_work`` and registers it
     as the checkpoint folder only when the session names none.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
+        if not sc.getCheckpointDir():
+            # Named in the session settings but not yet applied to the context.
+            sc.setCheckpointDir(configured)
         return _strip_scheme_slash(configured)
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     root = _strip_scheme_slash(warehouse) + "/_omnibus_work"
