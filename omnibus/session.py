@@ -3,9 +3,9 @@
 Jobs that write intermediate tables, stream checkpoints or cut lineage need a
 folder that every executor can reach.  That folder is the one the cluster
 names in ``spark.checkpoint.dir``; it is read from the session, never assumed.
-Only when a session names none (a local test session, for instance) does the
-library pick one, under the session's warehouse folder, and register it as the
-checkpoint folder so ``DataFrame.checkpoint`` works.
+Only for a local session that names none does the library pick one, under the
+session's warehouse folder, and register it as the checkpoint folder so
+``DataFrame.checkpoint`` works; on a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -51,8 +51,8 @@ def _strip_scheme_slash(path: str) -> str:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate data: ``spark.checkpoint.dir``.
 
-    Falls back to ``<spark.sql.warehouse.dir>/_omnibus_work`` and registers it
-    as the checkpoint folder only when the session names none.
+    A local session that names none gets ``<spark.sql.warehouse.dir>/_omnibus_work``,
+    registered as its checkpoint folder; elsewhere a missing setting raises.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -61,6 +61,8 @@ def work_root(spark: SparkSession) -> str:
             # Named in the session settings but not yet applied to the context.
             sc.setCheckpointDir(configured)
         return _strip_scheme_slash(configured)
+    if not (sc.master == "local" or sc.master.startswith("local[")):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     root = _strip_scheme_slash(warehouse) + "/_omnibus_work"
     spark.sparkContext.setCheckpointDir(root)
@@ -73,30 +75,22 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``omnibus`` importable by Python workers that run its pandas UDFs.
+    """Make ``omnibus`` importable by the Python workers that run its functions.
 
-    On a cluster the package is normally installed on every executor; when the
-    work root is on a local file system (a local or single-machine session)
-    the package is zipped there once and added with ``addPyFile``.
+    The package's sources are zipped once per session and handed to Spark,
+    which copies the archive to every executor, also to those that join later.
     """
     import importlib.util
     import os
+    import tempfile
     import zipfile
 
     sc = spark.sparkContext
     if getattr(sc, "_omnibus_shipped", False):
         return
-    root = work_root(spark)
-    if root.startswith("file:"):
-        local = "/" + root[len("file:") :].lstrip("/")
-    elif "://" in root:
-        sc._omnibus_shipped = True
-        return
-    else:
-        local = root
     package_dir = os.path.dirname(importlib.util.find_spec("omnibus").origin)
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, f"omnibus-{uuid.uuid4().hex[:12]}.zip")
+    folder = os.path.realpath(tempfile.mkdtemp(prefix="omnibus-"))
+    archive = os.path.join(folder, f"omnibus-{uuid.uuid4().hex[:12]}.zip")
     with zipfile.ZipFile(archive, "w") as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
