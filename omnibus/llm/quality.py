@@ -19,13 +19,12 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from omnibus.llm.words import saved
+from omnibus.llm.words import BLANKS, saved, words_of
 
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 SYMBOLS = "#*$%&|<>"
-BLANKS = " \t\n\x0b\x0c\r"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 #: A rule's ratio, the value from which it votes, and the verdict it votes for.
@@ -65,12 +64,9 @@ def measure(documents: DataFrame) -> DataFrame:
     with a word that equal an earlier line, and ``n_repeat_words`` the words in
     windows of eight words that occur twice or more in the text.
     """
-    spaced = F.col("text")
-    for space in BLANKS[1:]:
-        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
     split = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         "*",
-        F.array_remove(F.split(spaced, " "), "").alias("words"),
+        words_of(F.col("text")).alias("words"),
         F.filter(F.split("text", "\n"), lambda line: F.trim(line, F.lit(BLANKS)) != "").alias("lines"),
     )
     # Windows of 2, 4 and 8 words by doubling.  Equal windows of eight need equal windows of four,

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from omnibus.llm import quality, simhash
+from omnibus.llm import decontamination, mixing, quality, simhash
 from omnibus.llm.words import read_documents
 
 
@@ -17,3 +18,16 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash and the smallest document in its group of near duplicates."""
     return simhash.near_duplicates(read_documents(spark, data_dir), shingle_words=3, max_bits=2)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain most of a benchmark passage, with the passage and its coverage."""
+    return decontamination.leaks(read_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's part in a mix of one and a half times all words, its source's target and words taken."""
+    planned = mixing.plan_copies(read_documents(spark, data_dir), weights=(3, 1, 2), share=1.5, max_copies=2)
+    return planned.select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies"
+    )

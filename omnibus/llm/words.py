@@ -1,8 +1,8 @@
 """Words of whole texts, and the tables the corpus operators read and write.
 
 A word is a run of characters other than space, tab, line feed, vertical tab,
-form feed and carriage return.  :data:`WORD` states it for Spark's regular
-expressions, :func:`split_words` does the same for a column inside a task.
+form feed and carriage return.  :func:`words_of` splits a column in a plan,
+:func:`split_words` one inside a task.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from omnibus.session import fresh_dir, ship_package
 
-WORD = r"[^\x20\x09-\x0D]+"
+BLANKS = " \t\n\x0b\x0c\r"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,10 @@ def saved(df: DataFrame, label: str) -> DataFrame:
 
 def words_of(text: Column) -> Column:
     """The words of a text as an array, empty for a null text."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
+    text = F.coalesce(text, F.lit(""))
+    for blank in BLANKS[1:]:
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def with_python(df: DataFrame) -> DataFrame:
