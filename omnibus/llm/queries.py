@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omnibus.llm import decontamination, mixing, quality, simhash
+from omnibus.llm import decontamination, mixing, quality, simhash, token_files
 from omnibus.llm.words import read_documents
+from omnibus.session import fresh_dir
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +34,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies"
     )
+
+
+def tokenized(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Write ``documents`` as token blocks and read back where each document's ids are.
+
+    The tokenizer defaults to the word-ending BPE file in ``TOKENIZER_DIR``.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = fresh_dir(documents.sparkSession, "token-corpus")
+    token_files.write_tokens(documents, path, tokenizer_file)
+    return token_files.document_tokens(token_files.read_tokens(documents.sparkSession, path))
+
+
+def token_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start, length and checksum of every document's ids in the tokenized corpus."""
+    return tokenized(read_documents(spark, data_dir))
