@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omnibus.llm import decontamination, mixing, quality, simhash, token_files
+from omnibus.llm import class_model, decontamination, mixing, quality, simhash, token_files
 from omnibus.llm.words import read_documents
 from omnibus.session import fresh_dir
 
@@ -50,3 +50,8 @@ def tokenized(documents: DataFrame, tokenizer_file: str | None = None) -> DataFr
 def token_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start, length and checksum of every document's ids in the tokenized corpus."""
     return tokenized(read_documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under the class-based language model and under word counts."""
+    return class_model.score(read_documents(spark, data_dir))
