@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omnibus.llm import class_model, decontamination, mixing, quality, simhash, token_files
+from omnibus.llm import class_model, decontamination, mixing, passages, quality, simhash, token_files
 from omnibus.llm.words import read_documents
 from omnibus.session import fresh_dir
 
@@ -55,3 +55,9 @@ def token_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log probability under the class-based language model and under word counts."""
     return class_model.score(read_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat an earlier passage, and a digest of the others."""
+    cut = passages.remove_repeats(read_documents(spark, data_dir), width=20)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
