@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omnibus.llm import class_model, decontamination, mixing, passages, quality, simhash, token_files
+from omnibus.llm import class_model, decontamination, mixing, passages, personal_data, quality, simhash, token_files
 from omnibus.llm.words import read_documents
 from omnibus.session import fresh_dir
 
@@ -61,3 +61,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document repeat an earlier passage, and a digest of the others."""
     cut = passages.remove_repeats(read_documents(spark, data_dir), width=20)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data, by exact rules and as the trained model adds to them."""
+    listed = personal_data.list_spans(read_documents(spark, data_dir))
+    counts = [f"n_{kind}" for kind in personal_data.RULES]
+    return listed.select("doc_id", *counts, F.sha2("exact_spans", 256).alias("base_sha256"), "spans")
