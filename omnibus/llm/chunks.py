@@ -13,9 +13,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from omnibus.llm.words import saved, split_words, with_python
+from omnibus.llm.words import saved, split_words, texts_of, with_python
 
 #: A chunk ends with the document that brings it to this many words.
 CHUNK_WORDS = 2_000_000
@@ -62,7 +61,7 @@ def chunks(documents: DataFrame, lower: bool = False) -> DataFrame:
         if waiting:
             yield close()
 
-    texts = with_python(documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")))
+    texts = with_python(texts_of(documents).fillna("", "text"))
     return saved(texts.mapInArrow(build, SCHEMA), "chunks")
 
 

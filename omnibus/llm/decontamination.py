@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from omnibus.llm.words import hash_words, saved, split_words, with_python
+from omnibus.llm.words import hash_words, saved, split_words, texts_of, with_python
 
 MIN_TILE_WORDS = 5
 MIN_COVERAGE = 0.8
@@ -146,7 +146,7 @@ def _leaks_of(documents: DataFrame, items: pa.Table, width: int, min_coverage: f
             columns = zip(*rows) if rows else [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-    return with_python(documents.select(F.col("doc_id").cast("long"), "text")).mapInArrow(batches, SCHEMA)
+    return with_python(texts_of(documents)).mapInArrow(batches, SCHEMA)
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

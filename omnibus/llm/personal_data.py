@@ -21,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from omnibus.llm.words import saved
+from omnibus.llm.words import saved, texts_of
 
 KINDS = ["email", "ip", "card", "phone", "secret"]
 #: Possessive groups and the conditions on what stands before keep the search linear in long runs.
@@ -159,7 +159,7 @@ def spans(documents: DataFrame) -> DataFrame:
 
     ``text_hash`` tells apart documents that share a ``doc_id``.
     """
-    texts = documents.where(F.col("text").rlike("[0-9@]")).select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    texts = texts_of(documents).where(F.col("text").rlike("[0-9@]")).select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     exact = saved(find(texts, RULES).where(_confirmed(F.col("kind"), F.col("found"))), "exact")
     proposals = find(texts, GENERATORS)
     document = ["doc_id", "text_hash"]
@@ -197,7 +197,7 @@ def list_spans(documents: DataFrame) -> DataFrame:
     listed = found.groupBy("doc_id", "text_hash").agg(
         *counts, joined(exact).alias("exact"), joined(F.collect_list(entry)).alias("spans")
     )
-    keys = documents.select("doc_id", F.xxhash64("text").alias("text_hash"))
+    keys = texts_of(documents).select("doc_id", F.xxhash64("text").alias("text_hash"))
     return keys.join(listed, ["doc_id", "text_hash"], "left").select(
         "doc_id",
         *[F.coalesce(f"n_{kind}", F.lit(0)).cast("long").alias(f"n_{kind}") for kind in RULES],

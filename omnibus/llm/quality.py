@@ -19,7 +19,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from omnibus.llm.words import BLANKS, saved, words_of
+from omnibus.llm.words import BLANKS, saved, texts_of, words_of
 
 WINDOW = 8
 MIN_WORDS = 20
@@ -64,7 +64,7 @@ def measure(documents: DataFrame) -> DataFrame:
     with a word that equal an earlier line, and ``n_repeat_words`` the words in
     windows of eight words that occur twice or more in the text.
     """
-    split = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
+    split = texts_of(documents).fillna("", "text").select(
         "*",
         words_of(F.col("text")).alias("words"),
         F.filter(F.split("text", "\n"), lambda line: F.trim(line, F.lit(BLANKS)) != "").alias("lines"),

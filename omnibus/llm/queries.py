@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omnibus.llm import class_model, decontamination, mixing, passages, personal_data, quality, simhash, token_files
+from omnibus.llm import class_model, decontamination, lines, mixing, passages, personal_data, quality, simhash, token_files
 from omnibus.llm.words import read_documents
 from omnibus.session import fresh_dir
 
@@ -68,3 +68,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = personal_data.list_spans(read_documents(spark, data_dir))
     counts = [f"n_{kind}" for kind in personal_data.RULES]
     return listed.select("doc_id", *counts, F.sha2("exact_spans", 256).alias("base_sha256"), "spans")
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of two or more lines that occur earlier in the corpus."""
+    return lines.remove_repeated_lines(read_documents(spark, data_dir), min_lines=2)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from omnibus.llm import range_coder
-from omnibus.llm.words import split_words, with_python
+from omnibus.llm.words import split_words, texts_of, with_python
 
 END_ID = 2
 #: A block ends with the document that brings it to this many ids.
@@ -106,7 +106,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
             yield close()
 
     in_order = (
-        with_python(documents.select(F.col("doc_id").cast("long"), "text"))
+        with_python(texts_of(documents))
         .repartitionByRange(1 + n_chars // TASK_CHARS, "doc_id")
         .sortWithinPartitions("doc_id", "text")
     )

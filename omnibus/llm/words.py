@@ -43,6 +43,11 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
+def texts_of(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` alone; a missing ``doc_id`` reads as -1."""
+    return documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), "text")
+
+
 def with_python(df: DataFrame) -> DataFrame:
     """``df`` itself, once the session's Python workers can import this package."""
     ship_package(df.sparkSession)
