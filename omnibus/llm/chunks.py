@@ -3,29 +3,35 @@
 A chunk holds some whole documents: each distinct word once, and the documents
 as positions in that list.  Joining a chunk's distinct words with statistics of
 the whole corpus moves far fewer rows than joining every occurrence, and the
-texts are split into words only once.
+texts are split into words only once.  Chunks are written in buckets, so that
+what is looked up comes to them and they are never shuffled.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from omnibus.llm.words import saved, split_words, texts_of, with_python
+from omnibus.llm.words import split_words, texts_of, with_python
+from omnibus.session import fresh_dir
 
+#: Characters of text in a bucket, about as many as in a chunk.
+BUCKET_CHARS = 10_000_000
 #: A chunk ends with the document that brings it to this many words.
 CHUNK_WORDS = 2_000_000
 SCHEMA = "chunk long, doc_ids array<bigint>, n_words array<int>, codes binary, words array<string>"
 
 
 def chunks(documents: DataFrame, lower: bool = False) -> DataFrame:
-    """``documents`` in chunks, written to the work folder.
+    """``documents`` in chunks, written to the work folder and registered as a table of the session.
 
     ``codes`` are little-endian 32-bit positions in ``words``, document after
-    document.  A null text has no words.  ``lower`` maps A-Z to a-z first.
+    document in ascending ``doc_id`` order.  A null text has no words.  ``lower`` maps A-Z to a-z first.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,7 +42,7 @@ def chunks(documents: DataFrame, lower: bool = False) -> DataFrame:
 
         def close() -> pa.RecordBatch:
             nonlocal number
-            table = pa.Table.from_batches(waiting).combine_chunks()
+            table = pa.Table.from_batches(waiting).sort_by("doc_id").combine_chunks()
             waiting.clear()
             counts, codes, words = split_words(table.column(1).combine_chunks(), lower)
             number += 1
@@ -62,7 +68,11 @@ def chunks(documents: DataFrame, lower: bool = False) -> DataFrame:
             yield close()
 
     texts = with_python(texts_of(documents).fillna("", "text"))
-    return saved(texts.mapInArrow(build, SCHEMA), "chunks")
+    n_chars = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    table, spark = f"chunks_{uuid.uuid4().hex}", documents.sparkSession
+    written = texts.mapInArrow(build, SCHEMA).write.bucketBy(min(100_000, 1 + n_chars // BUCKET_CHARS), "chunk")
+    written.options(path=fresh_dir(spark, "chunks"), compression="zstd").saveAsTable(table)
+    return spark.table(table)
 
 
 class Chunk:

@@ -7,7 +7,8 @@ stays; the words of all others are removed, overlapping windows together.
 
 To move fewer hashes, a first pass finds the windows that can repeat at all:
 equal windows share the smallest hash among their shorter word runs, so only
-windows whose smallest run occurs twice or more in the corpus are counted.
+windows whose smallest run occurs in two chunks of the corpus are counted.
+Equal windows of one chunk are found there.
 
 A null text has no words.  Repeated rows lose what their equals keep.  Columns
 other than ``doc_id`` and ``text`` take no part, and no documents give no rows.
@@ -73,41 +74,48 @@ class _Windows:
 
 
 def _repeated_anchors(corpus: DataFrame, width: int) -> DataFrame:
-    """The anchors of each chunk that occur twice or more in the corpus."""
+    """The anchors of each chunk that other chunks have too."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in read_chunks(batches):
-            anchors, n = np.unique(_Windows(chunk, width).anchors(), return_counts=True)
-            columns = np.full(len(n), chunk.number), anchors.view(np.int64), n > 1
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["chunk", "anchor", "again"])
+            anchors = np.unique(_Windows(chunk, width).anchors())
+            columns = pa.array(np.full(len(anchors), chunk.number)), pa.array(anchors.view(np.int64))
+            yield pa.RecordBatch.from_arrays(columns, ["chunk", "anchor"])
 
-    anchors = with_python(corpus).mapInArrow(count, "chunk long, anchor long, again boolean")
+    anchors = with_python(corpus).mapInArrow(list_anchors, "chunk long, anchor long")
     # An anchor has one row a chunk, so its rows are few even if it is everywhere.
-    same = Window.partitionBy("anchor")
-    repeated = F.max("again").over(same) | (F.count("*").over(same) > 1)
-    return anchors.select("chunk", "anchor", repeated.alias("repeated")).where("repeated").select("chunk", "anchor")
+    others = F.count("*").over(Window.partitionBy("anchor")) > 1
+    return anchors.withColumn("others", others).where("others").drop("others")
+
+
+def _known_in_chunk(chunk: Chunk, width: int) -> tuple[np.ndarray, np.ndarray, _Windows]:
+    """Hashes of a chunk's windows, and which of them have an equal one before them in the chunk."""
+    windows = _Windows(chunk, width)
+    hashes = rolling_hashes(windows.values, width)
+    inside = np.flatnonzero(windows.inside)
+    known = windows.inside.copy()
+    known[inside[np.unique(hashes[inside], return_index=True)[1]]] = False
+    return hashes, known, windows
 
 
 def _candidates(corpus: DataFrame, width: int) -> DataFrame:
-    """Hash, document and start of every window whose anchor is repeated."""
+    """Hash, document and start of the windows whose anchor is repeated, of equal ones in a chunk the first."""
 
     def select(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         parts = []
-        repeated = np.sort(right.column("anchor").to_numpy().view(np.uint64))
+        repeated = np.unique(np.append(right.column("anchor").to_numpy().view(np.uint64), np.uint64(0)))
         for chunk in read_chunks(iter(left.to_batches())):
-            windows = _Windows(chunk, width)
-            at = np.searchsorted(repeated, windows.smallest)
-            found = repeated[np.minimum(at, len(repeated) - 1)] == windows.smallest if len(repeated) else np.zeros(0, bool)
-            starts = np.flatnonzero(found & windows.inside) if len(repeated) else np.zeros(0, np.int64)
-            # Two hashes together, so that different windows of a huge corpus don't meet.
-            hashes = rolling_hashes(windows.values, width), rolling_hashes(windows.values * np.uint64(BACK) >> np.uint64(7), width)
-            owner = windows.owner[starts]
+            hashes, known, windows = _known_in_chunk(chunk, width)
+            at = np.minimum(np.searchsorted(repeated, windows.smallest), len(repeated) - 1)
+            starts = np.flatnonzero((repeated[at] == windows.smallest) & windows.inside & ~known)
+            # More bits from a second hash, so that different windows of a huge corpus don't meet.
+            more = rolling_hashes(windows.values >> np.uint64(7), width) >> np.uint64(33)
             parts.append(
                 pa.table(
                     {
-                        "high": hashes[0][starts].view(np.int64),
-                        "low": hashes[1][starts].view(np.int64),
-                        "doc_id": chunk.doc_ids[owner],
+                        "high": hashes[starts].view(np.int64),
+                        "low": more[starts].astype(np.int32),
+                        "doc_id": chunk.doc_ids[windows.owner[starts]],
                         "chunk": np.full(len(starts), chunk.number),
                         "at": starts.astype(np.int32),
                     }
@@ -115,29 +123,26 @@ def _candidates(corpus: DataFrame, width: int) -> DataFrame:
             )
         return pa.concat_tables(parts)
 
-    both = with_python(corpus.select("chunk", "doc_ids", "n_words", "codes", "words")).groupBy("chunk")
-    return both.cogroup(_repeated_anchors(corpus, width).groupBy("chunk")).applyInArrow(
-        select, "high long, low long, doc_id long, chunk long, at int"
+    repeated = _repeated_anchors(corpus, width).groupBy("chunk")
+    return with_python(corpus).groupBy("chunk").cogroup(repeated).applyInArrow(
+        select, "high long, low int, doc_id long, chunk long, at int"
     )
 
 
 def remove_repeats(documents: DataFrame, width: int = WINDOW) -> DataFrame:
     """Every document's ``n_words``, ``n_removed``, and the text ``kept``, its words joined by one space."""
     corpus = chunks(documents)
-    windows = saved(_candidates(corpus, width), "windows")
-    first = windows.groupBy("high", "low").agg(F.min(F.struct("doc_id", "chunk", "at")).alias("first"), F.count("*").alias("n"))
-    later = windows.join(first.where("n > 1").drop("n"), ["high", "low"]).where(
-        (F.col("chunk") != F.col("first.chunk")) | (F.col("at") != F.col("first.at"))
-    )
+    # A window has one row a chunk, so its rows are few even if it is everywhere.
+    same = Window.partitionBy("high", "low").orderBy("doc_id", "chunk", "at")
+    later = _candidates(corpus, width).withColumn("copy", F.row_number().over(same)).where("copy > 1")
 
     def cut(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         parts = []
         for chunk in read_chunks(iter(left.to_batches())):
-            edges = np.zeros(len(chunk.codes) + width + 1, np.int64)
-            starts = right.column("at").to_numpy()
-            np.add.at(edges, starts, 1)
-            np.add.at(edges, starts + width, -1)
-            kept = np.cumsum(edges)[: len(chunk.codes)] == 0
+            starts = np.append(right.column("at").to_numpy(), np.flatnonzero(_known_in_chunk(chunk, width)[1]))
+            opened = np.bincount(starts, minlength=len(chunk.codes) + 1)
+            closed = np.bincount(starts + width, minlength=len(chunk.codes) + 1)
+            kept = np.cumsum(opened - closed)[: len(chunk.codes)] == 0
             words, ends, texts = np.array(chunk.words, object), np.cumsum(chunk.n_words), []
             for end, n in zip(ends, chunk.n_words):
                 texts.append(" ".join(words[chunk.codes[end - n : end][kept[end - n : end]]]))
