@@ -79,7 +79,7 @@ def _repeated_anchors(corpus: DataFrame, width: int) -> DataFrame:
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in read_chunks(batches):
             anchors = np.unique(_Windows(chunk, width).anchors())
-            columns = pa.array(np.full(len(anchors), chunk.number)), pa.array(anchors.view(np.int64))
+            columns = [pa.array(np.full(len(anchors), chunk.number)), pa.array(anchors.view(np.int64))]
             yield pa.RecordBatch.from_arrays(columns, ["chunk", "anchor"])
 
     anchors = with_python(corpus).mapInArrow(list_anchors, "chunk long, anchor long")
