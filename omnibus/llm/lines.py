@@ -80,7 +80,7 @@ def repeated_runs(documents: DataFrame, min_lines: int = 2) -> DataFrame:
     longest = copies.groupBy(*DOCUMENT, "i", "line").agg(F.max("end").alias("end"), F.max("last").alias("last"))
     order = Window.partitionBy(*DOCUMENT).orderBy("i")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = longest.withColumn("opens", F.coalesce(F.col("i") > reached, F.lit(True)).cast("int"))
+    opened = longest.withColumn("opens", F.coalesce(F.col("i") >= reached, F.lit(True)).cast("int"))
     runs = opened.withColumn("run", F.sum("opens").over(order))
     return runs.groupBy(*DOCUMENT, "run").agg(F.min("line").alias("first_line"), F.max("last").alias("last_line")).drop("run")
 
