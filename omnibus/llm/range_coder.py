@@ -28,7 +28,7 @@ GAIN, MAX_TOTAL = 16, 8192
 #: How many sightings a shorter context's prediction is worth in a longer one's.
 DOUBT = np.float32(12 * GAIN)
 ONES, BELOW = np.ones((16, 1), np.float32), np.triu(np.ones((16, 16), np.float32))
-WORD, TOP = np.uint64(16), np.uint64(48)
+WORD, TOP, TINY = np.uint64(16), np.uint64(48), np.uint64(2**32)
 
 
 class _Models:
@@ -85,6 +85,22 @@ def _narrow(low: np.ndarray, high: np.ndarray, ends: np.ndarray, digit: np.ndarr
     return low + unit * start, low + unit * ends[each, digit].astype(np.uint64) - np.uint64(1)
 
 
+def _ready(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Lanes whose next 16 bits are known.
+
+    An interval that has become tiny around a border is cut to its larger side,
+    in writer and reader alike, so that it never runs out of room.
+    """
+    is_open = (low ^ high) >> TOP > 0
+    tiny = np.flatnonzero(is_open & (high - low < TINY))
+    if len(tiny):
+        border = (high[tiny] >> TOP) << TOP
+        upper = high[tiny] - border >= border - low[tiny]
+        low[tiny], high[tiny] = np.where(upper, border, low[tiny]), np.where(upper, high[tiny], border - np.uint64(1))
+        is_open[tiny] = False
+    return np.flatnonzero(~is_open)
+
+
 def encode(ids: np.ndarray) -> bytes:
     """One block of ids below 2**32."""
     ids = np.ascontiguousarray(ids, "<u4")
@@ -104,7 +120,7 @@ def encode(ids: np.ndarray) -> bytes:
             low, high = _narrow(low, high, models.predict(node), digit)
             models.learn(digit)
             node = 16 * node + digit
-            done = np.flatnonzero((low ^ high) >> TOP == 0)
+            done = _ready(low, high)
             owners.append(done.astype(np.uint16))
             codes.append((low[done] >> TOP).astype("<u2"))
             low[done] <<= WORD
@@ -140,19 +156,19 @@ def decode(block: bytes) -> np.ndarray:
         node = np.ones(lanes, np.int64)
         for _ in range(digits):
             ends = models.predict(node)
-            share = ((value - low) // ((high - low) >> WORD)).astype(np.float32)
+            share = ((value - low) // np.maximum((high - low) >> WORD, np.uint64(1))).astype(np.float32)
             digit = np.minimum(((ends <= share[:, None]) @ ONES)[:, 0].astype(np.int64), 15)
             low, high = _narrow(low, high, ends, digit)
             models.learn(digit)
             node = 16 * node + digit
-            done = np.flatnonzero((low ^ high) >> TOP == 0)
+            done = _ready(low, high)
             low[done] <<= WORD
             high[done] = (high[done] << WORD) | np.uint64(0xFFFF)
-            value[done] = (value[done] << WORD) | coded[at[done]]
+            value[done] = (value[done] << WORD) | coded[np.minimum(at[done], len(coded) - 1)]
             at[done] += 1
         table[step] = node - (1 << 4 * digits)
         models.end(table[step])
-    ids = distinct[table.T.ravel()[:count]]
+    ids = distinct[np.minimum(table.T.ravel()[:count], max(0, n_distinct - 1))]
     if zlib.crc32(ids.tobytes()) != checksum:
         raise ValueError("the block's ids do not match its checksum")
     return ids

@@ -34,6 +34,12 @@ def test_coder_learns_contexts_and_notices_damage():
         range_coder.decode(block[:-2000] + bytes(2000))
 
 
+def test_tiny_intervals_around_a_border_are_cut():
+    low, high = np.array([2**63 - 9, 5 << 48, 1], np.uint64), np.array([2**63 + 99, (5 << 48) + 9, 2**60], np.uint64)
+    assert range_coder._ready(low, high).tolist() == [0, 1]
+    assert (low.tolist(), high.tolist()) == ([2**63, 5 << 48, 1], [2**63 + 99, (5 << 48) + 9, 2**60])
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_token_files_hold_every_document_in_order(spark, name, monkeypatch):
     from tokenizers import Tokenizer
