@@ -147,9 +147,3 @@ def _leaks_of(documents: DataFrame, items: pa.Table, width: int, min_coverage: f
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     return with_python(texts_of(documents)).mapInArrow(batches, SCHEMA)
-
-
-def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that leak a benchmark item."""
-    leaking = saved(leaks(documents, benchmark).select("doc_id").distinct(), "leaks")
-    return documents.join(leaking, "doc_id", "left_anti")

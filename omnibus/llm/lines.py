@@ -90,7 +90,8 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 2) -> DataFrame
     removed = F.flatten(F.collect_list(F.sequence("first_line", "last_line")))
     runs = saved(repeated_runs(documents, min_lines).groupBy(*DOCUMENT).agg(removed.alias("removed")), "runs")
     texts = texts_of(documents).select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    lines = texts.join(runs, DOCUMENT, "left").withColumn("lines", F.split("text", "\n"))
+    # Runs grow with the corpus, so they are merged with the texts at every size, not sent to every task.
+    lines = texts.join(runs.hint("merge"), DOCUMENT, "left").withColumn("lines", F.split("text", "\n"))
     n_lines = F.coalesce(F.size("lines"), F.lit(0))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("removed"))
     left = F.array_join(F.transform(kept, lambda line: F.get("lines", line)), "\n")
