@@ -15,10 +15,15 @@ from omnibus.llm import decontamination, mixing, quality, queries, simhash
 from omnibus.llm.words import read_documents, saved
 
 
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` but those with one of these ids, which grow with the corpus and so are merged, not broadcast."""
+    return docs.join(ids.hint("merge"), "doc_id", "left_anti").select(docs.columns)
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the voting quality rules keep."""
     rejected = quality.judge(docs).where("not kept").select("doc_id")
-    return docs.join(saved(rejected, "rejected"), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, saved(rejected, "rejected"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,14 +31,14 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     groups = saved(simhash.near_duplicates(docs, shingle_words=3, max_bits=2), "groups")
     first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("n"))
     others = groups.where("doc_id != component_id").select("doc_id")
-    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    kept = _without(docs, others)
     return kept.dropDuplicates(["doc_id"]) if first.where("n > 1").take(1) else kept
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark passage."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return decontamination.without_leaks(docs, benchmark).select(docs.columns)
+    return _without(docs, saved(decontamination.leaks(docs, benchmark).select("doc_id").distinct(), "leaks"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
