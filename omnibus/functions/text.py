@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 
 def tidy_name(c: Column | str) -> Column:
-    """Trim a name and squeeze inner runs of white space to one space.
+    """Trim a name and squeeze inner runs of white space, non-breaking included, to one space.
 
     Case and accents are kept; NULL stays NULL.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.trim(F.regexp_replace(col, r"\s+", " "))
+    return F.trim(F.regexp_replace(col, r"[\s\p{Z}]+", " "))

@@ -18,8 +18,11 @@ from omnibus.schema import REPORT_COLUMNS
 
 
 def drop_incomplete(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
-    """Drop a row when any of ``cols`` (default: the 15 report fields) is NULL."""
-    return df.na.drop("any", subset=list(cols or REPORT_COLUMNS))
+    """Drop a row when any of ``cols`` (default: the 15 report fields) is NULL; NaN is a value."""
+    complete = F.lit(True)
+    for name in cols or REPORT_COLUMNS:
+        complete = complete & F.col(name).isNotNull()
+    return df.where(complete)
 
 
 def drop_duplicate_reports(df: DataFrame) -> DataFrame:
@@ -47,15 +50,13 @@ def clean_pings(pings: DataFrame) -> DataFrame:
 def clean_pings_for_table(pings: DataFrame) -> DataFrame:
     """Cleaned reports laid out for writing a table partitioned by service date.
 
-    Equal to :func:`clean_pings`.  Reports are range-partitioned by
-    ``(service_date, line_id, stop_id, ts)`` and repeats are removed within
-    those ranges, so one shuffle serves both, each task covers a narrow span
-    of dates (few, large files per date folder), and a busy stop on a busy
-    day is split over several tasks by time.
+    Equal to :func:`clean_pings`.  Copies are combined before the first shuffle;
+    the distinct reports are then range-partitioned by
+    ``(service_date, line_id, stop_id, ts)``, so each task covers a narrow span
+    of dates (few, large files per date folder) and a busy stop on a busy day is
+    split over several tasks by time.
     """
-    keyed = drop_incomplete(pings).select(*REPORT_COLUMNS).withColumn("service_date", utc_date("ts"))
-    ranged = keyed.repartitionByRange("service_date", "line_id", "stop_id", "ts")
-    return ranged.dropDuplicates(REPORT_COLUMNS + ["service_date"])
+    return clean_pings(pings).repartitionByRange("service_date", "line_id", "stop_id", "ts")
 
 
 def blank_to_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:

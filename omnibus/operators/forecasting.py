@@ -47,8 +47,12 @@ def _lagged(series: np.ndarray, lags: int, start: int) -> np.ndarray:
     return np.column_stack([series[start - i : len(series) - i] for i in range(1, lags + 1)]) if lags else np.empty((len(series) - start, 0))
 
 
-def fit_arima(y: list[float], p: int, d: int, q: int, steps: int) -> dict:
-    """Fit ARIMA(p, d, q) with a constant to ``y`` and forecast ``steps`` ahead."""
+def fit_arima(y: list[float], p: int, d: int, q: int, steps: int, score_from: int = 0) -> dict:
+    """Fit ARIMA(p, d, q) with a constant to ``y`` and forecast ``steps`` ahead.
+
+    The AIC covers the differenced rows from ``score_from`` on, so that orders
+    which need different numbers of earlier rows can be compared.
+    """
     y = np.asarray([v for v in y if v is not None], dtype=float)
     failed = {"status": None, "aic": None, "sigma2": None, "forecast": None}
     if len(y) <= d + 1:
@@ -78,7 +82,9 @@ def fit_arima(y: list[float], p: int, d: int, q: int, steps: int) -> dict:
         return {**failed, "status": "singular"}
     beta, resid = fit
     sigma2 = float(np.mean(resid**2))
-    aic = rows * (math.log(2 * math.pi * sigma2) + 1) + 2 * (k + 1) if sigma2 > 0 else None
+    scored = resid[max(0, score_from - start) :]
+    variance = float(np.mean(scored**2)) if len(scored) else 0.0
+    aic = len(scored) * (math.log(2 * math.pi * variance) + 1) + 2 * (k + 1) if variance > 0 else None
     const, phi, theta = beta[0], beta[1 : 1 + p], beta[1 + p :]
     hist_w = list(w)
     hist_e = list(resid_full[:start]) + list(resid)
@@ -99,10 +105,10 @@ def fit_arima(y: list[float], p: int, d: int, q: int, steps: int) -> dict:
     return {"status": "ok", "aic": aic, "sigma2": sigma2, "forecast": [float(v) for v in forecast]}
 
 
-def _fit_udf(steps: int):
+def _fit_udf(steps: int, score_from: int):
     @F.pandas_udf(FIT_TYPE)
     def fit(train: pd.Series, p: pd.Series, d: pd.Series, q: pd.Series) -> pd.DataFrame:
-        out = [fit_arima(list(tr), int(pp), int(dd), int(qq), steps) for tr, pp, dd, qq in zip(train, p, d, q)]
+        out = [fit_arima(list(tr), int(pp), int(dd), int(qq), steps, score_from) for tr, pp, dd, qq in zip(train, p, d, q)]
         return pd.DataFrame(out, columns=["status", "aic", "sigma2", "forecast"])
 
     return fit
@@ -130,13 +136,13 @@ def _orders(p_values, d_values, q_values):
     )
 
 
-def _fit_orders(arrays: DataFrame, keys: list[str], orders, steps: int) -> DataFrame:
+def _fit_orders(arrays: DataFrame, keys: list[str], orders, steps: int, score_from: int = 0) -> DataFrame:
     ship_package(arrays.sparkSession)
     pairs = arrays.select(*keys, "train", "test", F.explode(orders).alias("_o")).select(
         *keys, "train", "test", "_o.p", "_o.d", "_o.q"
     )
     pairs = pairs.repartition(*[F.col(k) for k in keys], "p", "d", "q")
-    fitted = pairs.withColumn("_fit", _fit_udf(steps)(F.col("train"), F.col("p"), F.col("d"), F.col("q")))
+    fitted = pairs.withColumn("_fit", _fit_udf(steps, score_from)(F.col("train"), F.col("p"), F.col("d"), F.col("q")))
     return fitted.select(*keys, "p", "d", "q", "test", "_fit.*")
 
 
@@ -204,7 +210,8 @@ def arima_order_search(
     rank them by test error.
 
     One row per series and order with status, AIC, test error, ``rank`` (1 is
-    the least test error among fits that could be scored) and ``is_best``.
+    the least test error among fits that could be scored) and ``is_best``.  The
+    AIC of all orders with the same ``d`` covers the same days.
     ``mode="multi_step"`` scores the ``steps``-ahead forecast; ``"repeat_first"``
     scores the one-step forecast repeated over every test day, the score of a
     search that refits the same training days for each test day.
@@ -213,7 +220,8 @@ def arima_order_search(
         raise ValueError(f"unknown mode {mode!r}")
     keys = list(keys or ["line_id"])
     arrays = _series_arrays(series, keys, n_train, steps)
-    fits = _fit_orders(arrays, keys, _orders(p_values, d_values, q_values), steps)
+    first_rows = [max(p + q, 3) + q if q else p for p in p_values for q in q_values]
+    fits = _fit_orders(arrays, keys, _orders(p_values, d_values, q_values), steps, score_from=max(first_rows))
     if mode == "repeat_first":
         fits = fits.withColumn("forecast", F.array_repeat(F.get(F.col("forecast"), 0), F.size("forecast")))
     fitted = _with_test_error(fits, keys)

@@ -9,7 +9,7 @@ Sequences are ordered within ``(service_date, line_id, stop_id)``.  A single
 busy stop on a busy day can hold a large share of all reports, so the window
 is not run over whole groups: each group is cut into time slices, the next
 row is found inside each slice, and the last row of a slice looks up the first
-row of the following slice from a small per-slice summary.  The result equals
+row of the following slice.  The result equals
 an unsplit window exactly; only the work is spread over many tasks.
 """
 
@@ -53,56 +53,32 @@ def _sliced(df: DataFrame, slice_seconds: int) -> DataFrame:
     return df if "_slice" in df.columns else df.withColumn("_slice", _slice("ts", slice_seconds))
 
 
-def _complete_keyed(pings: DataFrame, slice_seconds: int) -> DataFrame:
-    from omnibus.functions.timefmt import utc_date
-    from omnibus.operators.cleaning import drop_incomplete
-    from omnibus.schema import REPORT_COLUMNS
-
-    keyed = drop_incomplete(pings).select(*REPORT_COLUMNS).withColumns(
-        {"service_date": utc_date("ts"), "_slice": _slice("ts", slice_seconds)}
-    )
-    # Both keys follow from a present ts; stating it keeps the filters of every
-    # branch built on these rows identical, so Spark can reuse their shuffle.
-    return keyed.where(F.col("service_date").isNotNull() & F.col("_slice").isNotNull())
-
-
 def clean_for_stop_sequences(pings: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
-    """Cleaned reports clustered by stop, day and time slice, in one shuffle.
+    """Cleaned reports clustered by stop, day and time slice.
 
     Equal to :func:`omnibus.operators.cleaning.clean_pings` plus a ``_slice``
-    column, but the reports are hash-partitioned once by
-    ``(service_date, line_id, stop_id, _slice)``: removing repeats, the
-    sequence window and the per-slice summary all need rows clustered by a
-    superset of those keys, so none of them shuffles the reports again.  The
-    slice bounds how much of one busy stop a single task holds.
+    column.  Copies of a report are combined before anything is shuffled; the
+    distinct reports are then hash-partitioned by
+    ``(service_date, line_id, stop_id, _slice)``, which every sequence window
+    and per-slice summary reuses.  The slice bounds how much of one busy stop
+    a single task holds.
     """
-    from omnibus.schema import REPORT_COLUMNS
-
-    keyed = _complete_keyed(pings, slice_seconds)
-    clustered = keyed.repartition("service_date", "line_id", "stop_id", "_slice")
-    return clustered.dropDuplicates(REPORT_COLUMNS + ["service_date", "_slice"])
+    from omnibus.operators.cleaning import clean_pings
 
-
-def prepare_stop_sequences(pings: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> tuple[DataFrame, DataFrame]:
-    """``(clean, complete)`` for departure jobs that start from raw reports.
-
-    ``clean`` is :func:`clean_for_stop_sequences`.  ``complete`` is the same
-    reports before repeats are removed and before the shuffle; the first row
-    of each slice is the same with or without repeats, so the per-slice
-    summary is computed from it with map-side partial aggregation and reads
-    only the columns it needs, instead of re-reading the shuffled reports.
-    """
-    return clean_for_stop_sequences(pings, slice_seconds), _complete_keyed(pings, slice_seconds)
+    clean = clean_pings(pings).withColumn("_slice", _slice("ts", slice_seconds))
+    # Both keys follow from a present ts; stating it keeps the filters of every
+    # branch built on these rows identical, so Spark can reuse their shuffle.
+    keyed = clean.where(F.col("service_date").isNotNull() & F.col("_slice").isNotNull())
+    return keyed.repartition("service_date", "line_id", "stop_id", "_slice")
 
 
 def clean_and_mark(pings: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
-    """Cleaned reports with their ``is_departure`` flag, in one shuffle.
+    """Cleaned reports with their ``is_departure`` flag.
 
     For writing a cleaned table once: every departure result over that table
     is then a plain aggregation, with no sequence window per result.
     """
-    clean, source = prepare_stop_sequences(pings, slice_seconds)
-    return mark_departures(clean, slice_seconds=slice_seconds, summary_source=source).drop("_slice")
+    return mark_departures(clean_for_stop_sequences(pings, slice_seconds), slice_seconds=slice_seconds).drop("_slice")
 
 
 def with_next_value(
@@ -112,14 +88,13 @@ def with_next_value(
     order: Sequence[str] = STOP_ORDER,
     out: str = "next_value",
     slice_seconds: int | None = DEFAULT_SLICE_SECONDS,
-    summary_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the next row in ``order`` within ``group``.
 
     The last row of a group gets NULL.  ``order`` must start with ``ts``; the
     group is split into ``slice_seconds`` time slices (``None`` runs one window
-    per group).  ``summary_source`` may give the rows the per-slice first rows
-    are taken from (the same rows, repeats allowed); by default ``df`` itself.
+    per group).  A slice's first row is the one without a row before it in the
+    slice's own window, so the summary reuses that window's shuffle.
     """
     group, order = list(group), list(order)
     if slice_seconds is None:
@@ -129,11 +104,11 @@ def with_next_value(
         raise ValueError("sliced sequences must be ordered by ts first")
     keys = group + ["_slice"]
     sliced = _sliced(df, slice_seconds)
-    in_slice = sliced.withColumn("_next_in_slice", F.lead(value).over(Window.partitionBy(*keys).orderBy(*order)))
-    source = sliced if summary_source is None else _sliced(summary_source, slice_seconds)
-    first_of_slice = source.groupBy(*keys).agg(F.min(F.struct(*order, F.col(value).alias("_v"))).alias("_first"))
+    w = Window.partitionBy(*keys).orderBy(*order)
+    in_slice = sliced.withColumn("_next_in_slice", F.lead(value).over(w))
+    first_of_slice = sliced.withColumn("_before", F.lag(F.lit(1)).over(w)).where(F.col("_before").isNull())
     following = first_of_slice.withColumn(
-        "_next_slice_first", F.lead(F.col("_first._v")).over(Window.partitionBy(*group).orderBy("_slice"))
+        "_next_slice_first", F.lead(value).over(Window.partitionBy(*group).orderBy("_slice"))
     ).select(*keys, "_next_slice_first")
     joined = in_slice.join(following, keys, "left")
     extra = ["_next_in_slice", "_next_slice_first"] + ([] if "_slice" in df.columns else ["_slice"])
@@ -147,13 +122,11 @@ def with_previous_value(
     order: Sequence[str] = STOP_ORDER,
     out: str = "previous_value",
     slice_seconds: int | None = DEFAULT_SLICE_SECONDS,
-    summary_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the previous row in ``order`` within ``group``.
 
     The mirror of :func:`with_next_value`: the first row of a slice reads the
-    last row of the preceding non-empty slice from a per-slice summary, taken
-    from ``summary_source`` when given (the same rows, repeats allowed).
+    last row of the preceding non-empty slice.
     """
     group, order = list(group), list(order)
     if slice_seconds is None:
@@ -162,11 +135,11 @@ def with_previous_value(
         raise ValueError("sliced sequences must be ordered by ts first")
     keys = group + ["_slice"]
     sliced = _sliced(df, slice_seconds)
-    in_slice = sliced.withColumn("_prev_in_slice", F.lag(value).over(Window.partitionBy(*keys).orderBy(*order)))
-    source = sliced if summary_source is None else _sliced(summary_source, slice_seconds)
-    last_of_slice = source.groupBy(*keys).agg(F.max(F.struct(*order, F.col(value).alias("_v"))).alias("_last"))
+    w = Window.partitionBy(*keys).orderBy(*order)
+    in_slice = sliced.withColumn("_prev_in_slice", F.lag(value).over(w))
+    last_of_slice = sliced.withColumn("_after", F.lead(F.lit(1)).over(w)).where(F.col("_after").isNull())
     preceding = last_of_slice.withColumn(
-        "_prev_slice_last", F.lag(F.col("_last._v")).over(Window.partitionBy(*group).orderBy("_slice"))
+        "_prev_slice_last", F.lag(value).over(Window.partitionBy(*group).orderBy("_slice"))
     ).select(*keys, "_prev_slice_last")
     joined = in_slice.join(preceding, keys, "left")
     extra = ["_prev_in_slice", "_prev_slice_last"] + ([] if "_slice" in df.columns else ["_slice"])
@@ -183,15 +156,17 @@ def number_rows(
     """Number rows 1, 2, ... in ``order`` within ``group``, without gaps.
 
     With slices, a row's number is its number within its slice plus the row
-    count of the group's earlier slices, taken from a per-slice summary.
+    count of the group's earlier slices, which is their last row's number.
     """
     group, order = list(group), list(order)
     if slice_seconds is None:
         return df.withColumn(out, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint"))
     keys = group + ["_slice"]
     sliced = _sliced(df, slice_seconds)
-    local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    counts = sliced.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*keys).orderBy(*order)
+    local = sliced.withColumn("_local", F.row_number().over(w))
+    last = sliced.withColumns({"_n": F.row_number().over(w), "_after": F.lead(F.lit(1)).over(w)})
+    counts = last.where(F.col("_after").isNull()).select(*keys, "_n")
     offsets = counts.withColumn(
         "_offset",
         F.coalesce(
@@ -208,13 +183,11 @@ def mark_departures(
     clean: DataFrame,
     per_vehicle: bool = False,
     slice_seconds: int | None = DEFAULT_SLICE_SECONDS,
-    summary_source: DataFrame | None = None,
 ) -> DataFrame:
     """Cleaned reports with ``is_departure``: at a stop and next report not.
 
     Buses sharing a stop interleave in one sequence unless ``per_vehicle``.
-    A group's last report is never a departure.  ``summary_source``: see
-    :func:`with_next_value`.  Reports that already carry ``is_departure``
+    A group's last report is never a departure.  Reports that already carry ``is_departure``
     (a table written by :func:`clean_and_mark`) are returned as they are when
     ``per_vehicle`` is false, so results over such a table need no window.
     """
@@ -222,29 +195,29 @@ def mark_departures(
         return clean
     group, order = (VEHICLE_GROUP, VEHICLE_ORDER) if per_vehicle else (STOP_GROUP, STOP_ORDER)
     marked = with_next_value(
-        clean, "at_stop", group, order, out="_next_at_stop", slice_seconds=slice_seconds, summary_source=summary_source
+        clean, "at_stop", group, order, out="_next_at_stop", slice_seconds=slice_seconds
     )
     flag = (F.col("at_stop") == 1) & (F.col("_next_at_stop") == 0)
     return marked.withColumn("is_departure", F.coalesce(flag, F.lit(False))).drop("_next_at_stop")
 
 
 def stop_departures(
-    clean: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS, summary_source: DataFrame | None = None
+    clean: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS
 ) -> DataFrame:
     """One row per departure: ``line_id, stop_id, service_date, ts, vehicle_id, delay_s``."""
     return (
-        mark_departures(clean, slice_seconds=slice_seconds, summary_source=summary_source)
+        mark_departures(clean, slice_seconds=slice_seconds)
         .where("is_departure")
         .select("line_id", "stop_id", "service_date", "ts", "vehicle_id", "delay_s")
     )
 
 
 def stop_departures_per_vehicle(
-    clean: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS, summary_source: DataFrame | None = None
+    clean: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS
 ) -> DataFrame:
     """Departures with one sequence per vehicle, so buses do not interleave."""
     return (
-        mark_departures(clean, per_vehicle=True, slice_seconds=slice_seconds, summary_source=summary_source)
+        mark_departures(clean, per_vehicle=True, slice_seconds=slice_seconds)
         .where("is_departure")
         .select("line_id", "stop_id", "service_date", "vehicle_id", "ts", "delay_s")
     )
@@ -270,7 +243,7 @@ def adjacent_pairs(df: DataFrame, group: Sequence[str], order: Sequence[str], co
 
 
 def stop_dwell_times(
-    clean: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS, summary_source: DataFrame | None = None
+    clean: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS
 ) -> DataFrame:
     """Per line, stop and day: visits and time spent at the stop.
 
@@ -282,11 +255,10 @@ def stop_dwell_times(
     """
     order = VEHICLE_ORDER
     marked = with_next_value(
-        clean, "at_stop", VEHICLE_GROUP, order, out="_next", slice_seconds=slice_seconds, summary_source=summary_source
+        clean, "at_stop", VEHICLE_GROUP, order, out="_next", slice_seconds=slice_seconds
     )
-    source = summary_source if summary_source is not None else clean
     marked = with_previous_value(
-        marked, "at_stop", VEHICLE_GROUP, order, out="_prev", slice_seconds=slice_seconds, summary_source=source
+        marked, "at_stop", VEHICLE_GROUP, order, out="_prev", slice_seconds=slice_seconds
     )
     at = F.col("at_stop") == 1
     starts = at & ~F.coalesce(F.col("_prev") == 1, F.lit(False))
@@ -304,20 +276,22 @@ def stop_dwell_times(
 
 
 def headway_regularity(
-    clean: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS, summary_source: DataFrame | None = None
+    clean: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS
 ) -> DataFrame:
     """Per line, stop and day: the gaps between consecutive departures.
 
-    Departures are read as in :func:`stop_departures`; each departure's gap is
-    the time since the previous departure of the line at that stop that day
-    (ties in time give a gap of 0).  Output: departures, gaps, mean and sample
+    Departures are those of :func:`stop_departures_per_vehicle`, so a bus that
+    leaves while another approaches departs once.  Each departure's gap is the
+    time since the previous departure of the line at that stop that day (ties
+    in time give a gap of 0).  Output: departures, gaps, mean and sample
     deviation of the gap in seconds, and their ratio (the coefficient of
     variation: 0 for perfectly regular service).
     """
-    deps = stop_departures(clean, slice_seconds=slice_seconds, summary_source=summary_source)
+    deps = stop_departures_per_vehicle(clean, slice_seconds=slice_seconds)
     secs = deps.withColumn("_secs", F.unix_micros("ts").cast("double") / 1e6)
     order = ["ts", "vehicle_id", "delay_s"]
-    with_prev = with_previous_value(secs, "_secs", STOP_GROUP, order, out="_prev", slice_seconds=slice_seconds)
+    # A stop has few departures a day, so one window per stop holds them.
+    with_prev = with_previous_value(secs, "_secs", STOP_GROUP, order, out="_prev", slice_seconds=None)
     gap = F.col("_secs") - F.col("_prev")
     out = with_prev.groupBy("line_id", "stop_id", "service_date").agg(
         F.count(F.lit(1)).alias("n_departures"),
@@ -327,7 +301,3 @@ def headway_regularity(
     )
     cv = F.when(F.col("mean_headway_s") > 0, F.col("std_headway_s") / F.col("mean_headway_s"))
     return out.withColumn("headway_cv", cv)
-
-
-# Numbering reports within their stop sequence.
-sequence_pings = number_rows

@@ -8,8 +8,8 @@ WITH clean AS (
 marked AS (
     SELECT *,
            COALESCE(at_stop = 1 AND LEAD(at_stop) OVER (
-               PARTITION BY service_date, line_id, stop_id
-               ORDER BY ts, vehicle_id, at_stop, delay_s, vehicle_journey_id) = 0, FALSE) AS is_departure
+               PARTITION BY service_date, line_id, stop_id, vehicle_id
+               ORDER BY ts, at_stop, delay_s, vehicle_journey_id) = 0, FALSE) AS is_departure
     FROM clean
 ),
 gaps AS (

@@ -86,7 +86,9 @@ def difference(series: DataFrame, keys: list[str] | None = None, orders: tuple[i
 
 def _centered(series: DataFrame, keys: list[str]) -> DataFrame:
     by_key = Window.partitionBy(*keys)
-    return series.withColumn("_n", F.count(F.lit(1)).over(by_key)).withColumn("_e", F.col("y") - F.avg("y").over(by_key))
+    constant = F.min("y").over(by_key) == F.max("y").over(by_key)  # rounding can move the mean off the value
+    centered = F.when(constant, 0.0).otherwise(F.col("y") - F.avg("y").over(by_key))
+    return series.withColumn("_n", F.count(F.lit(1)).over(by_key)).withColumn("_e", centered)
 
 
 def autocorrelation(series: DataFrame, keys: list[str] | None = None, max_lag: int = 14) -> DataFrame:
@@ -252,9 +254,32 @@ def model_comparison(series: DataFrame, keys: list[str] | None = None, n_train:
 
 
 def align_series(left: DataFrame, right: DataFrame, keys: list[str] | None = None, how: str = "inner") -> DataFrame:
-    """Align two series on their keys and date, then drop incomplete rows."""
-    keys = list(keys or KEYS)
-    return left.join(right, keys + ["service_date"], how).na.drop()
+    """Align two series on their keys and date, then drop incomplete rows.
+
+    The right series' other columns come back as ``other_<name>``.
+    """
+    on = list(KEYS if keys is None else keys) + ["service_date"]
+    renamed = right.withColumnsRenamed({c: f"other_{c}" for c in right.columns if c not in on})
+    return left.join(renamed, on, how).na.drop()
+
+
+def comovement(series: DataFrame) -> DataFrame:
+    """How closely the daily delays of every two lines move together, over the dates both have.
+
+    One row per pair ``line_a < line_b`` with a common date: the number of such
+    dates, the correlation, and the root mean squared difference.  The
+    correlation is NULL for fewer than two dates or if either line's values are
+    all the same on them.  The series have one row a line and day, so pairs are
+    bounded by lines squared times days, whatever the number of reports.
+    """
+    a, b = (series.select(F.col("line_id").alias(f"line_{s}"), "service_date", F.col("y").alias(s)) for s in "ab")
+    pairs = align_series(a, b, keys=[]).withColumnsRenamed({"other_line_b": "line_b", "other_b": "b"}).where("line_a < line_b")
+    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    return pairs.groupBy("line_a", "line_b").agg(
+        F.count("*").alias("n_days"),
+        F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("a", "b")))).alias("corr"),
+        F.sqrt(F.avg(F.pow(F.col("a") - F.col("b"), 2))).alias("rmse"),
+    )
 
 
 # The usual short names of the correlogram functions.

@@ -51,19 +51,19 @@ def line_delay_series(clean: DataFrame, line_ids: list[int] | None = None) -> Da
 
 
 def busy_lines(
-    clean: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS, summary_source: DataFrame | None = None
+    clean: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS
 ) -> DataFrame:
     """Departures per line and day, summed over stops; a line with none reports 0."""
-    marked = mark_departures(clean, slice_seconds=slice_seconds, summary_source=summary_source)
+    marked = mark_departures(clean, slice_seconds=slice_seconds)
     out = marked.groupBy("line_id", "service_date").agg(F.count_if("is_departure").alias("n_stop_events"))
     return with_day_labels(out)
 
 
 def stop_reaching_delay(
-    clean: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS, summary_source: DataFrame | None = None
+    clean: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS
 ) -> DataFrame:
     """Mean departure delay per line, stop and day; stops without departures are absent."""
-    deps = mark_departures(clean, slice_seconds=slice_seconds, summary_source=summary_source).where("is_departure")
+    deps = mark_departures(clean, slice_seconds=slice_seconds).where("is_departure")
     out = deps.groupBy("line_id", "stop_id", "service_date").agg(
         F.count(F.lit(1)).alias("n_departures"), F.avg(F.col("delay_s").cast("double")).alias("avg_delay")
     )
@@ -98,14 +98,14 @@ def operator_daily_report(clean: DataFrame) -> DataFrame:
 
 
 def daily_line_features(
-    clean: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS, summary_source: DataFrame | None = None
+    clean: DataFrame, slice_seconds: int | None = DEFAULT_SLICE_SECONDS
 ) -> DataFrame:
     """Per line and day: congestion instants, departures and mean delay.
 
     One pass over the marked reports: the congestion count is a distinct count
     of congested away-from-stop times, so simultaneous buses count once.
     """
-    marked = mark_departures(clean, slice_seconds=slice_seconds, summary_source=summary_source)
+    marked = mark_departures(clean, slice_seconds=slice_seconds)
     congested_ts = F.when((F.col("congestion") == 1) & (F.col("at_stop") == 0), F.col("ts"))
     return marked.groupBy("line_id", "service_date").agg(
         F.count_distinct(congested_ts).alias("n_congestions"),
@@ -167,7 +167,6 @@ def stop_delay_report(
     clean: DataFrame,
     stops: DataFrame,
     slice_seconds: int | None = DEFAULT_SLICE_SECONDS,
-    summary_source: DataFrame | None = None,
 ) -> DataFrame:
     """Per line and stop over the whole period: departures, mean departure delay,
     the stop's tidy name and fare zone.
@@ -175,11 +174,11 @@ def stop_delay_report(
     The catalogue side is joined after aggregation, on per-(line, stop) rows,
     so the join input is bounded by the number of line-stop pairs.
     """
-    deps = mark_departures(clean, slice_seconds=slice_seconds, summary_source=summary_source).where("is_departure")
+    deps = mark_departures(clean, slice_seconds=slice_seconds).where("is_departure")
     per_stop = deps.groupBy("line_id", "stop_id").agg(
         F.count(F.lit(1)).alias("n_departures"), F.avg(F.col("delay_s").cast("double")).alias("avg_delay")
     )
-    catalogue = stops.select("stop_id", tidy_name("stop_name").alias("stop_name"), "fare_zone")
+    catalogue = stops.select("stop_id", tidy_name("stop_name").alias("stop_name"), tidy_name("fare_zone").alias("fare_zone"))
     return per_stop.join(catalogue, "stop_id", "left").select(
         "line_id", "stop_id", "n_departures", "avg_delay", "stop_name", "fare_zone"
     )
@@ -206,14 +205,17 @@ def stop_position_check(clean: DataFrame, stops: DataFrame, far_m: float = 200.0
 
 
 def unknown_stop_report(clean: DataFrame, stops: DataFrame) -> DataFrame:
-    """Stop ids used by reports but missing from the catalogue."""
-    unknown = clean.join(stops.select("stop_id"), "stop_id", "left_anti")
-    return unknown.groupBy("stop_id").agg(
+    """Stop ids used by reports but missing from the catalogue.
+
+    Reports are summed up per stop first, so the catalogue meets one row a stop.
+    """
+    per_stop = clean.groupBy("stop_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("line_id").alias("n_lines"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
+    return per_stop.join(stops.select("stop_id"), "stop_id", "left_anti")
 
 
 def earliest_pings(clean: DataFrame, n: int = 20) -> DataFrame:

@@ -49,6 +49,9 @@ class StopRequested(RuntimeError):
     """Raised by the loader when asked to stop between its data and log writes."""
 
 
+QUARANTINE_COLUMNS = "file_name string, line_no bigint, text string, reason string"
+
+
 def _paths(root: str) -> dict[str, str]:
     root = root.rstrip("/")
     return {"reports": f"{root}/reports", "quarantine": f"{root}/quarantine", "log": f"{root}/load_log"}
@@ -70,17 +73,17 @@ def loaded_reports(spark: SparkSession, root: str) -> DataFrame:
     log = load_log(spark, root).select("file_name", "attempt")
     if not path_exists(spark, path):
         return spark.createDataFrame([], feed_report_schema())
-    rows = spark.read.parquet(path)
-    # The log has one row per file: a broadcast of a table bounded by the file count.
-    return rows.join(F.broadcast(log), ["file_name", "attempt"], "left_semi").drop("attempt")
+    rows = spark.read.schema(feed_report_schema().add("attempt", "string")).parquet(path)
+    return rows.join(log, ["file_name", "attempt"], "left_semi").drop("attempt")
 
 
 def loaded_quarantine(spark: SparkSession, root: str) -> DataFrame:
     path = _paths(root)["quarantine"]
     log = load_log(spark, root).select("file_name", "attempt")
     if not path_exists(spark, path):
-        return spark.createDataFrame([], "file_name string, line_no bigint, text string, reason string")
-    return spark.read.parquet(path).join(F.broadcast(log), ["file_name", "attempt"], "left_semi").drop("attempt")
+        return spark.createDataFrame([], QUARANTINE_COLUMNS)
+    rows = spark.read.schema(f"{QUARANTINE_COLUMNS}, attempt string").parquet(path)
+    return rows.join(log, ["file_name", "attempt"], "left_semi").drop("attempt")
 
 
 def feed_report_schema() -> T.StructType:
@@ -104,8 +107,7 @@ def load_new_feed_files(spark: SparkSession, lines: DataFrame, root: str, stop_b
     work_root(spark)
     paths = _paths(root)
     done = load_log(spark, root).select("file_name")
-    # The log is bounded by the number of files, so the anti join broadcasts it.
-    new_lines = lines.join(F.broadcast(done), "file_name", "left_anti")
+    new_lines = lines.join(done, "file_name", "left_anti")
     attempt = uuid.uuid4().hex
     parsed = feed.parse_feed_lines(new_lines).withColumn("attempt", F.lit(attempt)).checkpoint(eager=True)
     counts = parsed.groupBy("file_name").agg(
@@ -133,6 +135,9 @@ def load_new_feed_files(spark: SparkSession, lines: DataFrame, root: str, stop_b
 
 # Merging cleaned reports
 
+#: Beside a merged table: reports that a later merged, but earlier dated file delivered too.
+EARLIER = "_earlier"
+
 
 def clean_batch(pings: DataFrame) -> DataFrame:
     """A batch of raw reports cleaned, each report once with its earliest delivering file date.
@@ -176,15 +181,21 @@ def merge_reports(spark: SparkSession, pings: DataFrame, table: str, batch_tag:
     touched, any_rows = touched_partitions(batch)
     if not any_rows:
         return None
+    earlier = None
     if path_exists(spark, table):
-        stored = spark.read.parquet(table).where(touched)
         keys = REPORT_COLUMNS + ["service_date", "ts_hour"]
-        added = batch.join(stored.select(*keys), keys, "left_anti")
+        stored = spark.read.parquet(table).where(touched).select(*keys, F.col("first_file_date").alias("known_date"))
+        added = batch.join(stored, keys, "left_anti")
+        # A file may be merged after a later one that already delivered some of its reports.
+        earlier = batch.join(stored, keys).where("first_file_date < known_date").select(*keys, "first_file_date")
+        earlier = earlier.checkpoint(eager=True)
     else:
         added = batch
     # The stored side is listed when the plan is made, so the rows appended
     # here are not read back by this same comparison.
     append_table(added, table, ["service_date", "ts_hour"])
+    if earlier is not None:
+        append_table(earlier, table + EARLIER, ["service_date", "ts_hour"])
     return touched
 
 
@@ -195,7 +206,13 @@ def merged_table(spark: SparkSession, table: str) -> DataFrame:
 
 def merge_summary(spark: SparkSession, table: str) -> DataFrame:
     """Per service date: stored reports and those first delivered by a later day's file."""
-    rows = spark.read.parquet(table)
+    keys = REPORT_COLUMNS + ["service_date", "ts_hour"]
+    rows = spark.read.parquet(table).select(*keys, "first_file_date")
+    if path_exists(spark, table + EARLIER):
+        earlier = spark.read.schema(rows.schema).parquet(table + EARLIER)
+        earlier = earlier.groupBy(*keys).agg(F.min("first_file_date").alias("earlier_date"))
+        first = F.least("first_file_date", "earlier_date")
+        rows = rows.join(earlier, keys, "left").withColumn("first_file_date", first)
     return rows.groupBy("service_date").agg(
         F.count(F.lit(1)).alias("n_reports"),
         F.count_if(F.col("first_file_date") > F.col("service_date")).alias("n_late"),

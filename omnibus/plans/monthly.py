@@ -11,33 +11,38 @@ writes what is missing and never duplicates or overwrites a result.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from omnibus.operators import transit
 from omnibus.operators.cleaning import filter_dates, filter_ts_range
 from omnibus.operators.sequences import clean_and_mark
-from omnibus.sources.sinks import path_exists, publish, write_result_once
+from omnibus.sources.sinks import ResultExistsError, path_exists, publish, read_result, write_result_once, write_table
 
 
 def write_cleaned(clean: DataFrame, path: str) -> DataFrame:
-    """Write cleaned reports partitioned by ``service_date`` and read them back.
-
-    ``clean`` should come from :func:`omnibus.operators.cleaning.clean_pings_for_table`,
-    whose range layout already gives each date folder few, large files.
-    """
-    clean.write.mode("errorifexists").partitionBy("service_date").parquet(path)
-    return clean.sparkSession.read.parquet(path)
+    """Write cleaned reports partitioned by ``service_date`` and read them back."""
+    write_table(clean, path, ["service_date"])
+    return clean.sparkSession.read.schema(clean.schema).parquet(path)
 
 
 def cleaned_once(spark: SparkSession, clean: DataFrame, path: str, staging_root: str) -> DataFrame:
     """The cleaned table at ``path``, writing it first unless a run already did."""
-    import uuid
-
     if not path_exists(spark, path):
         staged = f"{staging_root.rstrip('/')}/cleaned-{uuid.uuid4().hex[:12]}"
-        clean.write.mode("errorifexists").partitionBy("service_date").parquet(staged)
+        write_table(clean, staged, ["service_date"])
         publish(spark, staged, path)
-    return spark.read.parquet(path)
+    return spark.read.schema(clean.schema).parquet(path)
+
+
+def claim_range(spark: SparkSession, out_dir: str, staging_root: str, first: str | None, last: str | None) -> None:
+    """Tie ``out_dir`` to a date range; raise if its results are for another one."""
+    wanted = spark.createDataFrame([(first, last)], "first string, last string")
+    write_result_once(wanted, f"{out_dir}/date_range", staging_root, single_file=True)
+    held = read_result(spark, f"{out_dir}/date_range", wanted.schema).first()
+    if tuple(held) != (first, last):
+        raise ResultExistsError(f"{out_dir} holds results for {held['first']} to {held['last']}, not {first} to {last}")
 
 
 RESULTS = {
@@ -63,10 +68,12 @@ def monthly_analysis_run(
     its departure flag, so the stop sequences are read once for all results)
     and one headerless CSV folder per result under ``out_dir``; returns the
     per line and day features (congestion instants, departures, mean delay)
-    read from theirs.
+    read from theirs.  A folder belongs to the range of its first run: another
+    range raises :class:`ResultExistsError`.
     """
     out_dir = out_dir.rstrip("/")
     staging = f"{out_dir}/_staging"
+    claim_range(spark, out_dir, staging, first, last)
     in_range = filter_ts_range(pings, first, last)
     clean = filter_dates(clean_and_mark(in_range), first, last)
     table = cleaned_once(spark, clean, f"{out_dir}/cleaned", staging)
@@ -75,6 +82,4 @@ def monthly_analysis_run(
         write_result_once(build(table), f"{out_dir}/{name}", staging, single_file=single)
     features = transit.daily_line_features(table)
     write_result_once(features, f"{out_dir}/daily_line_features", staging)
-    from omnibus.sources.sinks import read_result
-
     return read_result(spark, f"{out_dir}/daily_line_features", features.schema)

@@ -9,29 +9,31 @@ returned DataFrame does not recompute the analysis.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from omnibus.operators import profiling, sequences, timeseries, transit
-from omnibus.operators.cleaning import clean_pings
+from omnibus.operators import profiling, sequences, service, timeseries, transit
+from omnibus.operators.cleaning import clean_pings, filter_lines, filter_operator, filter_operator_contains
+from omnibus.plans.sql import sql
 from omnibus.session import fresh_dir
-from omnibus.sources.sinks import write_and_reload
-from omnibus.sources.tables import read_pings, read_stops, select_first_file_days
+from omnibus.sources.sinks import write_and_reload, write_table
+from omnibus.sources.tables import read_pings, read_stops, read_table, select_first_file_days
 
 
-def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_pings(read_pings(spark, data_dir))
+def pings_of_lines(spark: SparkSession, data_dir: str, line_ids: Sequence[int] | None = None) -> DataFrame:
+    """Raw reports, of all lines or of some; the choice reaches the Parquet scan."""
+    pings = read_pings(spark, data_dir)
+    return pings if line_ids is None else filter_lines(pings, line_ids)
 
 
-def cleaned_by_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned reports clustered for stop sequences (one shuffle for the whole job)."""
-    return sequences.clean_for_stop_sequences(read_pings(spark, data_dir))
+def cleaned(spark: SparkSession, data_dir: str, line_ids: Sequence[int] | None = None) -> DataFrame:
+    return clean_pings(pings_of_lines(spark, data_dir, line_ids))
 
 
-def stop_sequences(spark: SparkSession, data_dir: str) -> dict:
-    """Arguments for departure operators: clustered clean reports and the
-    unshuffled complete reports their per-slice summary is taken from."""
-    clean, source = sequences.prepare_stop_sequences(read_pings(spark, data_dir))
-    return {"clean": clean, "summary_source": source}
+def cleaned_by_stop(spark: SparkSession, data_dir: str, line_ids: Sequence[int] | None = None) -> DataFrame:
+    """Cleaned reports clustered for stop sequences."""
+    return sequences.clean_for_stop_sequences(pings_of_lines(spark, data_dir, line_ids))
 
 
 def _kept(spark: SparkSession, df: DataFrame, label: str, single_file: bool = False) -> DataFrame:
@@ -129,19 +131,19 @@ def ping_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stop_departures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequences.stop_departures(**stop_sequences(spark, data_dir))
+    return sequences.stop_departures(cleaned_by_stop(spark, data_dir))
 
 
 def stop_departures_per_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequences.stop_departures_per_vehicle(**stop_sequences(spark, data_dir))
+    return sequences.stop_departures_per_vehicle(cleaned_by_stop(spark, data_dir))
 
 
 def busy_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _kept(spark, transit.busy_lines(**stop_sequences(spark, data_dir)), "busy_lines")
+    return _kept(spark, transit.busy_lines(cleaned_by_stop(spark, data_dir)), "busy_lines")
 
 
-def stop_reaching_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _kept(spark, transit.stop_reaching_delay(**stop_sequences(spark, data_dir)), "stop_reaching_delay")
+def stop_reaching_delay(spark: SparkSession, data_dir: str, line_ids: Sequence[int] | None = None) -> DataFrame:
+    return _kept(spark, transit.stop_reaching_delay(cleaned_by_stop(spark, data_dir, line_ids)), "stop_reaching_delay")
 
 
 def congestion_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,11 +163,11 @@ def operator_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_line_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _kept(spark, transit.daily_line_features(**stop_sequences(spark, data_dir)), "daily_line_features")
+    return _kept(spark, transit.daily_line_features(cleaned_by_stop(spark, data_dir)), "daily_line_features")
 
 
-def stop_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _kept(spark, transit.stop_locations(read_pings(spark, data_dir)), "stop_locations")
+def stop_locations(spark: SparkSession, data_dir: str, line_ids: Sequence[int] | None = None) -> DataFrame:
+    return _kept(spark, transit.stop_locations(pings_of_lines(spark, data_dir, line_ids)), "stop_locations")
 
 
 def stop_bounding_box(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +179,7 @@ def line_stop_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stop_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return transit.stop_delay_report(stops=read_stops(spark, data_dir), **stop_sequences(spark, data_dir))
+    return transit.stop_delay_report(cleaned_by_stop(spark, data_dir), read_stops(spark, data_dir))
 
 
 def stop_position_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +241,7 @@ def line_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     from omnibus.session import work_root
 
     work_root(spark)
-    return transit.daily_line_features(**stop_sequences(spark, data_dir)).checkpoint(eager=True)
+    return transit.daily_line_features(cleaned_by_stop(spark, data_dir)).checkpoint(eager=True)
 
 
 def regression_split(spark: SparkSession, data_dir: str, seed: int = 42, test: float = 0.3) -> DataFrame:
@@ -292,8 +294,59 @@ def on_time_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stop_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequences.stop_dwell_times(**stop_sequences(spark, data_dir))
+    return sequences.stop_dwell_times(cleaned_by_stop(spark, data_dir))
 
 
 def headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequences.headway_regularity(**stop_sequences(spark, data_dir))
+    return sequences.headway_regularity(cleaned_by_stop(spark, data_dir))
+
+
+# Records, congestion, and the timetable
+
+
+def operator_records(spark: SparkSession, data_dir: str, code: str = "KV", match: str = "exact") -> DataFrame:
+    """Every raw report whose operator equals ``code`` or, with ``match="contains"``, contains it."""
+    choose = {"exact": filter_operator, "contains": filter_operator_contains}[match]
+    return choose(read_pings(spark, data_dir), code)
+
+
+def operator_records_sql(spark: SparkSession, data_dir: str, code: str = "KV") -> DataFrame:
+    """The reports of one operator, asked for as SQL text over a named table."""
+    return sql(spark, "SELECT * FROM pings WHERE operator = :code", {"code": code}, pings=read_pings(spark, data_dir))
+
+
+def congestion_episodes(spark: SparkSession, data_dir: str, gap_s: int = 300) -> DataFrame:
+    return service.congestion_episodes(cleaned(spark, data_dir), gap_s)
+
+
+def line_delay_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.comovement(delay_series(spark, data_dir))
+
+
+def line_stop_map(spark: SparkSession, data_dir: str, line_ids: Sequence[int] | None = None) -> DataFrame:
+    mapped = service.line_stop_map(pings_of_lines(spark, data_dir, line_ids), cleaned_by_stop(spark, data_dir, line_ids))
+    return _kept(spark, mapped, "line_stop_map")
+
+
+def stop_pair_running_times(spark: SparkSession, data_dir: str, line_ids: Sequence[int] | None = None) -> DataFrame:
+    """Running times between neighbouring stops; a line is chosen by the timetable, not by the reports."""
+    timetable = read_table(spark, data_dir, "timetable")
+    timetable = timetable if line_ids is None else filter_lines(timetable, line_ids)
+    return service.stop_pair_running_times(timetable, cleaned(spark, data_dir))
+
+
+def timetable_adherence_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match the timetable with the reports, keep every call, and sum up each line and day.
+
+    Writes three tables: ``calls`` with their lateness, partitioned by service
+    date, ``cancelled_runs``, and ``extra_runs`` that the timetable lacks.
+    """
+    timetable, clean = read_table(spark, data_dir, "timetable"), cleaned(spark, data_dir)
+    out = fresh_dir(spark, "timetable_adherence")
+    calls = service.planned_calls(timetable, clean)
+    write_table(calls, f"{out}/calls", ["service_date"])
+    kept = spark.read.schema(calls.schema).parquet(f"{out}/calls")
+    write_table(kept.where("not ran").select("vehicle_journey_id", "line_id", "service_date").distinct(), f"{out}/cancelled_runs")
+    runs = clean.select("vehicle_journey_id", "line_id").distinct()
+    write_table(runs.join(timetable, "vehicle_journey_id", "left_anti"), f"{out}/extra_runs")
+    return service.adherence(kept)

@@ -13,8 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-# Timestamps keep microseconds and the zone offset through a CSV round trip.
+# Timestamps keep microseconds and the zone offset through a CSV round trip, and texts keep
+# their spaces, quotes and line breaks.  Empty text is written as "", NULL as a marker of its own.
 CSV_OPTIONS: dict[str, str] = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
+    "multiLine": "true",
     "header": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",

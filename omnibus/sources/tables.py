@@ -55,8 +55,7 @@ def read_saved_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_file_dates(pings: DataFrame, n_days: int = 8) -> DataFrame:
     """The ``n_days`` earliest distinct feed-file dates present, as one column.
 
-    The result is at most ``n_days`` rows, so joining it back is a broadcast
-    of a bounded table.
+    The result is at most ``n_days`` rows.
     """
     dates = pings.select(file_date("source_file").alias("file_date")).where(F.col("file_date").isNotNull()).distinct()
     return dates.orderBy("file_date").limit(n_days)
@@ -67,5 +66,9 @@ def select_first_file_days(pings: DataFrame, n_days: int = 8) -> DataFrame:
 
     All files of a chosen date are kept, and a late row keeps its own time.
     """
-    chosen = F.broadcast(first_file_dates(pings, n_days))
-    return pings.withColumn("file_date", file_date("source_file")).join(chosen, "file_date", "left_semi").drop("file_date")
+    dates = [row["file_date"] for row in first_file_dates(pings, n_days).collect()]
+    # The date stands after the first dot of a file's name, so the choice filters the stored column itself.
+    wanted = F.lit(False)
+    for day in dates:
+        wanted = wanted | F.col("source_file").like(f"%.{day:%Y%m%d}%")
+    return pings.where(wanted & file_date("source_file").isin(dates))

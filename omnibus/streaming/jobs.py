@@ -258,5 +258,5 @@ def ingested_reports(spark: SparkSession, root: str) -> DataFrame:
     """Typed reports of logged batches, one row per feed line."""
     paths = _paths(root)
     attempts = spark.read.parquet(paths["log"]).select("attempt")
-    rows = spark.read.parquet(paths["reports"]).join(F.broadcast(attempts), "attempt", "left_semi")
+    rows = spark.read.parquet(paths["reports"]).join(attempts, "attempt", "left_semi")
     return rows.select("file_name", "line_no", *REPORT_COLUMNS)

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("pings", "feed_lines", "stops", "saved_results")
+TABLES = ("pings", "feed_lines", "stops", "saved_results", "timetable")
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
@@ -82,6 +82,6 @@ def diff(spark_df, duck_df: pd.DataFrame, rel: float = 1e-6) -> str | None:
             if isinstance(x, float) and isinstance(y, float):
                 if abs(x - y) > rel * max(1.0, abs(x), abs(y)):
                     return f"value differs: {ra} vs {rb}"
-            elif x != y and not (isinstance(x, (int, float)) and isinstance(y, (int, float)) and abs(x - y) <= rel * max(1.0, abs(x))):
+            elif x != y and not (float in (type(x), type(y)) and None not in (x, y) and abs(x - y) <= rel * max(1.0, abs(x))):
                 return f"row differs: {ra} vs {rb}"
     return None

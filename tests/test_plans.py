@@ -6,7 +6,9 @@ from __future__ import annotations
 
 import os
 
-from omnibus.operators import profiling, transit
+import pytest
+
+from omnibus.operators import profiling, sequences, transit
 from omnibus.operators.cleaning import clean_pings, filter_ts_range
 from omnibus.plans import reports
 from omnibus.sources.tables import read_pings
@@ -18,11 +20,20 @@ def executed_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def test_departure_jobs_shuffle_the_reports_once(spark, data_root):
-    df = transit.busy_lines(**reports.stop_sequences(spark, os.path.join(data_root, "sf0.001")))
-    plan = executed_plan(df)
-    assert plan.count("REPARTITION_BY_COL") == 1
-    assert "SinglePartition" not in plan
+@pytest.mark.parametrize("job", [transit.busy_lines, sequences.ping_sequence, sequences.stop_departures, sequences.headway_regularity])
+def test_stop_sequences_combine_copies_then_cluster_once(spark, data_root, job):
+    plan = executed_plan(job(reports.cleaned_by_stop(spark, os.path.join(data_root, "sf0.001"))))
+    assert plan.count("FileScan") == 1
+    # The clustering shuffle is written once and read again by the per-slice summary.
+    assert plan.count("REPARTITION_BY_COL") - plan.count("ReusedExchange") == 1
+    below = plan[plan.index("REPARTITION_BY_COL") :]
+    aggregates = [below.index("HashAggregate"), below.index("HashAggregate", below.index("ENSURE_REQUIREMENTS"))]
+    assert aggregates[0] < below.index("ENSURE_REQUIREMENTS") < aggregates[1] < below.index("FileScan")
+
+
+def test_chosen_lines_reach_the_scan(spark, data_root):
+    df = reports.cleaned_by_stop(spark, os.path.join(data_root, "sf0.001"), line_ids=[3, 5])
+    assert "In(line_id, [3,5])" in df._jdf.queryExecution().executedPlan().toString()
 
 
 def test_time_range_reaches_the_scan(spark, data_root):
@@ -46,20 +57,6 @@ def test_no_python_evaluation_in_report_queries(spark, data_root):
 
 def test_cleaning_combines_copies_before_the_shuffle(spark, data_root):
     clean = clean_pings(read_pings(spark, os.path.join(data_root, "sf0.001")))
-    plan = clean._jdf.queryExecution().executedPlan().toString()
-    assert "partial" in plan.lower() or plan.count("HashAggregate") >= 2
-
-
-def full_shuffles(plan: str) -> int:
-    """Exchanges that repartition the reports themselves (summaries excluded)."""
-    return plan.count("REPARTITION_BY_COL") - plan.count("ReusedExchange")
-
-
-def test_numbering_and_dwell_shuffle_the_reports_once(spark, data_root):
-    from omnibus.operators import sequences
-
-    data_dir = os.path.join(data_root, "sf0.001")
-    numbered = executed_plan(reports.ping_sequence(spark, data_dir))
-    assert full_shuffles(numbered) == 1 and numbered.count("FileScan") == 1
-    dwell = executed_plan(sequences.stop_dwell_times(**reports.stop_sequences(spark, data_dir)))
-    assert dwell.count("REPARTITION_BY_COL") == 1
+    plan = executed_plan(clean)
+    exchange = plan.index("Exchange hashpartitioning")
+    assert plan.index("HashAggregate") < exchange < plan.index("HashAggregate", exchange) < plan.index("FileScan")

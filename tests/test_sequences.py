@@ -71,9 +71,9 @@ def test_departures_from_raw_reports_with_unshuffled_summary(spark):
     rows = [ping(rng.randrange(0, 3 * 3600, 7), 4, rng.choice([1, 2]), rng.randrange(1, 4), at_stop=rng.choice([0, 1])) for _ in range(800)]
     rows += rows[:100]
     raw = frame(spark, rows)
-    clean, source = sequences.prepare_stop_sequences(raw, slice_seconds=300)
+    clean = sequences.clean_for_stop_sequences(raw, slice_seconds=300)
     cols = ["line_id", "stop_id", "service_date", "ts", "vehicle_id", "delay_s"]
-    got = collect(sequences.stop_departures(clean, summary_source=source), cols)
+    got = collect(sequences.stop_departures(clean, slice_seconds=300), cols)
     want = collect(sequences.stop_departures(clean_pings(raw), slice_seconds=None), cols)
     assert got == want and len(want) > 50
 
