@@ -48,6 +48,12 @@ def stream_operator_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.operator_vehicles_result(spark, root)
 
 
+def stream_vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "stream_vehicle_positions")
+    _run(jobs.stream_vehicle_positions(spark, jobs.read_ping_stream(spark, stream_source(data_dir, "pings")), root))
+    return jobs.vehicle_positions_result(spark, root)
+
+
 def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "stream_ingest_feed")
     _run(jobs.stream_ingest_feed(spark, jobs.read_feed_stream(spark, stream_source(data_dir, "feed_lines")), root))
@@ -65,13 +71,15 @@ def incremental_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_late_pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed's reports into a cleaned table, then merge the latest
-    file again (a rerun adds nothing).  Returns reports and late reports per day."""
+    """Merge the feed one file at a time in date order, then the latest file again (a rerun adds nothing).
+
+    Returns reports and late reports per day.
+    """
     table = f"{fresh_dir(spark, 'merge_late_pings')}/cleaned"
     pings = read_pings(spark, data_dir)
-    loading.merge_reports(spark, pings, table)
-    last = pings.select(F.max(file_date("source_file"))).first()[0]
-    loading.merge_reports(spark, pings.where(file_date("source_file") == F.lit(last)), table)
+    files = pings.select("source_file", file_date("source_file").alias("day")).distinct().orderBy("day", "source_file").collect()
+    for name in [f["source_file"] for f in files] + [f["source_file"] for f in files[-1:]]:
+        loading.merge_reports(spark, pings.where(F.col("source_file") == name), table)
     return loading.merge_summary(spark, table)
 
 

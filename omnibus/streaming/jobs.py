@@ -173,9 +173,15 @@ def busy_lines_result(spark: SparkSession, root: str) -> DataFrame:
 def _update_congestion(spark: SparkSession, paths: dict, touched: DataFrame, tag: str) -> None:
     instants = touched.where((F.col("congestion") == 1) & (F.col("at_stop") == 0)).select("line_id", "ts", "service_date").distinct()
     if path_exists(spark, paths["changes"]):
-        emitted = spark.read.parquet(paths["changes"]).select("line_id", "ts")
+        # The log is partitioned by date, so a batch reads the dates it touches only.
+        dates = [r["service_date"] for r in instants.select("service_date").distinct().collect()]
+        emitted = _congestion_log(spark, paths).where(F.col("service_date").isin(dates)).select("line_id", "ts")
         instants = instants.join(emitted, ["line_id", "ts"], "left_anti")
-    _append_changes(instants, paths["changes"], tag)
+    append_table(instants, paths["changes"], ["service_date"])
+
+
+def _congestion_log(spark: SparkSession, paths: dict) -> DataFrame:
+    return spark.read.schema("line_id int, ts timestamp, service_date date").parquet(paths["changes"])
 
 
 def stream_congestion_times(spark: SparkSession, stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
@@ -184,9 +190,8 @@ def stream_congestion_times(spark: SparkSession, stream: DataFrame, root: str, a
 
 
 def congestion_result(spark: SparkSession, root: str) -> DataFrame:
-    rows = spark.read.parquet(_paths(root)["changes"]).select("line_id", "ts", "service_date")
     # A replayed batch may have appended an instant twice; they are equal rows.
-    return rows.distinct()
+    return _congestion_log(spark, _paths(root)).distinct()
 
 
 # Operator vehicles and delay
@@ -220,6 +225,29 @@ def operator_vehicles_result(spark: SparkSession, root: str) -> DataFrame:
     return counts.join(delay, "operator", "inner").select("operator", "n_vehicles", "avg_delay")
 
 
+# Vehicle positions
+
+POSITION: list[str] = ["ts", "line_id", "direction", "vehicle_journey_id", "stop_id", "at_stop", "delay_s", "lon", "lat"]
+
+
+def _latest_positions(reports: DataFrame) -> DataFrame:
+    """Each vehicle's latest report; the largest by the fields of ``POSITION`` among those of one time."""
+    return reports.groupBy("vehicle_id").agg(F.max(F.struct(*POSITION)).alias("_p")).select("vehicle_id", "_p.*")
+
+
+def _update_positions(spark: SparkSession, paths: dict, touched: DataFrame, tag: str) -> None:
+    _append_changes(_latest_positions(touched), paths["changes"], tag)
+
+
+def stream_vehicle_positions(spark: SparkSession, stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+    """Keep every vehicle's latest position, stop and delay; a late report never replaces a newer one."""
+    return _pings_query(spark, stream, root, _update_positions, available_now)
+
+
+def vehicle_positions_result(spark: SparkSession, root: str) -> DataFrame:
+    return _latest_positions(spark.read.parquet(_paths(root)["changes"]))
+
+
 # Feed ingestion
 
 
