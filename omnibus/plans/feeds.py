@@ -39,7 +39,9 @@ def ingest_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     work_root(spark)
     parsed = feed.parse_feed_lines(read_feed_lines(spark, data_dir))
     reports_path, _ = write_parsed(parsed, fresh_dir(spark, "ingest_feed_files"))
-    return spark.read.parquet(reports_path).select("file_name", "line_no", *REPORT_COLUMNS)
+    from omnibus.plans.loading import feed_report_schema
+
+    return spark.read.schema(feed_report_schema()).parquet(reports_path).select("file_name", "line_no", *REPORT_COLUMNS)
 
 
 def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
