@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from omnibus.llm.chunks import Chunk, chunks, read_chunks
-from omnibus.llm.words import hash_words, saved, with_python
+from omnibus.llm.words import hash_words, with_python
 
 WINDOW = 20
 #: Words of the shorter runs that tell which windows can repeat.
