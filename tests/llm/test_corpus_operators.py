@@ -9,7 +9,7 @@ from collections import Counter
 
 import pytest
 from corpus import documents, no_documents, sentences
-from omnibus.llm import class_model, decontamination, lines, mixing, passages, personal_data, quality, simhash
+from omnibus.llm import class_model, decontamination, lines, mixing, passages, personal_data, quality, queries, simhash
 
 
 def split(text: str | None) -> list[str]:
@@ -188,3 +188,10 @@ def test_later_copies_of_line_runs_are_deleted(spark, min_lines):
         want[i] = (len(gone), "\n".join(line for k, line in enumerate(said) if k not in gone))
     rows = lines.remove_repeated_lines(documents(spark, texts), min_lines).collect()
     assert {r["doc_id"]: (r["n_removed"], r["text"]) for r in rows} == want
+
+
+def test_repeated_lines_go_even_if_their_neighbours_differ(spark, scratch_dir):
+    long = " ".join(f"w{i}" for i in range(60))
+    documents(spark, [f"a\n{long}\nb", f"c\n{long}\nd", long]).write.parquet(f"{scratch_dir}/documents.parquet")
+    rows = queries.repeated_lines(spark, scratch_dir).collect()
+    assert {r["doc_id"]: r["text"] for r in rows} == {0: f"a\n{long}\nb", 1: "c\nd", 2: ""}
