@@ -2,10 +2,12 @@
 
 The chance of a word is the chance of its class after the class before it, times
 the chance of the word within its class.  Both come from counts over all
-training documents.  Frequent words, and rare words grouped by their last two
-letters, are the items that clustering assigns to classes: every item moves to
-the class that most raises the likelihood of the class bigrams, until none does.
-A word takes its item's class.
+training documents.  Clustering starts with few items, the most frequent words
+and all others grouped by their last two letters: every item moves to the class
+that most raises the likelihood of the class bigrams, until none does.  From
+there every word seen ``MIN_COUNT`` times moves by its own neighbours, in tasks
+that each choose for a part of the words.  Only rarer words keep the class of
+their last two letters.
 
 Texts are lower-cased (A-Z); after a text's words comes one end token.  A null
 text has only that.  Repeated rows count each time; columns other than
@@ -29,8 +31,13 @@ from omnibus.llm.words import saved, with_python
 #: Share of all tokens from which a word is an item of its own: at most 1 / MIN_SHARE are.
 MIN_SHARE = 2e-4
 ENDINGS = 512
+#: Words that training documents have this often choose a class of their own.
+MIN_COUNT = 5
+#: About as many rows of neighbours as a task takes to choose classes.
+CHOSEN_TOGETHER = 500_000
 CLASSES = 64
 SMALL = 0.1
+NEIGHBOURS = ["chunk", "code", "word_id", "beside", "often"]
 
 
 def is_held_out(doc_ids: np.ndarray) -> np.ndarray:
@@ -42,7 +49,7 @@ def _word_counts(corpus: DataFrame) -> DataFrame:
     """For each chunk's distinct words, how often training documents have them.
 
     A word has one row a chunk, so its rows are few even if it is everywhere.
-    ``word`` is filled in one of them.
+    ``word`` is filled in one of them, its hash ``word_id`` in all.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,7 +63,10 @@ def _word_counts(corpus: DataFrame) -> DataFrame:
     same = Window.partitionBy("word")
     first = F.row_number().over(same.orderBy("chunk")) == 1
     return saved(
-        counted.select("chunk", "code", F.sum("n").over(same).alias("n"), F.when(first, F.col("word")).alias("word")), "word-counts"
+        counted.select(
+            "chunk", "code", F.sum("n").over(same).alias("n"), F.when(first, F.col("word")).alias("word"), F.xxhash64("word").alias("word_id")
+        ),
+        "word-counts",
     )
 
 
@@ -104,6 +114,16 @@ def _likelihood(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
+def _bigram_likelihood(table: np.ndarray) -> float:
+    return _likelihood(table).sum() - _likelihood(table.sum(axis=0)).sum() - _likelihood(table.sum(axis=1)).sum()
+
+
+def _follows(table: np.ndarray) -> np.ndarray:
+    """Log10 chance of each class after each: its share of all tokens, and more or less by what was seen there."""
+    sizes = table.sum(axis=0) + SMALL
+    return np.log10((table + len(table) * sizes / sizes.sum()) / (table.sum(axis=1, keepdims=True) + len(table)))
+
+
 def exchange(classes: np.ndarray, after: np.ndarray, before: np.ndarray, n_classes: int) -> np.ndarray:
     """One round over all items: each moves to the class that suits its neighbours' classes best.
 
@@ -157,7 +177,7 @@ def cluster(pairs: DataFrame, n_items: int, n_classes: int = CLASSES, rounds: in
     for _ in range(rounds):
         after, before = neighbours("a", "b"), neighbours("b", "a")
         table = class_pairs(after)
-        value = _likelihood(table).sum() - _likelihood(table.sum(axis=0)).sum() - _likelihood(table.sum(axis=1)).sum()
+        value = _bigram_likelihood(table)
         if value <= best * (1 - 1e-4 * np.sign(best)):
             break
         best, kept = value, (classes, table)
@@ -165,6 +185,97 @@ def cluster(pairs: DataFrame, n_items: int, n_classes: int = CLASSES, rounds: in
     return kept
 
 
+def _word_classes(chunk: Chunk, chosen: pa.Table, items: _Items, classes: np.ndarray) -> np.ndarray:
+    """The class of each of a chunk's words: the ``chosen`` one, or its item's where that is -1 or missing."""
+    found, own = classes[items.of(chunk.words)], chosen.column("class").to_numpy()
+    found[chosen.column("code").to_numpy()[own >= 0]] = own[own >= 0]
+    return found
+
+
+def _neighbours(corpus: DataFrame, words: DataFrame, items: _Items, classes: np.ndarray, n_classes: int) -> DataFrame:
+    """How ``often`` each class stands before (``beside`` = class) and after (``n_classes`` more) each of a chunk's ``words``.
+
+    A row with ``code`` -1 has how often each class follows each in the chunk.
+    """
+
+    def count(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
+        results = []
+        for chunk in read_chunks(iter(left.to_batches())):
+            codes, width = right.column("code").to_numpy(), 2 * n_classes
+            row = np.full(len(chunk.words), -1)
+            row[codes] = np.arange(len(codes))
+            row = _sequence(chunk, row, -1)
+            group = _sequence(chunk, _word_classes(chunk, right, items, classes), classes[0])
+            before = np.concatenate((classes[:1], group[:-1]))
+            training = np.repeat(~is_held_out(chunk.doc_ids), chunk.n_words + 1)
+            table = np.bincount((before * n_classes + group)[training], minlength=n_classes**2)
+            at = np.flatnonzero(training & (row >= 0))
+            keys = np.concatenate((row[at] * width + before[at], row[at] * width + n_classes + group[at + 1]))
+            keys, often = np.unique(keys, return_counts=True)
+            ends = np.append(np.searchsorted(keys, np.arange(len(codes) + 1) * width), [len(keys)]).astype(np.int32)
+            # The last row is the chunk's table: no class beside, and all its counts.
+            beside = pa.ListArray.from_arrays(ends, pa.array((keys % width).astype(np.int16)))
+            often_ends = np.append(ends[:-1], np.int32(len(keys) + len(table)))
+            often = pa.ListArray.from_arrays(often_ends, pa.array(np.concatenate((often, table)).astype(np.int64)))
+            word_ids = np.append(right.column("word_id").to_numpy(), 0)
+            columns = np.full(len(codes) + 1, chunk.number), np.append(codes, -1).astype(np.int32), word_ids, beside, often
+            results.append(pa.table([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], NEIGHBOURS))
+        return pa.concat_tables(results)
+
+    schema = "chunk long, code int, word_id long, beside array<short>, often array<long>"
+    pairs = with_python(corpus).groupBy("chunk").cogroup(words.groupBy("chunk"))
+    return saved(pairs.applyInArrow(count, schema), "neighbours")
+
+
+def _choose(neighbours: DataFrame, table: np.ndarray) -> DataFrame:
+    """The class in which each word is likeliest between its neighbours, in every chunk that has the word.
+
+    ``first`` marks one row of each word.
+    """
+    n_classes, follows = len(table), _follows(table)
+    sizes = np.log10(table.sum(axis=0) + SMALL)
+
+    def choose(rows: pa.Table) -> pa.Table:
+        ids, first, word = np.unique(rows.column("word_id").to_numpy(), return_index=True, return_inverse=True)
+        beside, often = rows.column("beside").combine_chunks(), rows.column("often").combine_chunks()
+        keys = np.repeat(word, beside.value_lengths().to_numpy()) * 2 * n_classes + beside.flatten().to_numpy()
+        sums = np.bincount(keys, often.flatten().to_numpy(), len(ids) * 2 * n_classes).reshape(-1, 2 * n_classes)
+        before, after = sums[:, :n_classes], sums[:, n_classes:]
+        n = after.sum(axis=1)
+        best = np.argmax(before @ follows + after @ follows.T - n[:, None] * sizes, axis=1)
+        columns = {"n": n.astype(np.int64)[word], "class": best.astype(np.int32)[word], "first": np.isin(np.arange(len(word)), first)}
+        return pa.table({**{c: rows.column(c) for c in ("chunk", "code", "word_id")}, **columns})
+
+    words = neighbours.where("code >= 0")
+    part = F.pmod("word_id", F.lit(1 + words.count() // CHOSEN_TOGETHER))
+    schema = "chunk long, code int, word_id long, n long, class int, first boolean"
+    return saved(words.groupBy(part).applyInArrow(choose, schema), "word-classes")
+
+
+def refine(
+    corpus: DataFrame, words: DataFrame, items: _Items, classes: np.ndarray, table: np.ndarray, rounds: int = 8
+) -> tuple[DataFrame, np.ndarray]:
+    """The class of each of ``words`` by its own neighbours, and how often each class follows each.
+
+    Starts with the items' ``classes``, whose bigrams ``table`` counts, and goes
+    on until the likelihood of the class bigrams rises by less than a thousandth.
+    """
+    n_classes, best, kept = len(table), -np.inf, None
+    found = _neighbours(corpus, words.withColumn("class", F.lit(-1)), items, classes, n_classes)
+    for _ in range(rounds):
+        chosen = _choose(found, table)
+        found = _neighbours(corpus, chosen, items, classes, n_classes)
+        counts = found.where("code < 0").select(F.posexplode("often").alias("pair", "n")).groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+        table = np.zeros(n_classes**2)
+        table[counts.column("pair").to_numpy()] = counts.column("n").to_numpy()
+        table = table.reshape(n_classes, n_classes)
+        value = _bigram_likelihood(table)
+        if value <= best * (1 - 1e-3 * np.sign(best)):
+            break
+        best, kept = value, (chosen, table)
+    return kept
+
+
 def score(documents: DataFrame, n_classes: int = CLASSES) -> DataFrame:
     """Log10 probability of every text under the class model and under plain word counts.
 
@@ -182,16 +293,16 @@ def score(documents: DataFrame, n_classes: int = CLASSES) -> DataFrame:
     items = _Items([r["word"] for r in frequent.collect()])
     classes, pairs = cluster(_item_pairs(corpus, items), items.size, n_classes)
 
-    by_item = items.joined(vocabulary).groupBy("item").agg(F.sum("n").alias("n"), F.count("*").alias("types"))
-    sizes, types = np.zeros(n_classes), np.zeros(n_classes)
-    for row in by_item.collect():  # one row an item
-        sizes[classes[row["item"]]] += row["n"]
-        types[classes[row["item"]]] += row["types"]
-    sizes[classes[0]] += n_texts
+    chosen, pairs = refine(corpus, counts.where(F.col("n") >= MIN_COUNT).select("chunk", "code", "word_id"), items, classes, pairs)
+
+    rare = counts.where(F.col("n") < MIN_COUNT)
+    types = np.zeros(n_classes)
+    for row in items.joined(rare.where("word is not null and n > 0")).groupBy("item").count().collect():  # one row an item
+        types[classes[row["item"]]] += row["count"]
+    for row in chosen.where("first").groupBy("class").count().collect():  # one row a class
+        types[row["class"]] += row["count"]
     types[classes[0]] += n_texts > 0
-    # A class has the share of all tokens it has after any class, and more or less after each one.
-    share = (sizes + SMALL) / (sizes + SMALL).sum()
-    follows = np.log10((pairs + n_classes * share) / (pairs.sum(axis=1, keepdims=True) + n_classes))
+    sizes, follows = pairs.sum(axis=0), _follows(pairs)
     within = np.log10(sizes + SMALL * (types + 1))
     everything = np.log10(n_tokens + SMALL * (n_types + 1))
 
@@ -200,7 +311,7 @@ def score(documents: DataFrame, n_classes: int = CLASSES) -> DataFrame:
         for chunk in read_chunks(iter(left.to_batches())):
             n = np.zeros(len(chunk.words))
             n[right.column("code").to_numpy()] = right.column("n").to_numpy()
-            group = _sequence(chunk, classes[items.of(chunk.words)], classes[0])
+            group = _sequence(chunk, _word_classes(chunk, right, items, classes), classes[0])
             seen = _sequence(chunk, n, n_texts)
             before = np.concatenate((classes[:1], group[:-1]))
             starts = np.cumsum(chunk.n_words + 1) - chunk.n_words - 1
@@ -221,5 +332,5 @@ def score(documents: DataFrame, n_classes: int = CLASSES) -> DataFrame:
         return pa.concat_tables(results)
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    numbers = counts.select("chunk", "code", "n")
+    numbers = rare.select("chunk", "code", "n", F.lit(-1).alias("class")).union(chosen.select("chunk", "code", "n", "class"))
     return with_python(corpus).groupBy("chunk").cogroup(numbers.groupBy("chunk")).applyInArrow(add_up, schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 import zlib
 from collections import Counter
@@ -36,6 +37,16 @@ def test_class_model_beats_word_counts_on_texts_it_has_not_seen(spark):
     assert gain > 0.15
 
 
+def test_class_model_learns_classes_of_words_that_are_a_tiny_share(spark):
+    # Two made-up languages: rare words stand between frequent ones of their language, and all end alike.
+    rng = random.Random(4)
+    word = lambda language: f"{language}{rng.randrange(20)} {language}{rng.randrange(20)} {language}{rng.randrange(4000)}xx"
+    texts = [" ".join(word("ab"[i % 2]) for _ in range(100)) for i in range(800)]
+    held_out = class_model.score(documents(spark, texts)).where("held_out").collect()
+    gain = sum(r["score"] - r["base_score"] for r in held_out) / sum(r["n_tokens"] for r in held_out)
+    assert gain > 0.22
+
+
 def test_near_duplicates_are_all_fingerprints_within_two_bits(spark):
     base = sentences(5, 300)
     texts = [base, base, base + " x", sentences(6, 300), base.replace("w1 ", "w2 ", 1), "", None, "one two", "ONE two"]
