@@ -39,7 +39,7 @@ GENERATORS = {
 }
 SMALL_NUMBER = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 SECRET_NAME = r"(?i)(?:token|key|secret|password|passwd)\W{0,4}[=:]\s?[\x22']?$"
-#: The model learns from at most this many proposals, chosen by hash.
+#: The model learns from at most this many proposals, half of them positive examples, chosen by hash.
 TRAINING_SPANS = 20_000
 MIN_PRECISION = 0.95
 FEATURES = [
@@ -130,13 +130,15 @@ def _features(spans: DataFrame) -> DataFrame:
 def _chosen(proposed: DataFrame) -> DataFrame:
     """Proposals whose probability reaches the calibrated threshold.
 
-    Every fifth training span is kept back.  The threshold is the lowest at
-    which ``MIN_PRECISION`` of these are right.
+    The model learns from a bounded number of examples of each label.  Every
+    fifth text is kept back from it.  The threshold is the lowest at which
+    ``MIN_PRECISION`` of all proposals in texts it has not learned from are right.
     """
     nothing = proposed.where(F.lit(False)).withColumn("p", F.lit(0.0))
     order = F.xxhash64("doc_id", "text_hash", "kind", "start")
-    sample = saved(proposed.orderBy(order, "doc_id", "start").limit(TRAINING_SPANS).withColumn("fold", F.pmod(order, F.lit(5))), "spans")
-    training = sample.where("fold > 0")
+    learnable = proposed.where(F.pmod(F.xxhash64("text_hash"), F.lit(5)) > 0).orderBy(order, "doc_id", "start")
+    right, wrong = [learnable.where(F.col("label") == label).limit(TRAINING_SPANS // 2) for label in (1, 0)]
+    training = saved(right.union(wrong), "spans")
     if training.select("label").distinct().count() < 2:
         return nothing
     model = GBTClassifier(maxIter=10, maxDepth=4, seed=7, labelCol="label", featuresCol="features").fit(training)
@@ -148,7 +150,8 @@ def _chosen(proposed: DataFrame) -> DataFrame:
 
     step = F.floor(F.col("p") * 100) / 100
     at_least = Window.orderBy(F.desc("least")).rowsBetween(Window.unboundedPreceding, 0)  # at most 101 rows
-    steps = scored(sample.where("fold = 0")).groupBy(step.alias("least")).agg(F.sum("label").alias("right"), F.count("*").alias("n"))
+    others = proposed.join(training.select("text_hash").distinct(), "text_hash", "left_anti").select(proposed.columns)
+    steps = scored(others).groupBy(step.alias("least")).agg(F.sum("label").alias("right"), F.count("*").alias("n"))
     summed = steps.select("least", (F.sum("right").over(at_least) / F.sum("n").over(at_least)).alias("precision"))
     least = summed.where((F.col("precision") >= MIN_PRECISION) & (F.col("least") >= 0.5)).agg(F.min("least")).first()[0]
     return nothing if least is None else scored(proposed).where(F.col("p") >= least)

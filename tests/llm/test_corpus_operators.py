@@ -121,6 +121,15 @@ def test_trees_add_secrets_that_no_rule_knows(spark):
     assert all(set(r["exact_spans"].split(",")) <= set(r["spans"].split(",")) for r in rows)
 
 
+def test_trees_learn_secrets_that_are_rare_among_proposals(spark, monkeypatch):
+    # The tokens and numbers are made up.
+    monkeypatch.setattr(personal_data, "TRAINING_SPANS", 40)
+    numbers = lambda i: " ".join(f"n {10**15 + (20 * i + k) * 7919}" for k in range(20))
+    secret = lambda i: f' token = "{zlib.crc32(b"%d" % i):08x}a1b2c3d4e5f6a7b8"' if i % 5 == 0 else ""
+    rows = personal_data.list_spans(documents(spark, [numbers(i) + secret(i) for i in range(400)])).collect()
+    assert sum("secret:" in r["spans"] for r in rows) > 70
+
+
 def repeated_words(text: str) -> int:
     words, seen = split(text), {}
     for i in range(len(words) - 7):
