@@ -157,6 +157,21 @@ def _chosen(proposed: DataFrame) -> DataFrame:
     return nothing if least is None else scored(proposed).where(F.col("p") >= least)
 
 
+def without_overlaps(found: DataFrame) -> DataFrame:
+    """Each text's spans from left to right, without those that overlap one kept before.
+
+    Of spans with one start the longest comes first, then the likeliest.  Each text's spans are few.
+    """
+    span = F.struct("start", (-F.col("end")).alias("minus_end"), (-F.col("p")).alias("minus_p"), "kind")
+    kept = F.aggregate(
+        F.sort_array(F.collect_list(span)),
+        F.array().cast("array<struct<start:int,minus_end:int,minus_p:double,kind:string>>"),
+        lambda kept, s: F.when(s["start"] >= F.coalesce(-F.try_element_at(kept, F.lit(-1))["minus_end"], F.lit(0)), F.concat(kept, F.array(s))).otherwise(kept),
+    )
+    exploded = found.groupBy("doc_id", "text_hash").agg(kept.alias("kept")).select("doc_id", "text_hash", F.explode("kept").alias("s"))
+    return exploded.select("doc_id", "text_hash", "s.kind", "s.start", (-F.col("s.minus_end")).alias("end"))
+
+
 def spans(documents: DataFrame) -> DataFrame:
     """Every span of personal data: its ``kind``, ``start``, ``end``, and whether a rule found it (``by_rule``).
 
@@ -178,12 +193,10 @@ def spans(documents: DataFrame) -> DataFrame:
         _features(proposals.join(taken, document, "left").select(*proposals.columns, overlaps.alias("known"), label.alias("label"))),
         "proposals",
     )
-    best = Window.partitionBy(*document).orderBy("start", F.desc("end"), F.desc("p"), "kind")
-    before = F.max("end").over(best.rowsBetween(Window.unboundedPreceding, -1))
-    added = _chosen(proposed).where("not known").withColumn("covered", F.coalesce(before, F.lit(0)))
+    added = without_overlaps(_chosen(proposed).where("not known"))
     columns = [*document, "kind", "start", "end"]
     return exact.select(*columns, F.lit(True).alias("by_rule")).union(
-        added.where("start >= covered").select(*columns, F.lit(False).alias("by_rule"))
+        added.select(*columns, F.lit(False).alias("by_rule"))
     )
 
 

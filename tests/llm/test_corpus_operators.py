@@ -130,6 +130,13 @@ def test_trees_learn_secrets_that_are_rare_among_proposals(spark, monkeypatch):
     assert sum("secret:" in r["spans"] for r in rows) > 70
 
 
+def test_a_span_is_kept_if_it_overlaps_only_dropped_ones(spark):
+    rows = [(1, 1, "card", 0, 10, 0.9), (1, 1, "phone", 5, 20, 0.9), (1, 1, "secret", 12, 30, 0.9), (2, 1, "card", 5, 9, 0.9)]
+    found = spark.createDataFrame(rows, "doc_id long, text_hash long, kind string, start int, end int, p double")
+    kept = personal_data.without_overlaps(found).collect()
+    assert sorted((r["doc_id"], r["start"], r["end"]) for r in kept) == [(1, 0, 10), (1, 12, 30), (2, 5, 9)]
+
+
 def repeated_words(text: str) -> int:
     words, seen = split(text), {}
     for i in range(len(words) - 7):
