@@ -7,6 +7,8 @@ form feed and carriage return.  :func:`words_of` splits a column in a plan,
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 from omnibus.session import fresh_dir, ship_package
 
 BLANKS = " \t\n\x0b\x0c\r"
+#: Bytes of text that a task works on at a time.
+SLICE_BYTES = 4_000_000
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +58,16 @@ def with_python(df: DataFrame) -> DataFrame:
     return df
 
 
+def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches of ``doc_id`` and ``text`` where the texts reach ``max_bytes``."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+        parts = np.cumsum(sizes, dtype=np.int64) // max_bytes
+        edges = np.flatnonzero(np.diff(parts, prepend=-1, append=-1))
+        for start, stop in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            yield batch.slice(start, stop - start)
+
+
 def split_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Split a column of texts: words per text, each word's code, and the distinct words.
 
