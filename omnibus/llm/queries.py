@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omnibus.llm import class_model, decontamination, lines, mixing, passages, personal_data, quality, simhash, token_files
-from omnibus.llm.words import read_documents
+from omnibus.llm import byte_repeats, chat, class_model, decontamination, lines, mixing, passages, personal_data, quality, simhash, token_files, turn_trie
+from omnibus.llm.words import read_documents, saved
 from omnibus.session import fresh_dir
 
 
@@ -73,3 +73,24 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines, single or in runs, that occur earlier in the corpus."""
     return lines.remove_repeated_lines(read_documents(spark, data_dir), min_lines=1)
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """What every conversation holds when its formatted text is read back."""
+    return chat.digest_formatted(saved(chat.format_records(chat.gather(turns)), "formatted"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of every document repeat an earlier string of 100, and a digest of the others."""
+    cut = byte_repeats.remove_repeats(read_documents(spark, data_dir), width=100)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def prefix_trie(turns: DataFrame, forks: DataFrame) -> DataFrame:
+    """Every node of the trie of conversation prefixes, with a digest of the conversations that end there."""
+    places = turn_trie.place(turns, forks)
+    nodes = turn_trie.summarize(places).join(turn_trie.digest_ends(places), ["conv_id", "depth"], "left")
+    return nodes.select(
+        "conv_id", "depth", F.col("parent").alias("parent_conv_id"), "n_convs", "n_children", "n_leaves",
+        F.col("shared_bytes").alias("saved_tokens"), F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
