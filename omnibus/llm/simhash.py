@@ -23,7 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omnibus.llm.components import components
-from omnibus.llm.words import saved, texts_of, with_python
+from omnibus.llm.words import saved, slices, texts_of, with_python
+
+#: Bytes of text that a task turns into Python objects at a time, and shingles that it hashes at a time.
+TEXT_BYTES = 1_000_000
+SHINGLES_TOGETHER = 20_000
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
@@ -35,18 +39,20 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
     starts = np.concatenate(([0], ends[:-1] + 1))
     width = min(shingle_words, len(words))
-    spans = zip(starts[: len(words) - width + 1].tolist(), ends[width - 1 :].tolist())
-    digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[a:b], 42) for a, b in spans], np.uint64)
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-    return int(np.packbits(2 * bits > len(hashes), bitorder="little").view(np.uint64)[0])
+    starts, ends = starts[: len(words) - width + 1], ends[width - 1 :]
+    digest, bits = xxhash.xxh64_intdigest, np.zeros(64, np.int64)
+    for first in range(0, len(starts), SHINGLES_TOGETHER):
+        part = slice(first, first + SHINGLES_TOGETHER)
+        hashes = np.array([digest(joined[a:b], 42) for a, b in zip(starts[part].tolist(), ends[part].tolist())], np.uint64)
+        bits += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    return int(np.packbits(2 * bits > len(starts), bitorder="little").view(np.uint64)[0])
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``doc_id`` and ``bits``, the fingerprint as a signed 64-bit integer."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in slices(parts, TEXT_BYTES):
             texts = part.column(1).cast(pa.binary()).to_pylist()
             bits = np.array([fingerprint(t or b"", shingle_words) for t in texts], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(bits)], ["doc_id", "bits"])

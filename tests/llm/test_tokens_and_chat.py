@@ -112,3 +112,18 @@ def test_pipeline_drops_what_each_stage_should(spark, scratch_dir):
     rows = corpus_pipeline.run(spark, scratch_dir).collect()
     assert {r["doc_id"] for r in rows} <= {r["doc_id"] for r in docs.select("doc_id").collect()}
     assert sum(r["n_tokens"] for r in rows) == max(r["start"] + r["n_tokens"] for r in rows)
+
+
+def test_pipeline_judges_rows_without_an_id_or_with_a_shared_one(spark, scratch_dir):
+    import corpus_pipeline
+
+    texts = [(None, sentences(1, 150)), (None, "SHOUT!! " * 60), (None, None), (7, sentences(2, 150)), (7, sentences(3, 150)), (7, sentences(3, 150))]
+    docs = spark.createDataFrame([(i, t, "en", "a", 1, "x") for i, t in texts], "doc_id long, text string, lang string, source string, n_chars long, size string")
+    benchmark = spark.createDataFrame([(1, None)], "item_id long, text string")
+    benchmark.write.parquet(f"{scratch_dir}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        columns, docs = docs.columns, stage(spark, docs, scratch_dir)
+        assert docs.columns == columns
+    assert sorted(r["text"] for r in docs.collect()) == sorted(sentences(i, 150) for i in (1, 2, 3))
+    docs.limit(0).write.parquet(f"{scratch_dir}/documents.parquet")
+    assert corpus_pipeline.run(spark, scratch_dir).collect() == []
