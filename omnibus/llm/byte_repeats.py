@@ -267,7 +267,8 @@ def maximal_repeats(stretched: DataFrame, width: int) -> DataFrame:
 
     ``repeat`` names the group.  It lies ``offset`` bytes into every place of the
     text (``anchor``, ``hash``), whose first place is in ``chunk`` at ``at``.
-    ``is_first`` marks the text with the earliest occurrence.
+    ``is_first`` marks the text with the earliest occurrence, ``whole`` a text
+    that is itself the repeat.
     """
     first = F.min(F.struct("doc_id", "chunk", "at", "n_bytes")).alias("first")
     texts = saved(stretched.groupBy(*STRETCH).agg(F.sum(F.size("places")).alias("n"), first).select(*STRETCH, "n", "first.*"), "texts")
@@ -280,7 +281,8 @@ def maximal_repeats(stretched: DataFrame, width: int) -> DataFrame:
     part = F.pmod("anchor", F.lit(1 + compared.count() // COMPARED_TOGETHER))
     schema = "repeat long, n_bytes long, anchor long, hash long, offset long, is_first boolean"
     partly = with_python(compared).groupBy(part).applyInArrow(_find_repeats(width), schema)
-    return saved(whole.union(partly).join(texts.select(*STRETCH, "chunk", "at"), STRETCH), "repeats")
+    found = whole.withColumn("whole", F.lit(True)).union(partly.withColumn("whole", F.lit(False)))
+    return saved(found.join(texts.select(*STRETCH, "chunk", "at"), STRETCH), "repeats")
 
 
 def occurrences(repeats: DataFrame, stretched: DataFrame) -> DataFrame:
@@ -293,11 +295,22 @@ def occurrences(repeats: DataFrame, stretched: DataFrame) -> DataFrame:
     )
 
 
+def _later(repeats: DataFrame, stretched: DataFrame) -> DataFrame:
+    """Places that cover all but the first occurrence of every repeat, in few rows.
+
+    Every place of a text but its first is a later copy of the whole text, so
+    only its first place needs the repeats inside the text.
+    """
+    inside = repeats.where("not is_first").groupBy("chunk", (F.col("at") + F.col("offset")).alias("start")).agg(F.max("n_bytes").alias("n_bytes"))
+    copies = occurrences(repeats.where("whole"), stretched).where("not is_first")
+    return inside.union(copies.select("chunk", "start", "n_bytes"))
+
+
 def remove_repeats(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     """Every document's ``n_bytes``, ``n_removed``, ``n_spans``, the runs they form, and the bytes ``kept``."""
     corpus = pack(documents)
     stretched = repeated_stretches(corpus, width)
-    later = occurrences(maximal_repeats(stretched, width), stretched).where("not is_first").select("chunk", "start", "n_bytes")
+    later = _later(maximal_repeats(stretched, width), stretched)
 
     def cut(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         tables = []
