@@ -12,6 +12,9 @@ differenced series on a constant, ``p`` own lags and ``q`` lagged
 innovations.  Without moving-average terms this is conditional least
 squares; for (0, 1, 0) it is exactly the random walk with drift.  Orders that
 the training days cannot support return a status instead of raising.
+
+:func:`rolling_order_search` refits every order before each test day.  Its sums
+grow by one day at a time, so no fit starts over.
 """
 
 from __future__ import annotations
@@ -231,5 +234,112 @@ def arima_order_search(
     return ranked.withColumn("is_best", F.coalesce(F.col("rank") == 1, F.lit(False)))
 
 
+# Rolling origin: every order refitted before each test day
+
+#: Lags of the autoregression whose one-day errors stand for a series' innovations.
+INNOVATION_LAGS = 3
+
+
+def _growing_fits(x: np.ndarray, w: np.ndarray, start: int, columns: list[int], sums: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+    """For each row, the prediction of ``w`` by least squares over rows ``start`` to the one before it.
+
+    ``sums`` are running sums of the rows' products.  A row's fit takes a
+    difference of two of them, so refitting costs the same whatever the length.
+    Where the rows can't determine the ``columns``, the prediction is NaN.
+    """
+    gram, moment = sums or _running_sums(x, w)
+    rows = np.arange(start + len(columns) + 1, len(w))
+    predicted = np.full(len(w), np.nan)
+    if len(rows):
+        a = (gram[rows] - gram[start])[:, columns][:, :, columns]
+        b = (moment[rows] - moment[start])[:, columns]
+        solvable = np.linalg.cond(a) < 1e12
+        beta = np.linalg.solve(a[solvable], b[solvable][..., None])[..., 0]
+        predicted[rows[solvable]] = np.sum(beta * x[rows[solvable]][:, columns], axis=1)
+    return predicted
+
+
+def _running_sums(x: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of ``x x'`` and ``x w`` over the rows before each row."""
+    products = np.concatenate((np.zeros((1, x.shape[1], x.shape[1])), x[:, :, None] * x[:, None, :]))
+    return np.cumsum(products, axis=0), np.cumsum(np.concatenate((np.zeros((1, x.shape[1])), x * w[:, None])), axis=0)
+
+
+def _lag_columns(values: np.ndarray, lags: int) -> np.ndarray:
+    """The value 1, 2, ... ``lags`` rows earlier; 0 where there is none."""
+    return np.column_stack([np.concatenate((np.zeros(min(i, len(values))), values[: max(0, len(values) - i)])) for i in range(1, lags + 1)])
+
+
+def one_day_forecasts(y: list[float], d: int, max_p: int, max_q: int) -> dict[tuple[int, int], np.ndarray]:
+    """Per order ``(p, q)``, a forecast of every value from those before it alone; NaN where no fit is possible.
+
+    The series is differenced ``d`` times.  Its innovations are the one-day errors
+    of a short autoregression, refitted every day as well, so that no later day
+    changes them.  An order is then a regression on a constant, ``p`` own lags and
+    ``q`` lagged innovations.  Without both it forecasts the mean.
+    """
+    y = np.asarray(y, float)
+    w = np.diff(y, n=d)
+    if not len(w):
+        return {(p, q): np.full(len(y), np.nan) for p in range(max_p + 1) for q in range(max_q + 1)}
+    level, w = w[0], w - w[0]  # a constant takes any shift, and small numbers keep the sums exact
+    n = len(w)
+    mean = np.concatenate(([0.0], np.cumsum(w)[:-1] / np.arange(1, n)))
+    lags = np.column_stack((np.ones(n), _lag_columns(w, INNOVATION_LAGS)))
+    ahead = _growing_fits(lags, w, INNOVATION_LAGS, list(range(INNOVATION_LAGS + 1)))
+    innovations = w - np.where(np.isnan(ahead), mean, ahead)
+    x = np.column_stack([np.ones(n)] + ([_lag_columns(w, max_p)] if max_p else []) + ([_lag_columns(innovations, max_q)] if max_q else []))
+    sums = _running_sums(x, w)
+    carried = {0: np.zeros(n), 1: y[:-1], 2: 2 * y[1:-1] - y[:-2]}[d][:n]
+    found = {}
+    for p in range(max_p + 1):
+        for q in range(max_q + 1):
+            columns = [0, *range(1, p + 1), *range(max_p + 1, max_p + q + 1)]
+            predicted = _growing_fits(x, w, max(p, q), columns, sums) if p or q else np.where(np.arange(n) > 0, mean, np.nan)
+            found[p, q] = np.concatenate((np.full(d, np.nan), predicted + level + carried))
+    return found
+
+
+ROLLING_TYPE = "array<struct<p:int,q:int,n_test:int,n_forecasts:int,rmse:double>>"
+
+
+def _rolling_udf(n_train: int, max_p: int, max_q: int):
+    @F.pandas_udf(ROLLING_TYPE)
+    def score(series: pd.Series, d: pd.Series) -> pd.Series:
+        results = []
+        for y, degree in zip(series, d):
+            rows = []
+            for (p, q), forecast in one_day_forecasts(y, int(degree), max_p, max_q).items():
+                errors = (np.asarray(y, float) - forecast)[n_train:]
+                scored = errors[np.isfinite(errors)]
+                rmse = float(np.sqrt(np.mean(scored**2))) if len(scored) else None
+                rows.append({"p": p, "q": q, "n_test": len(errors), "n_forecasts": len(scored), "rmse": rmse})
+            results.append(rows)
+        return pd.Series(results)
+
+    return score
+
+
+def rolling_order_search(
+    series: DataFrame, keys: list[str] | None = None, max_p: int = 4, max_d: int = 2, max_q: int = 4, n_train: int = 22, n_test: int = 9
+) -> DataFrame:
+    """Score every order by one-day forecasts, refitted before each of the ``n_test`` days after the first ``n_train``.
+
+    One row per series and order: test days, those forecast, the root mean
+    squared error over these, and whether the order is the best of those that
+    forecast every test day.  Series without a test day are left out.
+    """
+    keys = list(keys or ["line_id"])
+    ship_package(series.sparkSession)
+    days = F.sort_array(F.collect_list(F.struct("t", "y")))
+    bounded = series.where(F.col("t") <= n_train + n_test).groupBy(*keys).agg(F.transform(days, lambda s: s["y"]).alias("y"))
+    tried = bounded.where(F.size("y") > n_train).withColumn("d", F.explode(F.sequence(F.lit(0), F.lit(max_d))))
+    scores = _rolling_udf(n_train, max_p, max_q)(F.col("y"), F.col("d"))
+    orders = tried.repartition(*keys, "d").select(*keys, "d", F.inline(scores))
+    complete = F.col("n_forecasts") == F.col("n_test")
+    rank = F.row_number().over(Window.partitionBy(*keys, complete).orderBy(F.col("rmse").asc_nulls_last(), "d", "p", "q"))
+    return orders.select(*keys, "p", "d", "q", "n_test", "n_forecasts", "rmse", (complete & (rank == 1)).alias("is_best"))
+
+
 # The search over orders is also known as a grid search.
 arima_grid_search = arima_order_search

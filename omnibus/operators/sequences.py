@@ -301,3 +301,38 @@ def headway_regularity(
     )
     cv = F.when(F.col("mean_headway_s") > 0, F.col("std_headway_s") / F.col("mean_headway_s"))
     return out.withColumn("headway_cv", cv)
+
+
+# Summaries that can be merged
+
+
+def summarize_stops(reports: DataFrame, part: str) -> DataFrame:
+    """Per stop, day and ``part`` of the day: the first and last ``at_stop`` and the departures in between.
+
+    Parts are spans of time, such as hours.  Whatever reports arrive later in one
+    of them, the summaries of the others stay.
+    """
+    keys, order = [*STOP_GROUP, part], F.struct(*STOP_ORDER)
+    marked = with_next_value(reports, "at_stop", keys, STOP_ORDER, out="_next", slice_seconds=None)
+    return marked.groupBy(*keys).agg(
+        F.min_by("at_stop", order).alias("first_at_stop"),
+        F.max_by("at_stop", order).alias("last_at_stop"),
+        F.count_if((F.col("at_stop") == 1) & (F.col("_next") == 0)).alias("n_departures"),
+    )
+
+
+def merge_stop_summaries(summaries: DataFrame, part: str, keys: Sequence[str] = STOP_GROUP) -> DataFrame:
+    """One summary per ``keys`` from those of its parts, in their order.
+
+    A departure can lie between two parts: the last report of one is at the stop
+    and the first of the next is not.  The result is a summary again, so hours may
+    be merged into halves and these into days, or all at once.
+    """
+    following = F.lead("first_at_stop").over(Window.partitionBy(*keys).orderBy(part))
+    between = ((F.col("last_at_stop") == 1) & (following == 0)).cast("int")
+    joined = summaries.withColumn("n_departures", F.col("n_departures") + F.coalesce(between, F.lit(0)))
+    return joined.groupBy(*keys).agg(
+        F.min_by("first_at_stop", part).alias("first_at_stop"),
+        F.max_by("last_at_stop", part).alias("last_at_stop"),
+        F.sum("n_departures").alias("n_departures"),
+    )

@@ -282,6 +282,53 @@ def comovement(series: DataFrame) -> DataFrame:
     )
 
 
+#: Largest KPSS statistic of a series that counts as stationary around a level, at the 5% level.
+KPSS_LIMIT = 0.463
+
+
+def stationarity(series: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """KPSS test for a constant level of each series and of its first and second differences ``d``.
+
+    The statistic compares the running sums of the deviations from the mean with
+    their long-run variance, for which autocovariances up to a lag that grows with
+    the length ``m`` are weighed down linearly.  Both results are NULL for a
+    constant.  A series has a value a day, so one row holds it.
+    """
+    keys = list(keys or KEYS)
+    level = series.select(*keys, F.lit(0).alias("d"), "service_date", F.col("y").alias("value"))
+    values = level.union(difference(series, keys)).groupBy(*keys, "d").agg(
+        F.sort_array(F.collect_list(F.struct("service_date", "value")))["value"].alias("w"), F.avg("value").alias("mean")
+    )
+    centred = values.withColumns({"m": F.size("w"), "e": F.transform("w", lambda x: x - F.col("mean"))})
+    running = """aggregate(e, named_struct('s', 0D, 'squares', 0D),
+        (acc, x) -> named_struct('s', acc.s + x, 'squares', acc.squares + (acc.s + x) * (acc.s + x)), acc -> acc.squares)"""
+    lags = F.floor(4 * F.pow(F.col("m") / 100, 0.25)).cast("int")
+    covariance = """transform(sequence(0, lags), j -> if(j = 0, 1D, 2D * (1 - j / (lags + 1))) * if(j < m,
+        aggregate(zip_with(slice(e, j + 1, m - j), slice(e, 1, m - j), (a, b) -> a * b), 0D, (s, x) -> s + x), 0D))"""
+    tested = centred.withColumn("lags", lags).withColumns(
+        {"sums": F.expr(running), "variance": F.expr(f"aggregate({covariance}, 0D, (s, x) -> s + x) / m")}
+    )
+    varies = F.array_max("w") - F.array_min("w") > 1e-9
+    statistic = F.when(varies, F.try_divide("sums", F.col("variance") * F.col("m") * F.col("m")))
+    return tested.select(*keys, "d", "m", statistic.alias("statistic")).withColumn("is_stationary", F.col("statistic") <= KPSS_LIMIT)
+
+
+def unusual_days(series: DataFrame, limit: float = 5.0) -> DataFrame:
+    """Days on which a line was far later or earlier than usual, and how many lines were so that day.
+
+    A day's ``score`` is its distance from the line's median in medians of such
+    distances, so that the disruptions themselves don't move the measure.
+    """
+    line, day = Window.partitionBy("line_id"), Window.partitionBy("service_date")
+    usual = series.withColumn("usual_delay", F.median("y").over(line))
+    spread = F.median(F.abs(F.col("y") - F.col("usual_delay"))).over(line)
+    score = F.try_divide(F.col("y") - F.col("usual_delay"), F.nullif(spread, F.lit(0.0)))
+    judged = usual.withColumn("score", score).withColumn("is_unusual", F.coalesce(F.abs("score") > limit, F.lit(False)))
+    return judged.select(
+        "line_id", "service_date", F.col("y").alias("avg_delay"), "usual_delay", "score", "is_unusual", F.count_if("is_unusual").over(day).alias("n_lines_unusual")
+    )
+
+
 # The usual short names of the correlogram functions.
 acf = autocorrelation
 pacf = partial_autocorrelation

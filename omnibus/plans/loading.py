@@ -207,7 +207,9 @@ def merged_table(spark: SparkSession, table: str) -> DataFrame:
 def merge_summary(spark: SparkSession, table: str) -> DataFrame:
     """Per service date: stored reports and those first delivered by a later day's file."""
     keys = REPORT_COLUMNS + ["service_date", "ts_hour"]
-    rows = spark.read.parquet(table).select(*keys, "first_file_date")
+    schema = T.StructType([*feed_report_schema()[2:], T.StructField("ts_hour", T.IntegerType()), T.StructField("first_file_date", T.DateType())])
+    # Nothing is stored where no report was complete.
+    rows = spark.read.schema(schema).parquet(table) if path_exists(spark, table) else spark.createDataFrame([], schema)
     if path_exists(spark, table + EARLIER):
         earlier = spark.read.schema(rows.schema).parquet(table + EARLIER)
         earlier = earlier.groupBy(*keys).agg(F.min("first_file_date").alias("earlier_date"))

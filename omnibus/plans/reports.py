@@ -13,8 +13,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from omnibus.operators import profiling, sequences, service, timeseries, transit
-from omnibus.operators.cleaning import clean_pings, filter_lines, filter_operator, filter_operator_contains
+from omnibus.operators import charts, profiling, sequences, service, timeseries, transit
+from omnibus.operators.cleaning import (
+    clean_pings, drop_incomplete, filter_lines, filter_operator, filter_operator_contains, with_service_date
+)
 from omnibus.plans.sql import sql
 from omnibus.session import fresh_dir
 from omnibus.sources.sinks import write_and_reload, write_table
@@ -31,6 +33,15 @@ def cleaned(spark: SparkSession, data_dir: str, line_ids: Sequence[int] | None =
     return clean_pings(pings_of_lines(spark, data_dir, line_ids))
 
 
+def complete(spark: SparkSession, data_dir: str, line_ids: Sequence[int] | None = None) -> DataFrame:
+    """Complete reports with their service date, copies included.
+
+    For results made of distinct values, minima and maxima, which copies can't
+    change: nothing is shuffled to remove them.
+    """
+    return with_service_date(drop_incomplete(pings_of_lines(spark, data_dir, line_ids)))
+
+
 def cleaned_by_stop(spark: SparkSession, data_dir: str, line_ids: Sequence[int] | None = None) -> DataFrame:
     """Cleaned reports clustered for stop sequences."""
     return sequences.clean_for_stop_sequences(pings_of_lines(spark, data_dir, line_ids))
@@ -94,7 +105,7 @@ def late_ping_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_vehicles_per_line_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.approx_vehicles_per_line_day(cleaned(spark, data_dir))
+    return profiling.approx_vehicles_per_line_day(complete(spark, data_dir))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +130,7 @@ def first_files_line_delay(spark: SparkSession, data_dir: str, n_days: int = 8)
 
 
 def day_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return transit.day_labels(cleaned(spark, data_dir))
+    return transit.day_labels(complete(spark, data_dir))
 
 
 def line_delay_series(spark: SparkSession, data_dir: str, line_ids: list[int] | None = None) -> DataFrame:
@@ -147,11 +158,11 @@ def stop_reaching_delay(spark: SparkSession, data_dir: str, line_ids: Sequence[i
 
 
 def congestion_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _kept(spark, transit.congestion_times(cleaned(spark, data_dir)), "congestion_times")
+    return _kept(spark, transit.congestion_times(complete(spark, data_dir)), "congestion_times")
 
 
 def operator_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _kept(spark, transit.operator_influence(cleaned(spark, data_dir)), "operator_influence", single_file=True)
+    return _kept(spark, transit.operator_influence(complete(spark, data_dir)), "operator_influence", single_file=True)
 
 
 def operator_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +186,7 @@ def stop_bounding_box(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_stop_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return transit.line_stop_coverage(cleaned(spark, data_dir))
+    return transit.line_stop_coverage(complete(spark, data_dir))
 
 
 def stop_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,6 +296,21 @@ def arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search(delay_series(spark, data_dir))
 
 
+def arima_rolling_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order that best forecasts each line's next day, refitted before every test day."""
+    from omnibus.operators.forecasting import rolling_order_search
+
+    return rolling_order_search(delay_series(spark, data_dir))
+
+
+def stationarity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.stationarity(delay_series(spark, data_dir))
+
+
+def unusual_delay_days(spark: SparkSession, data_dir: str, limit: float = 5.0) -> DataFrame:
+    return timeseries.unusual_days(delay_series(spark, data_dir), limit)
+
+
 def delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return transit.delay_by_hour(cleaned(spark, data_dir))
 
@@ -316,7 +342,7 @@ def operator_records_sql(spark: SparkSession, data_dir: str, code: str = "KV") -
 
 
 def congestion_episodes(spark: SparkSession, data_dir: str, gap_s: int = 300) -> DataFrame:
-    return service.congestion_episodes(cleaned(spark, data_dir), gap_s)
+    return service.congestion_episodes(complete(spark, data_dir), gap_s)
 
 
 def line_delay_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,11 +354,19 @@ def line_stop_map(spark: SparkSession, data_dir: str, line_ids: Sequence[int] |
     return _kept(spark, mapped, "line_stop_map")
 
 
+def stop_map_levels(spark: SparkSession, data_dir: str, max_zoom: int = charts.MAX_ZOOM) -> DataFrame:
+    return charts.map_levels(line_stop_map(spark, data_dir), max_zoom)
+
+
+def delay_chart_points(spark: SparkSession, data_dir: str, most: int = 200) -> DataFrame:
+    return charts.chart_points(cleaned(spark, data_dir), most)
+
+
 def stop_pair_running_times(spark: SparkSession, data_dir: str, line_ids: Sequence[int] | None = None) -> DataFrame:
     """Running times between neighbouring stops; a line is chosen by the timetable, not by the reports."""
     timetable = read_table(spark, data_dir, "timetable")
     timetable = timetable if line_ids is None else filter_lines(timetable, line_ids)
-    return service.stop_pair_running_times(timetable, cleaned(spark, data_dir))
+    return service.stop_pair_running_times(timetable, complete(spark, data_dir))
 
 
 def timetable_adherence_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,12 +375,12 @@ def timetable_adherence_run(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes three tables: ``calls`` with their lateness, partitioned by service
     date, ``cancelled_runs``, and ``extra_runs`` that the timetable lacks.
     """
-    timetable, clean = read_table(spark, data_dir, "timetable"), cleaned(spark, data_dir)
+    timetable, reports = read_table(spark, data_dir, "timetable"), complete(spark, data_dir)
     out = fresh_dir(spark, "timetable_adherence")
-    calls = service.planned_calls(timetable, clean)
+    calls = service.planned_calls(timetable, reports)
     write_table(calls, f"{out}/calls", ["service_date"])
     kept = spark.read.schema(calls.schema).parquet(f"{out}/calls")
     write_table(kept.where("not ran").select("vehicle_journey_id", "line_id", "service_date").distinct(), f"{out}/cancelled_runs")
-    runs = clean.select("vehicle_journey_id", "line_id").distinct()
+    runs = reports.select("vehicle_journey_id", "line_id").distinct()
     write_table(runs.join(timetable, "vehicle_journey_id", "left_anti"), f"{out}/extra_runs")
     return service.adherence(kept)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from omnibus.functions.timefmt import file_date
 from omnibus.plans import loading
 from omnibus.session import fresh_dir
+from omnibus.sources.sinks import write_table
 from omnibus.sources.tables import read_feed_lines, read_pings, stream_source
 from omnibus.streaming import jobs
 
@@ -73,10 +74,13 @@ def incremental_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_late_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed one file at a time in date order, then the latest file again (a rerun adds nothing).
 
-    Returns reports and late reports per day.
+    The feed is first written with a folder a file, so that each merge reads its
+    own.  Returns reports and late reports per day.
     """
-    table = f"{fresh_dir(spark, 'merge_late_pings')}/cleaned"
-    pings = read_pings(spark, data_dir)
+    root = fresh_dir(spark, "merge_late_pings")
+    table, pings = f"{root}/cleaned", read_pings(spark, data_dir)
+    write_table(pings, f"{root}/feed", ["source_file"])
+    pings = spark.read.schema(pings.schema).parquet(f"{root}/feed")
     files = pings.select("source_file", file_date("source_file").alias("day")).distinct().orderBy("day", "source_file").collect()
     for name in [f["source_file"] for f in files] + [f["source_file"] for f in files[-1:]]:
         loading.merge_reports(spark, pings.where(F.col("source_file") == name), table)

@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from omnibus.functions.timefmt import utc_date
-from omnibus.operators.sequences import mark_departures
-from omnibus.plans.loading import merge_reports, touched_partitions
+from omnibus.operators.sequences import merge_stop_summaries, summarize_stops
+from omnibus.plans.loading import feed_report_schema, merge_reports, touched_partitions
 from omnibus.schema import FEED_LINE_SCHEMA, PING_SCHEMA, REPORT_COLUMNS
 from omnibus.session import work_root
 from omnibus.sources import feed
@@ -113,10 +113,15 @@ def _append_changes(df: DataFrame, path: str, tag: str) -> None:
     df.withColumn("batch_tag", F.lit(tag)).withColumn("batch_no", F.lit(int(tag))).write.mode("append").parquet(path)
 
 
-def _latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that batches append to; empty if none has had anything to store."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def _latest(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
     """The newest change-log row of each key (a grouped ``max_by``, combined map-side)."""
-    changes = spark.read.parquet(path)
-    values = [c for c in changes.columns if c not in keys and c not in ("batch_tag", "batch_no")]
+    changes = _stored(spark, path, f"{schema}, batch_no int")
+    values = [c for c in changes.columns if c not in keys and c != "batch_no"]
     newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_no").alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
@@ -140,7 +145,8 @@ def stream_line_delay(spark: SparkSession, stream: DataFrame, root: str, availab
 
 
 def line_delay_result(spark: SparkSession, root: str) -> DataFrame:
-    hours = _latest(spark, _paths(root)["changes"], ["line_id", "service_date", "ts_hour"])
+    schema = "line_id int, service_date date, ts_hour int, n_pings bigint, sum_delay double"
+    hours = _latest(spark, _paths(root)["changes"], schema, ["line_id", "service_date", "ts_hour"])
     out = hours.groupBy("line_id", "service_date").agg(F.sum("n_pings").alias("n_pings"), F.sum("sum_delay").alias("_sum"))
     return out.select("line_id", "service_date", F.col("n_pings").cast("bigint"), (F.col("_sum") / F.col("n_pings")).alias("avg_delay"))
 
@@ -148,13 +154,13 @@ def line_delay_result(spark: SparkSession, root: str) -> DataFrame:
 # Busy lines
 
 
+STOP_HOUR: list[str] = ["service_date", "line_id", "stop_id", "ts_hour"]
+
+
 def _update_busy_lines(spark: SparkSession, paths: dict, touched: DataFrame, tag: str) -> None:
-    keys = touched.select("service_date", "line_id", "stop_id").distinct()
-    rows = _affected(spark, paths["cleaned"], keys).select(*REPORT_COLUMNS, "service_date")
-    per_stop = mark_departures(rows).groupBy("service_date", "line_id", "stop_id").agg(
-        F.count_if("is_departure").alias("n_stop_events")
-    )
-    _append_changes(per_stop, paths["changes"], tag)
+    # A summary per stop and hour: a batch reads the hours it touched, and no others of the day.
+    rows = _affected(spark, paths["cleaned"], touched.select(*STOP_HOUR).distinct())
+    _append_changes(summarize_stops(rows, "ts_hour"), paths["changes"], tag)
 
 
 def stream_busy_lines(spark: SparkSession, stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
@@ -163,8 +169,9 @@ def stream_busy_lines(spark: SparkSession, stream: DataFrame, root: str, availab
 
 
 def busy_lines_result(spark: SparkSession, root: str) -> DataFrame:
-    per_stop = _latest(spark, _paths(root)["changes"], ["service_date", "line_id", "stop_id"])
-    return per_stop.groupBy("line_id", "service_date").agg(F.sum("n_stop_events").cast("bigint").alias("n_stop_events"))
+    schema = "service_date date, line_id int, stop_id int, ts_hour int, first_at_stop int, last_at_stop int, n_departures bigint"
+    stops = merge_stop_summaries(_latest(spark, _paths(root)["changes"], schema, STOP_HOUR), "ts_hour")
+    return stops.groupBy("line_id", "service_date").agg(F.sum("n_departures").cast("bigint").alias("n_stop_events"))
 
 
 # Congestion times
@@ -181,7 +188,7 @@ def _update_congestion(spark: SparkSession, paths: dict, touched: DataFrame, tag
 
 
 def _congestion_log(spark: SparkSession, paths: dict) -> DataFrame:
-    return spark.read.schema("line_id int, ts timestamp, service_date date").parquet(paths["changes"])
+    return _stored(spark, paths["changes"], "line_id int, ts timestamp, service_date date")
 
 
 def stream_congestion_times(spark: SparkSession, stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
@@ -218,9 +225,10 @@ def stream_operator_vehicles(spark: SparkSession, stream: DataFrame, root: str,
 
 def operator_vehicles_result(spark: SparkSession, root: str) -> DataFrame:
     paths = _paths(root)
-    days = _latest(spark, paths["changes"], ["operator", "service_date", "ts_hour"])
+    schema = "operator string, service_date date, ts_hour int, n_pings bigint, sum_delay double"
+    days = _latest(spark, paths["changes"], schema, ["operator", "service_date", "ts_hour"])
     delay = days.groupBy("operator").agg((F.sum("sum_delay") / F.sum("n_pings")).alias("avg_delay"))
-    vehicles = spark.read.parquet(paths["vehicles"]).select("operator", "vehicle_id").distinct()
+    vehicles = _stored(spark, paths["vehicles"], "operator string, vehicle_id bigint").distinct()
     counts = vehicles.groupBy("operator").agg(F.count(F.lit(1)).alias("n_vehicles"))
     return counts.join(delay, "operator", "inner").select("operator", "n_vehicles", "avg_delay")
 
@@ -245,7 +253,8 @@ def stream_vehicle_positions(spark: SparkSession, stream: DataFrame, root: str,
 
 
 def vehicle_positions_result(spark: SparkSession, root: str) -> DataFrame:
-    return _latest_positions(spark.read.parquet(_paths(root)["changes"]))
+    fields = ", ".join(f"{c} {PING_SCHEMA[c].dataType.simpleString()}" for c in ["vehicle_id", *POSITION])
+    return _latest_positions(_stored(spark, _paths(root)["changes"], fields))
 
 
 # Feed ingestion
@@ -285,6 +294,7 @@ def stream_ingest_feed(spark: SparkSession, stream: DataFrame, root: str, availa
 def ingested_reports(spark: SparkSession, root: str) -> DataFrame:
     """Typed reports of logged batches, one row per feed line."""
     paths = _paths(root)
-    attempts = spark.read.parquet(paths["log"]).select("attempt")
-    rows = spark.read.parquet(paths["reports"]).join(attempts, "attempt", "left_semi")
+    attempts = _stored(spark, paths["log"], "attempt string")
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in feed_report_schema())
+    rows = _stored(spark, paths["reports"], f"{fields}, attempt string").join(attempts, "attempt", "left_semi")
     return rows.select("file_name", "line_no", *REPORT_COLUMNS)

@@ -13,7 +13,7 @@ import pytest
 from compare import diff, duckdb_result
 
 from omnibus.operators import sql as report_sql
-from omnibus.plans import feeds, reports, streams
+from omnibus.plans import feeds, reports, sql_functions, stored, streams
 from omnibus.sources import sql as feed_sql
 
 RENAMED = {"clean_pings": reports.clean_reports}
@@ -22,7 +22,7 @@ RENAMED = {"clean_pings": reports.clean_reports}
 def job(name):
     if name in RENAMED:
         return RENAMED[name]
-    for module in (reports, feeds, streams):
+    for module in (reports, feeds, streams, stored, sql_functions):
         if hasattr(module, name):
             return getattr(module, name)
     raise LookupError(name)
