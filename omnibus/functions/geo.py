@@ -13,9 +13,9 @@ def _c(x: Column | str) -> Column:
 
 
 def haversine_m(lon1: Column | str, lat1: Column | str, lon2: Column | str, lat2: Column | str) -> Column:
-    """Great-circle distance in metres between two lon/lat points (degrees)."""
+    """Great-circle distance in metres between two lon/lat points (degrees); NULL if one is missing."""
     phi1, phi2 = F.radians(_c(lat1)), F.radians(_c(lat2))
     dphi = phi2 - phi1
     dlmb = F.radians(_c(lon2)) - F.radians(_c(lon1))
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(phi1) * F.cos(phi2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    return F.when(a.isNotNull(), F.lit(2 * EARTH_RADIUS_M) * F.asin(F.least(F.lit(1.0), F.sqrt(a))))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from omnibus.operators import charts, profiling, sequences, service, timeseries, transit
 from omnibus.operators.cleaning import (
@@ -384,3 +385,28 @@ def timetable_adherence_run(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = reports.select("vehicle_journey_id", "line_id").distinct()
     write_table(runs.join(timetable, "vehicle_journey_id", "left_anti"), f"{out}/extra_runs")
     return service.adherence(kept)
+
+
+def connection_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return service.connection_reliability(read_table(spark, data_dir, "timetable"), complete(spark, data_dir))
+
+
+def run_delay_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return service.run_ledger(cleaned(spark, data_dir))
+
+
+def arrival_forecast(spark: SparkSession, data_dir: str, train_days: int = 22) -> DataFrame:
+    """Forecast how late a bus leaves its next ten stops, tested on the days after the first ``train_days``.
+
+    Saves the usual changes of lateness as ``changes``, for use on live reports.
+    """
+    timetable = read_table(spark, data_dir, "timetable")
+    out = fresh_dir(spark, "arrival_forecast")
+    cases = service.lateness_ahead(timetable, complete(spark, data_dir))
+    write_table(cases, f"{out}/cases")
+    cases = spark.read.schema(cases.schema).parquet(f"{out}/cases")
+    days = [r["service_date"] for r in timetable.select("service_date").distinct().orderBy("service_date").limit(train_days).collect()]
+    known = F.col("service_date").isin(days)
+    changes = service.mean_changes(cases.where(known))
+    write_table(changes, f"{out}/changes")
+    return service.compare_arrival_forecasts(cases.where(~known), spark.read.schema(changes.schema).parquet(f"{out}/changes"))

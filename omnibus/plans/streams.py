@@ -55,6 +55,12 @@ def stream_vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.vehicle_positions_result(spark, root)
 
 
+def stream_silent_runs(spark: SparkSession, data_dir: str, gap_s: int = 120) -> DataFrame:
+    root = fresh_dir(spark, "stream_silent_runs")
+    _run(jobs.stream_silent_runs(spark, jobs.read_ping_stream(spark, stream_source(data_dir, "pings")), root))
+    return jobs.silent_runs_result(spark, root, gap_s)
+
+
 def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "stream_ingest_feed")
     _run(jobs.stream_ingest_feed(spark, jobs.read_feed_stream(spark, stream_source(data_dir, "feed_lines")), root))

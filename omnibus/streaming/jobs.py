@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,6 +37,10 @@ from omnibus.sources import feed
 from omnibus.sources.sinks import append_table, path_exists
 
 
+#: Silences within an hour are kept from this length on.
+SHORTEST_SILENCE_S = 60
+
+
 def _paths(root: str) -> dict[str, str]:
     root = root.rstrip("/")
     return {
@@ -257,6 +261,51 @@ def vehicle_positions_result(spark: SparkSession, root: str) -> DataFrame:
     return _latest_positions(_stored(spark, _paths(root)["changes"], fields))
 
 
+# Silent runs
+
+RUN_HOUR: list[str] = ["vehicle_id", "vehicle_journey_id", "service_date", "ts_hour"]
+_MOMENT = "struct<ts:timestamp,stop_id:int,line_id:int>"
+
+
+def _update_silences(spark: SparkSession, paths: dict, touched: DataFrame, tag: str) -> None:
+    # Each run's distinct moments of an hour: its first, its last, and neighbours that lie far apart.
+    # The shortest gap that a reader may ask for decides what counts as far.
+    rows = _affected(spark, paths["cleaned"], touched.select(*RUN_HOUR).distinct())
+    moments = rows.groupBy(*RUN_HOUR, "ts").agg(F.max(F.struct("stop_id", "line_id")).alias("at"))
+    moments = moments.withColumn("moment", F.struct("ts", "at.stop_id", "at.line_id"))
+    following = F.lead("ts").over(Window.partitionBy(*RUN_HOUR).orderBy("ts"))
+    far = F.unix_micros("next_ts") - F.unix_micros("ts") > SHORTEST_SILENCE_S * 1_000_000
+    hours = moments.withColumn("next_ts", following).groupBy(*RUN_HOUR).agg(
+        F.min("ts").alias("first_ts"),
+        F.max("moment").alias("last"),
+        F.collect_list(F.when(far, F.struct("moment", "next_ts"))).alias("silences"),
+    )
+    _append_changes(hours, paths["changes"], tag)
+
+
+def stream_silent_runs(spark: SparkSession, stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+    """Watch for buses that fall silent in the middle of a run; late reports split, shorten or remove a silence."""
+    return _pings_query(spark, stream, root, _update_silences, available_now)
+
+
+def silent_runs_result(spark: SparkSession, root: str, gap_s: int = 120) -> DataFrame:
+    """Silences of more than ``gap_s`` seconds, within an hour or from one hour with reports to the next."""
+    if gap_s < SHORTEST_SILENCE_S:
+        raise ValueError(f"silences of up to {SHORTEST_SILENCE_S} seconds are not kept")
+    schema = (
+        "vehicle_id bigint, vehicle_journey_id bigint, service_date date, ts_hour int, "
+        f"first_ts timestamp, last {_MOMENT}, silences array<struct<moment:{_MOMENT},next_ts:timestamp>>"
+    )
+    hours = _latest(spark, _paths(root)["changes"], schema, RUN_HOUR)
+    later = F.lead("first_ts").over(Window.partitionBy(*RUN_HOUR[:2]).orderBy("service_date", "ts_hour"))
+    between = F.array(F.struct(F.col("last").alias("moment"), later.alias("next_ts")))
+    found = hours.withColumn("between", between).select(*RUN_HOUR[:2], F.inline(F.concat("silences", "between")))
+    silent_s = (F.unix_micros("next_ts") - F.unix_micros("moment.ts")) / 1e6
+    return found.select(
+        *RUN_HOUR[:2], F.col("moment.ts").alias("silent_from"), F.col("next_ts").alias("silent_to"), silent_s.alias("silent_s"), "moment.line_id", "moment.stop_id"
+    ).where(F.col("silent_s") > gap_s)
+
+
 # Feed ingestion
 
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
+
 import datetime as dt
 
 from omnibus.schema import FEED_LINE_SCHEMA
@@ -69,3 +73,24 @@ def test_raw_records_per_line_keeps_spellings_apart(spark):
     ]
     got = {r.line_text: r.n_lines for r in feed.raw_records_per_line(spark.createDataFrame(rows, FEED_LINE_SCHEMA)).collect()}
     assert got == {"": 1, "null": 1, "5": 2}
+
+
+def test_feed_folder_run_reads_every_file_and_never_overwrites(spark, scratch_dir):
+    from omnibus.plans.feeds import feed_folder_run
+    from omnibus.sources.sinks import ResultExistsError
+
+    # Invented feed files: one report in both, a broken line, an empty file.
+    line = "17384828{:02d}000000,402,1,04021001,2025-02-02,2,KV,{},12.7,45.4,192,5,3,7573,{}"
+    reports = [line.format(10, 0, 1), line.format(20, 1, 0), line.format(30, 1, 0)]
+    files = {"feed.20250202.000.csv": [*reports[:2], "broken", ""], "feed.20250203.000.csv": [reports[1], reports[2]], "feed.20250204.000.csv": []}
+    folder = f"{scratch_dir}/feed"
+    os.makedirs(folder)
+    for name, lines in files.items():
+        with open(f"{folder}/{name}", "w") as file:
+            file.writelines(text + "\n" for text in lines)
+    rows = feed_folder_run(spark, folder, f"{scratch_dir}/out").collect()
+    assert [(r.line_id, r.n_pings, r.n_files, r.avg_delay, r.n_congestions, r.n_stop_events) for r in rows] == [(402, 3, 2, 192.0, 2, 1)]
+    kept = spark.read.parquet(f"{scratch_dir}/out/quarantine").collect()
+    assert {(r.file_name, r.reason is None) for r in kept} == {("feed.20250202.000.csv", False)}
+    with pytest.raises(ResultExistsError):
+        feed_folder_run(spark, folder, f"{scratch_dir}/out")

@@ -110,3 +110,19 @@ def test_visit_across_midnight_is_two_days(spark):
     ]
     deps = sequences.stop_departures(clean_pings(frame(spark, rows))).collect()
     assert deps == []
+
+
+def test_run_ledger_by_hand(spark):
+    from omnibus.operators.service import run_ledger
+
+    # One duty of two runs; a degree of latitude is 111,195 m, and a report at 0/0 has no place.
+    rows = [
+        ping(0, 1, 5, 1, journey=1, delay=10, lat=45.0),
+        ping(10, 1, 5, 1, journey=1, delay=20, lon=0.0, lat=0.0),
+        ping(20, 1, 6, 1, journey=1, delay=30, lat=46.0),
+        ping(90, 1, 7, 1, journey=2, delay=5),
+    ]
+    found = {r.vehicle_journey_id: r for r in run_ledger(clean_pings(frame(spark, rows))).collect()}
+    assert (found[1].start_delay_s, found[1].end_delay_s, found[1].carried_delay_s) == (10, 30, None)
+    assert round(found[1].distance_m) == 111_195
+    assert (found[2].distance_m, found[2].carried_delay_s) == (0.0, 30)

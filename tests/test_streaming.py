@@ -98,3 +98,16 @@ def test_stream_ingest_matches_batch(spark, scratch_dir):
     got = sorted((r.file_name, r.line_no) for r in jobs.ingested_reports(spark, root).collect())
     want = sorted((r.file_name, r.line_no) for r in feed.ingest_feed_files(lines).collect())
     assert got == want and len(got) == 20
+
+
+def test_silences_are_corrected_by_late_reports(spark, scratch_dir):
+    # Silent from 60 s to 400 s and over the full hour; then a late report splits the first silence.
+    first = [ping(t, 3, 10, 1) for t in (0, 60, 400, 450, 3700)] + [ping(60, 3, 12, 1), ping(500, None, 9, 1)]
+    source, root = f"{scratch_dir}/incoming", f"{scratch_dir}/silent"
+    seen = []
+    for rows in (first, [ping(250, 3, 11, 1), ping(0, 3, 10, 1)]):
+        frame(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        run(jobs.stream_silent_runs(spark, jobs.read_ping_stream(spark, source), root))
+        seen.append(sorted((r.silent_s, r.stop_id) for r in jobs.silent_runs_result(spark, root).collect()))
+    assert seen == [[(340.0, 12), (3250.0, 10)], [(150.0, 11), (190.0, 12), (3250.0, 10)]]
+    assert jobs.silent_runs_result(spark, root, gap_s=200).count() == 1
