@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from pings import HAND_ROWS, frame
+from pings import HAND_ROWS, frame, ping
 
 from omnibus.operators import profiling, sequences, transit
 from omnibus.operators.cleaning import clean_pings, filter_operator, filter_operator_contains
