@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omnibus.llm import decontamination, mixing, quality, queries, simhash
-from omnibus.llm.words import read_documents, saved
+from omnibus.llm.words import read_documents, saved, small_batches
 
 
 def _key(docs: DataFrame) -> Column:
@@ -42,7 +42,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    groups = saved(simhash.near_duplicates(_keyed(docs), shingle_words=3, max_bits=2), "groups")
+    with small_batches(spark):
+        groups = saved(simhash.near_duplicates(_keyed(docs), shingle_words=3, max_bits=2), "groups")
     first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("n"))
     others = groups.where("doc_id != component_id").select("doc_id")
     kept = _without(docs, others)
@@ -52,7 +53,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark passage."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _without(docs, saved(decontamination.leaks(_keyed(docs), benchmark).select("doc_id").distinct(), "leaks"))
+    with small_batches(spark):
+        leaks = saved(decontamination.leaks(_keyed(docs), benchmark).select("doc_id").distinct(), "leaks")
+    return _without(docs, leaks)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

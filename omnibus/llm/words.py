@@ -8,6 +8,7 @@ form feed and carriage return.  :func:`words_of` splits a column in a plan,
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,21 @@ def with_python(df: DataFrame) -> DataFrame:
     return df
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """While this is open, jobs that start send Python workers so many rows at a time.
+
+    Spark's default of 10,000 whole texts can take hundreds of megabytes on both sides.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches of ``doc_id`` and ``text`` where the texts reach ``max_bytes``."""
     for batch in batches:
