@@ -151,7 +151,7 @@ def _repeated_anchors(corpus: DataFrame, width: int) -> DataFrame:
 
 
 def repeated_stretches(corpus: DataFrame, width: int) -> DataFrame:
-    """Each chunk's different stretches with a repeated anchor: the first place ``at``, all ``places``, and the text."""
+    """Each chunk's different stretches with a repeated anchor: the first place ``at`` and all ``places``."""
 
     def select(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         tables = []
@@ -172,7 +172,6 @@ def repeated_stretches(corpus: DataFrame, width: int) -> DataFrame:
             new[1:-1] = (anchor[1:] != anchor[:-1]) | (digest[1:] != digest[:-1])
             edges = np.flatnonzero(new)
             first = edges[:-1]
-            texts = [text[a : a + n].tobytes() if h else None for a, n, h in zip(at[first].tolist(), n_bytes[first].tolist(), digest[first].tolist())]
             table = pa.table(
                 {
                     "chunk": np.full(len(first), chunk),
@@ -181,18 +180,31 @@ def repeated_stretches(corpus: DataFrame, width: int) -> DataFrame:
                     "n_bytes": n_bytes[first],
                     "anchor": anchor[first],
                     "hash": digest[first],
-                    "text": pa.array(texts, pa.binary()),
                     "places": pa.ListArray.from_arrays(edges.astype(np.int32), at),
                 }
             )
-            tables.append(table.sort_by("at"))  # neighbours overlap, and compress well
+            tables.append(table)
         return pa.concat_tables(tables)
 
-    schema = "chunk long, doc_id long, at long, n_bytes long, anchor long, hash long, text binary, places array<bigint>"
+    schema = "chunk long, doc_id long, at long, n_bytes long, anchor long, hash long, places array<bigint>"
     pairs = with_python(corpus).groupBy("chunk").cogroup(_repeated_anchors(corpus, width).groupBy("chunk"))
     return saved(pairs.applyInArrow(select, schema), "stretches")
 
 
+def _with_texts(corpus: DataFrame, places: DataFrame) -> DataFrame:
+    """``places`` (``chunk``, ``at``, ``n_bytes`` and more) with the ``text`` that lies there."""
+    columns = [c for c in places.columns if c != "n_bytes"]
+
+    def read(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
+        wanted = right.sort_by("at")  # neighbours overlap, and compress well
+        spans = list(zip(wanted.column("at").to_pylist(), wanted.column("n_bytes").to_pylist()))
+        texts = [text[a : a + n].tobytes() for _, _, _, text in _read(left) for a, n in spans]
+        return wanted.select(columns).append_column("text", pa.array(texts, pa.binary()))
+
+    schema = ", ".join(f"{c} long" for c in columns) + ", text binary"
+    return with_python(corpus).groupBy("chunk").cogroup(places.groupBy("chunk")).applyInArrow(read, schema)
+
+
 def intervals(common: list[int], before: list[int], least: int) -> list[tuple[int, int, int]]:
     """Maximal repeats of an enhanced suffix array: ``(first, last, length)`` of their suffixes.
 
@@ -262,7 +274,7 @@ def _find_repeats(width: int):
     return find
 
 
-def maximal_repeats(stretched: DataFrame, width: int) -> DataFrame:
+def maximal_repeats(corpus: DataFrame, stretched: DataFrame, width: int) -> DataFrame:
     """Groups of equal strings of ``width`` bytes or more in :func:`repeated_stretches`, a row for each different text they lie in.
 
     ``repeat`` names the group.  It lies ``offset`` bytes into every place of the
@@ -276,8 +288,7 @@ def maximal_repeats(stretched: DataFrame, width: int) -> DataFrame:
         F.xxhash64(*STRETCH).alias("repeat"), "n_bytes", *STRETCH, F.lit(0).cast("long").alias("offset"), F.lit(True).alias("is_first")
     )
     several = texts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    compared = texts.join(several, "anchor").select("chunk", "at").join(stretched.drop("places", "n_bytes"), ["chunk", "at"])
-    compared = saved(compared, "compared")
+    compared = saved(_with_texts(corpus, texts.join(several, "anchor").select("doc_id", "chunk", "at", "n_bytes", *STRETCH)), "compared")
     part = F.pmod("anchor", F.lit(1 + compared.count() // COMPARED_TOGETHER))
     schema = "repeat long, n_bytes long, anchor long, hash long, offset long, is_first boolean"
     partly = with_python(compared).groupBy(part).applyInArrow(_find_repeats(width), schema)
@@ -310,7 +321,7 @@ def remove_repeats(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     """Every document's ``n_bytes``, ``n_removed``, ``n_spans``, the runs they form, and the bytes ``kept``."""
     corpus = pack(documents)
     stretched = repeated_stretches(corpus, width)
-    later = _later(maximal_repeats(stretched, width), stretched)
+    later = _later(maximal_repeats(corpus, stretched, width), stretched)
 
     def cut(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         tables = []

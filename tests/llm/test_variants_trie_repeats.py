@@ -153,8 +153,9 @@ def test_intervals_are_the_maximal_repeats():
 def test_every_place_of_a_repeat_is_listed(spark):
     shared = sentences(5, 40)[:150]
     df = documents(spark, [f"{c} {shared} {c}" for c in "abcd"])
-    stretched = byte_repeats.repeated_stretches(byte_repeats.pack(df), 100)
-    places = byte_repeats.occurrences(byte_repeats.maximal_repeats(stretched, 100), stretched)
+    corpus = byte_repeats.pack(df)
+    stretched = byte_repeats.repeated_stretches(corpus, 100)
+    places = byte_repeats.occurrences(byte_repeats.maximal_repeats(corpus, stretched, 100), stretched)
     groups = places.groupBy("repeat").agg({"*": "count", "is_first": "max", "n_bytes": "max"}).collect()
     assert groups and all(r["count(1)"] == 4 and r["max(is_first)"] for r in groups)
     assert places.where("is_first").count() == len(groups)
