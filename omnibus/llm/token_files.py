@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from omnibus.llm import range_coder
-from omnibus.llm.words import split_words, texts_of, with_python
+from omnibus.llm.words import slices, split_words, texts_of, with_python
 
 END_ID = 2
 #: A block ends with the document that brings it to this many ids.
@@ -90,7 +90,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
                 ["part", "block", "doc_ids", "n_tokens", "ids"],
             )
 
-        for batch in batches:
+        for batch in slices(batches):
             docs = batch.column(0).to_numpy(zero_copy_only=False)
             ids, lengths = encode_texts(batch.column(1), loaded, by_word, end_id)
             ends, start = np.cumsum(lengths), 0
