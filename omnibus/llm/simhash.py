@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omnibus.llm.components import components
-from omnibus.llm.words import saved, slices, texts_of, with_python
+from omnibus.llm.words import give_back, saved, slices, texts_of, with_python
 
 #: Bytes of text that a task turns into Python objects at a time, and shingles that it hashes at a time.
 TEXT_BYTES = 1_000_000
@@ -57,7 +57,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
             bits = np.array([fingerprint(t or b"", shingle_words) for t in texts], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(bits)], ["doc_id", "bits"])
 
-    return with_python(texts_of(documents)).mapInArrow(batches, "doc_id long, bits long")
+    return with_python(texts_of(documents)).mapInArrow(lambda parts: give_back(batches(parts)), "doc_id long, bits long")
 
 
 def variants(bits: str, radius: int):

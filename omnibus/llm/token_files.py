@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from omnibus.llm import range_coder
-from omnibus.llm.words import slices, split_words, texts_of, with_python
+from omnibus.llm.words import give_back, slices, split_words, texts_of, with_python
 
 END_ID = 2
 #: A block ends with the document that brings it to this many ids.
@@ -110,7 +110,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
         .repartitionByRange(1 + n_chars // TASK_CHARS, "doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
-    in_order.mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(path)
+    in_order.mapInArrow(lambda batches: give_back(blocks(batches)), BLOCK_SCHEMA).write.parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -141,4 +141,4 @@ def document_tokens(blocks: DataFrame) -> DataFrame:
                 columns = [docs, starts + start, lengths, sums]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return with_python(blocks.select("doc_ids", "n_tokens", "ids", "start")).mapInArrow(documents, schema)
+    return with_python(blocks.select("doc_ids", "n_tokens", "ids", "start")).mapInArrow(lambda batches: give_back(documents(batches)), schema)

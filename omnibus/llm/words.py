@@ -7,6 +7,7 @@ form feed and carriage return.  :func:`words_of` splits a column in a plan,
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -59,6 +60,18 @@ def with_python(df: DataFrame) -> DataFrame:
     return df
 
 
+def give_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass a task's results on, then return what it has freed to the system.
+
+    A Python worker waits for the next task with all the memory it ever took, beside other workers' tasks.
+    """
+    yield from batches
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)
+
+
 @contextmanager
 def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
     """While this is open, jobs that start send Python workers so many rows at a time.
