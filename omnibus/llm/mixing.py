@@ -123,7 +123,6 @@ def plan_copies(
     full = F.col("target") >= max_copies * F.col("source_size") * (1 - 1e-9)
     tilted = tilts(sizes, goals.where(~full), max_copies)
     solved = tilted.unionByName(goals.where(full).withColumn("tilt", F.lit(None).cast("double")))
-    n_docs = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     scaled = F.col("size") / F.col("source_size") * F.col("source_docs")
     rate = F.when(F.col("source_size") == 0, 1.0).otherwise(
         F.least(F.lit(float(max_copies)), F.coalesce(F.exp(F.least(F.col("tilt") * scaled, F.lit(50.0))), F.lit(float(max_copies))))
@@ -132,8 +131,8 @@ def plan_copies(
     rated = (
         sized.alias("d")
         .join(solved.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-        .select("d.*", "source_size", "target", rate.alias("rate"), mixed.alias("mixed"))
-        .withColumn("part", F.pmod("mixed", F.lit(1 + n_docs // ROUNDED_TOGETHER)))
+        .select("d.*", "source_size", "target", rate.alias("rate"), mixed.alias("mixed"), F.expr(f"1 + source_docs div {ROUNDED_TOGETHER}").alias("parts"))
+        .withColumn("part", F.pmod("mixed", "parts"))
     )
     together = Window.partitionBy("source", "part")
     run = together.orderBy("size", "mixed").rowsBetween(Window.unboundedPreceding, 0)

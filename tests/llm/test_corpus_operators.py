@@ -181,6 +181,16 @@ def test_mix_meets_targets_with_whole_copies(spark):
     assert mixed.count() == sum(r["copies"] for r in planned)
 
 
+def test_a_small_source_meets_its_target_among_many_documents(spark, monkeypatch):
+    # A dozen documents beside thousands: rounded alone, each would be taken or left whole.
+    monkeypatch.setattr(mixing, "ROUNDED_TOGETHER", 100)
+    rows = [(i, "a b", "en", "large", 1) for i in range(3000)] + [(i, "a b c d e", "en", "small", 1) for i in range(3000, 3012)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    planned = mixing.plan_copies(df, weights=(250, 1), share=0.4, max_copies=2).where("document.source = 'small'").collect()
+    target, taken = planned[0]["target"], sum(r["copies"] * r["size"] for r in planned)
+    assert 0 < target < 30 and abs(taken - target) <= 5
+
+
 def test_words_of_windows_seen_before_are_removed(spark):
     shared = sentences(11, 45)
     texts = [sentences(i, 80) for i in range(6)] + [shared + "a b c", "x y z " + shared + shared, sentences(2, 80), "q " * 70]
