@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from omnibus.llm.chunks import Chunk, chunks, read_chunks
@@ -33,11 +33,13 @@ MIN_SHARE = 2e-4
 ENDINGS = 512
 #: Words that training documents have this often choose a class of their own.
 MIN_COUNT = 5
-#: About as many rows of neighbours as a task takes to choose classes.
-CHOSEN_TOGETHER = 500_000
+#: About as many words of chunks as a task takes to choose classes.
+CHOSEN_TOGETHER = 200_000
+#: Chunks whose counts of neighbours a task adds up.
+ADDED_TOGETHER = 1000
 CLASSES = 64
 SMALL = 0.1
-NEIGHBOURS = ["chunk", "code", "word_id", "beside", "often"]
+COUNTS = "ids array<long>, sizes array<int>, beside array<short>, often array<long>"
 
 
 def is_held_out(doc_ids: np.ndarray) -> np.ndarray:
@@ -185,94 +187,158 @@ def cluster(pairs: DataFrame, n_items: int, n_classes: int = CLASSES, rounds: in
     return kept
 
 
+def _flat(rows: pa.Table, name: str) -> np.ndarray:
+    """A column of lists as one array."""
+    return rows.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
+
+
+def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    """``values`` as lists that stop at ``ends``."""
+    return pa.ListArray.from_arrays(np.concatenate(([0], ends)).astype(np.int32), pa.array(values))
+
+
+def _packed(words: DataFrame, parts: int) -> DataFrame:
+    """Words of chunks, as lists for each chunk and part of all words.
+
+    A row a word would cost far more than what is done with it.
+    """
+    part = F.pmod("word_id", F.lit(parts)).cast("int").alias("part")
+    listed = words.groupBy("chunk", part).agg(F.collect_list(F.struct("code", "word_id", "n")).alias("w"))
+    no_class = F.transform("w", lambda w: F.lit(-1).cast("short"))
+    return listed.select(
+        "chunk", "part", F.col("w.code").alias("codes"), F.col("w.word_id").alias("ids"), F.col("w.n").alias("n"), no_class.alias("classes")
+    )
+
+
 def _word_classes(chunk: Chunk, chosen: pa.Table, items: _Items, classes: np.ndarray) -> np.ndarray:
     """The class of each of a chunk's words: the ``chosen`` one, or its item's where that is -1 or missing."""
-    found, own = classes[items.of(chunk.words)], chosen.column("class").to_numpy()
-    found[chosen.column("code").to_numpy()[own >= 0]] = own[own >= 0]
+    found, own = classes[items.of(chunk.words)], _flat(chosen, "classes")
+    found[_flat(chosen, "codes")[own >= 0]] = own[own >= 0]
     return found
 
 
 def _neighbours(corpus: DataFrame, words: DataFrame, items: _Items, classes: np.ndarray, n_classes: int) -> DataFrame:
     """How ``often`` each class stands before (``beside`` = class) and after (``n_classes`` more) each of a chunk's ``words``.
 
-    A row with ``code`` -1 has how often each class follows each in the chunk.
+    ``sizes`` has how many such counts each word has.  A row with ``part`` -1 has
+    how often each class follows each in the chunk.
     """
+    width = 2 * n_classes
 
     def count(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         results = []
         for chunk in read_chunks(iter(left.to_batches())):
-            codes, width = right.column("code").to_numpy(), 2 * n_classes
-            row = np.full(len(chunk.words), -1)
+            codes, ids = _flat(right, "codes"), _flat(right, "ids")
+            row = np.full(len(chunk.words), -1, np.int32 if len(codes) * width < 2**31 else np.int64)
             row[codes] = np.arange(len(codes))
             row = _sequence(chunk, row, -1)
-            group = _sequence(chunk, _word_classes(chunk, right, items, classes), classes[0])
-            before = np.concatenate((classes[:1], group[:-1]))
+            group = _sequence(chunk, _word_classes(chunk, right, items, classes), classes[0]).astype(row.dtype)
+            before = np.concatenate((classes[:1], group[:-1])).astype(row.dtype)
             training = np.repeat(~is_held_out(chunk.doc_ids), chunk.n_words + 1)
             table = np.bincount((before * n_classes + group)[training], minlength=n_classes**2)
             at = np.flatnonzero(training & (row >= 0))
             keys = np.concatenate((row[at] * width + before[at], row[at] * width + n_classes + group[at + 1]))
             keys, often = np.unique(keys, return_counts=True)
-            ends = np.append(np.searchsorted(keys, np.arange(len(codes) + 1) * width), [len(keys)]).astype(np.int32)
-            # The last row is the chunk's table: no class beside, and all its counts.
-            beside = pa.ListArray.from_arrays(ends, pa.array((keys % width).astype(np.int16)))
-            often_ends = np.append(ends[:-1], np.int32(len(keys) + len(table)))
-            often = pa.ListArray.from_arrays(often_ends, pa.array(np.concatenate((often, table)).astype(np.int64)))
-            word_ids = np.append(right.column("word_id").to_numpy(), 0)
-            columns = np.full(len(codes) + 1, chunk.number), np.append(codes, -1).astype(np.int32), word_ids, beside, often
-            results.append(pa.table([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], NEIGHBOURS))
+            sizes = np.bincount(keys // width, minlength=len(codes)).astype(np.int32)
+            words_to = np.cumsum(right.column("codes").combine_chunks().value_lengths().to_numpy())
+            counts_to = np.concatenate(([0], np.cumsum(sizes)))[words_to]
+            # The last row is the chunk's table: no words, and all its counts.
+            words_to, often_to = np.append(words_to, len(codes)), np.append(counts_to, len(keys) + len(table))
+            columns = {
+                "chunk": np.full(len(words_to), chunk.number),
+                "part": np.append(right.column("part").to_numpy(), -1).astype(np.int32),
+                "codes": _lists(codes, words_to),
+                "ids": _lists(ids, words_to),
+                "sizes": _lists(sizes, words_to),
+                "beside": _lists((keys % width).astype(np.int16), np.append(counts_to, len(keys))),
+                "often": _lists(np.concatenate((often, table)).astype(np.int64), often_to),
+            }
+            results.append(pa.table(columns))
         return pa.concat_tables(results)
 
-    schema = "chunk long, code int, word_id long, beside array<short>, often array<long>"
     pairs = with_python(corpus).groupBy("chunk").cogroup(words.groupBy("chunk"))
+    schema = f"chunk long, part int, codes array<int>, {COUNTS}"
     return saved(pairs.applyInArrow(count, schema), "neighbours")
 
 
-def _choose(neighbours: DataFrame, table: np.ndarray) -> DataFrame:
-    """The class in which each word is likeliest between its neighbours, in every chunk that has the word.
+def _summed(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different words of some :func:`_neighbours`, in order, and the sums of their counts."""
+    ids, word = np.unique(_flat(rows, "ids"), return_inverse=True)
+    keys = np.repeat(word, _flat(rows, "sizes")) * width + _flat(rows, "beside")
+    return ids, np.bincount(keys, _flat(rows, "often"), len(ids) * width).reshape(-1, width)
+
+
+def _choose(neighbours: DataFrame, table: np.ndarray, groups: int) -> DataFrame:
+    """The class in which each word is likeliest between its neighbours in all chunks: one row a part.
 
-    ``first`` marks one row of each word.
+    Chunks are first added up in ``groups``, so that no task takes a common word's counts from all of them.
     """
     n_classes, follows = len(table), _follows(table)
     sizes = np.log10(table.sum(axis=0) + SMALL)
 
-    def choose(rows: pa.Table) -> pa.Table:
-        ids, first, word = np.unique(rows.column("word_id").to_numpy(), return_index=True, return_inverse=True)
-        beside, often = rows.column("beside").combine_chunks(), rows.column("often").combine_chunks()
-        keys = np.repeat(word, beside.value_lengths().to_numpy()) * 2 * n_classes + beside.flatten().to_numpy()
-        sums = np.bincount(keys, often.flatten().to_numpy(), len(ids) * 2 * n_classes).reshape(-1, 2 * n_classes)
+    def add(key: tuple, rows: pa.Table) -> pa.Table:
+        ids, sums = _summed(rows, 2 * n_classes)
+        word, beside = np.nonzero(sums)
+        often, counts = sums[word, beside].astype(np.int64), np.bincount(word, minlength=len(ids)).astype(np.int32)
+        lists = {"ids": ids, "sizes": counts, "beside": beside.astype(np.int16), "often": often}
+        return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), **{k: _lists(v, [len(v)]) for k, v in lists.items()}})
+
+    def choose(key: tuple, rows: pa.Table) -> pa.Table:
+        ids, sums = _summed(rows, 2 * n_classes)
         before, after = sums[:, :n_classes], sums[:, n_classes:]
-        n = after.sum(axis=1)
-        best = np.argmax(before @ follows + after @ follows.T - n[:, None] * sizes, axis=1)
-        columns = {"n": n.astype(np.int64)[word], "class": best.astype(np.int32)[word], "first": np.isin(np.arange(len(word)), first)}
-        return pa.table({**{c: rows.column(c) for c in ("chunk", "code", "word_id")}, **columns})
+        best = np.argmax(before @ follows + after @ follows.T - after.sum(axis=1, keepdims=True) * sizes, axis=1)
+        lists = {"ids": ids, "classes": best.astype(np.int16)}
+        return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), **{k: _lists(v, [len(v)]) for k, v in lists.items()}})
+
+    counts = neighbours.where("part >= 0").select("chunk", "part", "ids", "sizes", "beside", "often")
+    if groups > 1:
+        counts = counts.groupBy("part", _group(groups)).applyInArrow(add, f"part int, {COUNTS}")
+    return saved(counts.groupBy("part").applyInArrow(choose, "part int, ids array<long>, classes array<short>"), "word-classes")
+
+
+def _group(groups: int) -> Column:
+    return F.pmod(F.xxhash64("chunk"), F.lit(groups)).cast("int").alias("group")
+
+
+def _given(words: DataFrame, chosen: DataFrame, groups: int) -> DataFrame:
+    """The ``words`` of every chunk with the classes ``chosen`` for them."""
+
+    def give(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
+        place = np.searchsorted(_flat(right, "ids"), _flat(left, "ids"))
+        ends = np.cumsum(left.column("ids").combine_chunks().value_lengths().to_numpy())
+        columns = left.select(["chunk", "part", "codes", "ids", "n"])
+        return columns.append_column("classes", _lists(_flat(right, "classes")[place], ends))
 
-    words = neighbours.where("code >= 0")
-    part = F.pmod("word_id", F.lit(1 + words.count() // CHOSEN_TOGETHER))
-    schema = "chunk long, code int, word_id long, n long, class int, first boolean"
-    return saved(words.groupBy(part).applyInArrow(choose, schema), "word-classes")
+    everywhere = chosen.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    both = words.withColumn("group", _group(groups)).groupBy("part", "group").cogroup(everywhere.groupBy("part", "group"))
+    return saved(both.applyInArrow(give, words.schema), "chunk-classes")
 
 
 def refine(
     corpus: DataFrame, words: DataFrame, items: _Items, classes: np.ndarray, table: np.ndarray, rounds: int = 8
-) -> tuple[DataFrame, np.ndarray]:
-    """The class of each of ``words`` by its own neighbours, and how often each class follows each.
+) -> tuple[DataFrame, DataFrame, np.ndarray]:
+    """Give each of the :func:`_packed` ``words`` a class by its own neighbours.
 
-    Starts with the items' ``classes``, whose bigrams ``table`` counts, and goes
-    on until the likelihood of the class bigrams rises by less than a thousandth.
+    Returns the words of every chunk with their classes, the class of every
+    different word, and how often each class follows each.  Starts with the
+    items' ``classes``, whose bigrams ``table`` counts, and goes on until the
+    likelihood of the class bigrams rises by less than a thousandth.
     """
     n_classes, best, kept = len(table), -np.inf, None
-    found = _neighbours(corpus, words.withColumn("class", F.lit(-1)), items, classes, n_classes)
+    groups = 1 + corpus.count() // ADDED_TOGETHER
+    found = _neighbours(corpus, words, items, classes, n_classes)
     for _ in range(rounds):
-        chosen = _choose(found, table)
-        found = _neighbours(corpus, chosen, items, classes, n_classes)
-        counts = found.where("code < 0").select(F.posexplode("often").alias("pair", "n")).groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+        chosen = _choose(found, table, groups)
+        given = _given(words, chosen, groups)
+        found = _neighbours(corpus, given, items, classes, n_classes)
+        counts = found.where("part < 0").select(F.posexplode("often").alias("pair", "n")).groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
         table = np.zeros(n_classes**2)
         table[counts.column("pair").to_numpy()] = counts.column("n").to_numpy()
         table = table.reshape(n_classes, n_classes)
         value = _bigram_likelihood(table)
         if value <= best * (1 - 1e-3 * np.sign(best)):
             break
-        best, kept = value, (chosen, table)
+        best, kept = value, (given, chosen, table)
     return kept
 
 
@@ -293,13 +359,15 @@ def score(documents: DataFrame, n_classes: int = CLASSES) -> DataFrame:
     items = _Items([r["word"] for r in frequent.collect()])
     classes, pairs = cluster(_item_pairs(corpus, items), items.size, n_classes)
 
-    chosen, pairs = refine(corpus, counts.where(F.col("n") >= MIN_COUNT).select("chunk", "code", "word_id"), items, classes, pairs)
+    parts = 1 + counts.count() // CHOSEN_TOGETHER
+    common = saved(_packed(counts.where(F.col("n") >= MIN_COUNT), parts), "common-words")
+    given, chosen, pairs = refine(corpus, common, items, classes, pairs)
 
     rare = counts.where(F.col("n") < MIN_COUNT)
     types = np.zeros(n_classes)
     for row in items.joined(rare.where("word is not null and n > 0")).groupBy("item").count().collect():  # one row an item
         types[classes[row["item"]]] += row["count"]
-    for row in chosen.where("first").groupBy("class").count().collect():  # one row a class
+    for row in chosen.select(F.explode("classes").alias("class")).groupBy("class").count().collect():  # one row a class
         types[row["class"]] += row["count"]
     types[classes[0]] += n_texts > 0
     sizes, follows = pairs.sum(axis=0), _follows(pairs)
@@ -310,7 +378,7 @@ def score(documents: DataFrame, n_classes: int = CLASSES) -> DataFrame:
         results = []
         for chunk in read_chunks(iter(left.to_batches())):
             n = np.zeros(len(chunk.words))
-            n[right.column("code").to_numpy()] = right.column("n").to_numpy()
+            n[_flat(right, "codes")] = _flat(right, "n")
             group = _sequence(chunk, _word_classes(chunk, right, items, classes), classes[0])
             seen = _sequence(chunk, n, n_texts)
             before = np.concatenate((classes[:1], group[:-1]))
@@ -332,5 +400,5 @@ def score(documents: DataFrame, n_classes: int = CLASSES) -> DataFrame:
         return pa.concat_tables(results)
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    numbers = rare.select("chunk", "code", "n", F.lit(-1).alias("class")).union(chosen.select("chunk", "code", "n", "class"))
+    numbers = _packed(rare, 1).union(given)
     return with_python(corpus).groupBy("chunk").cogroup(numbers.groupBy("chunk")).applyInArrow(add_up, schema)
