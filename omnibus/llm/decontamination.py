@@ -6,8 +6,9 @@ a passage whose sentences were rearranged is caught too.  Runs of a fixed number
 of words are joined by their rolling hash; the longest match is marked first,
 and what is left of the others is tried again until no run long enough remains.
 
-Words are compared without case and punctuation.  A null text has no words.  An
-item of fewer words than the shortest tile is never found.  Repeated documents
+Words are compared without case and punctuation.  An item of fewer words than
+the shortest tile has to occur whole.  A null text has no words, and an item
+without words is never found.  Repeated documents
 and items are compared one by one; columns other than ``doc_id``, ``text`` and
 ``item_id`` take no part.  Without documents or items there are no leaks.
 """
@@ -114,29 +115,34 @@ def _leaks_of(documents: DataFrame, items: pa.Table, width: int, min_coverage: f
     item_starts = np.concatenate(([0], item_ends[:-1])).astype(np.int64)
     sizes = item_ends - item_starts
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    runs = run_hashes(item_words, width)
-    inside = owner[: len(runs)] == owner[width - 1 :] if len(runs) else np.zeros(0, bool)
-    places = np.flatnonzero(inside)
-    places = places[np.argsort(runs[places], kind="stable")]
-    keys = runs[places]
+    lookups = []  # shorter items are looked up by all their words, the others by every run
+    for words_each in sorted({width, *sizes[(sizes > 0) & (sizes < width)].tolist()}):
+        wanted = sizes >= width if words_each == width else sizes == words_each
+        runs = run_hashes(item_words, words_each)
+        inside = (owner[: len(runs)] == owner[words_each - 1 :]) & wanted[owner[: len(runs)]] if len(runs) else np.zeros(0, bool)
+        places = np.flatnonzero(inside)
+        places = places[np.argsort(runs[places], kind="stable")]
+        if len(places):
+            lookups.append((words_each, runs[places], places))
     ids = items.column("item_id").to_pylist()
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             ends, words = plain_words(part.column(1))
-            hashes = run_hashes(words, width)
-            first = np.searchsorted(keys, hashes, "left")
-            hits = np.flatnonzero((first < len(keys)) & (keys[np.minimum(first, len(keys) - 1)] == hashes)) if len(keys) else []
             shared = defaultdict(list)
-            for at, document in zip(hits, np.searchsorted(ends, hits, "right")):
-                if at + width > ends[document]:
-                    continue
-                start = ends[document - 1] if document else 0
-                for place in places[first[at] : np.searchsorted(keys, hashes[at], "right")]:
-                    shared[document, owner[place]].append((int(place - item_starts[owner[place]]), int(at - start)))
+            for words_each, keys, places in lookups:
+                hashes = run_hashes(words, words_each)
+                first = np.searchsorted(keys, hashes, "left")
+                hits = np.flatnonzero((first < len(keys)) & (keys[np.minimum(first, len(keys) - 1)] == hashes))
+                for at, document in zip(hits, np.searchsorted(ends, hits, "right")):
+                    if at + words_each > ends[document]:
+                        continue
+                    start = ends[document - 1] if document else 0
+                    for place in places[first[at] : np.searchsorted(keys, hashes[at], "right")]:
+                        shared[document, owner[place]].append((int(place - item_starts[owner[place]]), int(at - start)))
             rows = []
             for (document, item), pairs in shared.items():
-                found = tiles(pairs, width)
+                found = tiles(pairs, min(width, int(sizes[item])))
                 covered = sum(length for *_, length in found)
                 if covered >= min_coverage * sizes[item]:
                     row = (part.column(0)[document].as_py(), ids[item], len(found), covered, int(sizes[item]))

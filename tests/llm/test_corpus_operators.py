@@ -79,9 +79,12 @@ def test_reordered_and_shouted_benchmark_passages_leak(spark):
         f"{first.upper()}!! {second.upper()}!!",
         None,
         "too short",
+        "Far TOO, short!",
+        "short too",
+        "too",
     ]
     found = decontamination.leaks(documents(spark, texts), benchmark).collect()
-    assert {(r["doc_id"], r["item_id"], r["matched_words"]) for r in found} == {(0, 1, 14), (1, 1, 14), (3, 1, 14)}
+    assert {(r["doc_id"], r["item_id"], r["matched_words"]) for r in found} == {(0, 1, 14), (1, 1, 14), (3, 1, 14), (5, 2, 2), (6, 2, 2)}
     assert decontamination.leaks(no_documents(spark), benchmark).collect() == []
     assert decontamination.leaks(documents(spark, texts), benchmark.limit(0)).collect() == []
 
