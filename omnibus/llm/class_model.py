@@ -22,11 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from omnibus.llm.chunks import Chunk, chunks, read_chunks
-from omnibus.llm.words import saved, with_python
+from omnibus.llm.words import freed_shuffles, passing, saved, with_python
 
 #: Share of all tokens from which a word is an item of its own: at most 1 / MIN_SHARE are.
 MIN_SHARE = 2e-4
@@ -76,16 +77,21 @@ class _Items:
     """Items of a chunk's words: 0 is the end token, then frequent words, then endings."""
 
     def __init__(self, frequent: list[str]) -> None:
-        self.frequent = {word: i + 1 for i, word in enumerate(frequent)}
+        self.frequent = pa.array(frequent, pa.string())
         self.size = 1 + len(frequent) + ENDINGS
 
     def of(self, words: list[str]) -> np.ndarray:
-        endings, find = 1 + len(self.frequent), self.frequent.get
-        return np.array([find(w) or endings + zlib.crc32(w[-2:].encode()) % ENDINGS for w in words], np.int64)
+        words = pa.array(words, pa.string())
+        endings = pc.utf8_slice_codeunits(words, -2).dictionary_encode()
+        numbers = np.array([zlib.crc32(e.encode()) % ENDINGS for e in endings.dictionary.to_pylist()], np.int64)
+        place = pc.fill_null(pc.index_in(words, self.frequent), -1).to_numpy(zero_copy_only=False)
+        return np.where(place >= 0, place, len(self.frequent) + numbers[endings.indices.to_numpy()]) + 1
 
     def joined(self, vocabulary: DataFrame) -> DataFrame:
         """``vocabulary`` with the ``item`` of each ``word``."""
-        known = vocabulary.sparkSession.createDataFrame(list(self.frequent.items()), "word string, frequent int")
+        known = vocabulary.sparkSession.createDataFrame(
+            [(word, i + 1) for i, word in enumerate(self.frequent.to_pylist())], "word string, frequent int"
+        )
         ending = F.crc32(F.encode(F.substring("word", -2, 2), "UTF-8")) % ENDINGS + 1 + len(self.frequent)
         # At most 1 / MIN_SHARE words are frequent, so they may be sent to every task.
         return vocabulary.join(F.broadcast(known), "word", "left").withColumn("item", F.coalesce("frequent", ending))
@@ -258,7 +264,7 @@ def _neighbours(corpus: DataFrame, words: DataFrame, items: _Items, classes: np.
 
     pairs = with_python(corpus).groupBy("chunk").cogroup(words.groupBy("chunk"))
     schema = f"chunk long, part int, codes array<int>, {COUNTS}"
-    return saved(pairs.applyInArrow(count, schema), "neighbours")
+    return pairs.applyInArrow(count, schema)
 
 
 def _summed(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -300,7 +306,7 @@ def _group(groups: int) -> Column:
     return F.pmod(F.xxhash64("chunk"), F.lit(groups)).cast("int").alias("group")
 
 
-def _given(words: DataFrame, chosen: DataFrame, groups: int) -> DataFrame:
+def with_classes(words: DataFrame, chosen: DataFrame, groups: int) -> DataFrame:
     """The ``words`` of every chunk with the classes ``chosen`` for them."""
 
     def give(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
@@ -311,34 +317,33 @@ def _given(words: DataFrame, chosen: DataFrame, groups: int) -> DataFrame:
 
     everywhere = chosen.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     both = words.withColumn("group", _group(groups)).groupBy("part", "group").cogroup(everywhere.groupBy("part", "group"))
-    return saved(both.applyInArrow(give, words.schema), "chunk-classes")
+    return both.applyInArrow(give, words.schema)
 
 
 def refine(
-    corpus: DataFrame, words: DataFrame, items: _Items, classes: np.ndarray, table: np.ndarray, rounds: int = 8
-) -> tuple[DataFrame, DataFrame, np.ndarray]:
-    """Give each of the :func:`_packed` ``words`` a class by its own neighbours.
-
-    Returns the words of every chunk with their classes, the class of every
-    different word, and how often each class follows each.  Starts with the
-    items' ``classes``, whose bigrams ``table`` counts, and goes on until the
-    likelihood of the class bigrams rises by less than a thousandth.
+    corpus: DataFrame, words: DataFrame, items: _Items, classes: np.ndarray, groups: int, n_classes: int, rounds: int = 8
+) -> tuple[DataFrame, np.ndarray]:
+    """The class of each of the :func:`_packed` ``words`` by its own neighbours, and how often each class follows each.
+
+    Starts with the items' ``classes`` and goes on until the likelihood of the
+    class bigrams rises by less than a thousandth.
     """
-    n_classes, best, kept = len(table), -np.inf, None
-    groups = 1 + corpus.count() // ADDED_TOGETHER
-    found = _neighbours(corpus, words, items, classes, n_classes)
-    for _ in range(rounds):
-        chosen = _choose(found, table, groups)
-        given = _given(words, chosen, groups)
-        found = _neighbours(corpus, given, items, classes, n_classes)
-        counts = found.where("part < 0").select(F.posexplode("often").alias("pair", "n")).groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-        table = np.zeros(n_classes**2)
-        table[counts.column("pair").to_numpy()] = counts.column("n").to_numpy()
-        table = table.reshape(n_classes, n_classes)
-        value = _bigram_likelihood(table)
-        if value <= best * (1 - 1e-3 * np.sign(best)):
-            break
-        best, kept = value, (given, chosen, table)
+    given, chosen, best, kept = words, None, -np.inf, None
+    for done in range(rounds + 1):
+        with passing(_neighbours(corpus, given, items, classes, n_classes), "neighbours") as found:
+            pairs = found.where("part < 0").select(F.posexplode("often").alias("pair", "n"))
+            counts = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+            table = np.zeros(n_classes**2)
+            table[counts.column("pair").to_numpy()] = counts.column("n").to_numpy()
+            table = table.reshape(n_classes, n_classes)
+            if chosen is not None:
+                value = _bigram_likelihood(table)
+                if value <= best * (1 - 1e-3 * np.sign(best)):
+                    break
+                best, kept = value, (chosen, table)
+            if done < rounds:
+                chosen = _choose(found, table, groups)
+                given = with_classes(words, chosen, groups)
     return kept
 
 
@@ -348,8 +353,9 @@ def score(documents: DataFrame, n_classes: int = CLASSES) -> DataFrame:
     ``score`` is the model's, ``base_score`` that of a word's smoothed share of
     all tokens.  ``held_out`` documents take no part in learning.
     """
-    corpus = chunks(documents, lower=True)
-    counts = _word_counts(corpus)
+    corpus, spark = chunks(documents, lower=True), documents.sparkSession
+    with freed_shuffles(spark):
+        counts = _word_counts(corpus)
     vocabulary = counts.where("word is not null and n > 0")
     training = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 10 != 0
     n_texts = corpus.select(F.explode("doc_ids").alias("doc_id")).where(training).count()
@@ -357,11 +363,13 @@ def score(documents: DataFrame, n_classes: int = CLASSES) -> DataFrame:
     n_tokens, n_types = n_words + n_texts, n_distinct + (n_texts > 0)
     frequent = vocabulary.where(F.col("n") >= max(1.0, MIN_SHARE * n_tokens)).orderBy(F.desc("n"), "word").select("word")
     items = _Items([r["word"] for r in frequent.collect()])
-    classes, pairs = cluster(_item_pairs(corpus, items), items.size, n_classes)
+    classes, _ = cluster(_item_pairs(corpus, items), items.size, n_classes)
 
     parts = 1 + counts.count() // CHOSEN_TOGETHER
-    common = saved(_packed(counts.where(F.col("n") >= MIN_COUNT), parts), "common-words")
-    given, chosen, pairs = refine(corpus, common, items, classes, pairs)
+    with freed_shuffles(spark):
+        common = saved(_packed(counts.where(F.col("n") >= MIN_COUNT), parts), "common-words")
+        groups = 1 + corpus.count() // ADDED_TOGETHER
+        chosen, pairs = refine(corpus, common, items, classes, groups, n_classes)
 
     rare = counts.where(F.col("n") < MIN_COUNT)
     types = np.zeros(n_classes)
@@ -400,5 +408,5 @@ def score(documents: DataFrame, n_classes: int = CLASSES) -> DataFrame:
         return pa.concat_tables(results)
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    numbers = _packed(rare, 1).union(given)
+    numbers = _packed(rare, 1).union(with_classes(common, chosen, groups))
     return with_python(corpus).groupBy("chunk").cogroup(numbers.groupBy("chunk")).applyInArrow(add_up, schema)
