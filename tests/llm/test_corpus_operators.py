@@ -37,7 +37,8 @@ def test_class_model_beats_word_counts_on_texts_it_has_not_seen(spark):
     assert gain > 0.15
 
 
-def test_class_model_learns_classes_of_words_that_are_a_tiny_share(spark):
+def test_class_model_learns_classes_of_words_that_are_a_tiny_share(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "ADDED_TOGETHER", 1)  # several groups of chunks
     # Two made-up languages: rare words stand between frequent ones of their language, and all end alike.
     rng = random.Random(4)
     word = lambda language: f"{language}{rng.randrange(20)} {language}{rng.randrange(20)} {language}{rng.randrange(4000)}xx"
