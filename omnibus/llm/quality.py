@@ -28,20 +28,24 @@ SYMBOLS = "#*$%&|<>"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 #: A rule's ratio, the value from which it votes, and the verdict it votes for.
+#: Every kind of bad text has several rules that look at different signs of it, since their
+#: accuracies can only be estimated where they vote on the same documents.
 RULES: dict[str, tuple[str, str, float, str]] = {
-    "many_symbols": ("n_symbols", "n_words", 0.3, "bad"),
-    "many_exclamations": ("n_exclamations", "n_words", 0.3, "bad"),
-    "shouted_lines": ("n_shouted_lines", "n_lines", 0.5, "bad"),
-    "odd_word_length": ("abs(word_chars - 6.5 * n_words)", "n_words", 8.0, "bad"),
-    "repeated_lines": ("n_dup_lines", "n_lines", 0.4, "bad"),
-    "repeated_words": ("n_repeat_words", "n_words", 0.3, "bad"),
-    "ended_sentences": ("n_periods", "n_words", 0.03, "good"),
+    "many_symbols": ("n_symbols", "n_words", 0.1, "bad"),
+    "much_punctuation": ("n_other_chars", "word_chars", 0.15, "bad"),
+    "bare_symbols": ("n_bare_symbols", "n_words", 0.2, "bad"),
+    "many_exclamations": ("n_exclamations", "n_words", 0.1, "bad"),
+    "many_capitals": ("n_capitals", "word_chars", 0.2, "bad"),
+    "shouted_lines": ("n_shouted_lines", "n_lines", 0.2, "bad"),
+    "odd_word_length": ("abs(word_chars - 6.5 * n_words)", "n_words", 3.5, "bad"),
+    "repeated_lines": ("n_dup_lines", "n_lines", 0.3, "bad"),
+    "repeated_words": ("n_repeat_words", "n_words", 0.15, "bad"),
+    "ended_sentences": ("n_periods", "n_words", 0.05, "good"),
+    "short_words": ("n_short_words", "n_words", 0.25, "good"),
+    "plain_words": ("word_chars - n_other_chars - n_capitals", "word_chars", 0.9, "good"),
 }
 #: Chances to vote on a good and on a bad document that a rule starts from, by its verdict.
-PRIOR = {"bad": (0.002, 0.3), "good": (0.6, 0.5)}
-#: A rule's vote for bad is taken to hit at most this share of good documents; without the
-#: bound, a kind of bad text that only one rule knows would be explained as good text.
-MAX_FALSE_ALARM = 0.002
+PRIOR = {"bad": (0.05, 0.4), "good": (0.8, 0.4)}
 Rules = Mapping[str, tuple[str, str, float, str]]
 
 
@@ -81,6 +85,10 @@ def measure(documents: DataFrame) -> DataFrame:
         F.size(F.filter("lines", lambda x: (F.upper(x) == x) & (F.lower(x) != x))).alias("n_shouted_lines"),
         _count(F.col("text"), "!").alias("n_exclamations"),
         _count(F.col("text"), ".").alias("n_periods"),
+        F.char_length(F.regexp_replace("text", r"[\p{L}\p{N}\s]+", "")).alias("n_other_chars"),
+        F.char_length(F.regexp_replace("text", r"\P{Lu}+", "")).alias("n_capitals"),
+        F.regexp_count("text", F.lit(r"(?<!\S)[^\p{L}\p{N}\s]++(?!\S)")).alias("n_bare_symbols"),
+        F.size(F.filter("words", lambda word: F.char_length(word) <= 3)).alias("n_short_words"),
         _pairs("words", 1).alias("windows"),
     )
     fours = twos.withColumn("windows", _pairs("windows", 2))
@@ -130,7 +138,7 @@ def estimate(
     for _ in range(rounds if total else 0):
         good = [n * _posterior(pattern, share, chances.values()) for pattern, n in patterns]
         share = (sum(good) + 0.9 * weight) / (total + weight)
-        free = {
+        chances = {
             name: (
                 (sum(g for (p, _), g in zip(patterns, good) if p[j]) + weight * start[name][0]) / (sum(good) + weight),
                 (sum(n - g for (p, n), g in zip(patterns, good) if p[j]) + weight * start[name][1])
@@ -138,10 +146,6 @@ def estimate(
             )
             for j, name in enumerate(names)
         }
-        chances = {
-            name: (min(on_good, MAX_FALSE_ALARM) if rules[name][3] == "bad" else on_good, on_bad)
-            for name, (on_good, on_bad) in free.items()
-        }
     return share, chances
 
 

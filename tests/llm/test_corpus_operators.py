@@ -166,6 +166,55 @@ def test_quality_measures_and_verdicts(spark):
     assert rows[70]["base_failed"] and rows[71]["base_failed"] and not rows[60]["base_failed"]
 
 
+def simulated_votes(n: int) -> tuple[dict, dict, list[tuple[bool, ...]], list[bool]]:
+    """Votes of rules with known chances to vote on good and on bad documents, three in four of them good."""
+    rng = random.Random(8)
+    chances = {"a": (0.05, 0.6), "b": (0.1, 0.7), "c": (0.02, 0.4), "d": (0.8, 0.3), "e": (0.7, 0.1)}
+    rules = {name: ("x", "y", 1.0, "bad" if good < bad else "good") for name, (good, bad) in chances.items()}
+    is_good = [rng.random() < 0.75 for _ in range(n)]
+    votes = [tuple(rng.random() < (good if g else bad) for good, bad in chances.values()) for g in is_good]
+    return rules, chances, votes, is_good
+
+
+def test_accuracies_of_simulated_rules_are_found_without_labels(spark):
+    rules, chances, votes, is_good = simulated_votes(20_000)
+    df = spark.createDataFrame(votes, ", ".join(f"{name} boolean" for name in rules))
+    share, found = quality.estimate(df, rules, rounds=300, prior_weight=0.0)
+    assert share == pytest.approx(0.75, abs=0.03)
+    for name, pair in chances.items():
+        assert found[name] == pytest.approx(pair, abs=0.04)
+    # One weak vote for bad does not outweigh two for good; two such votes alone do.
+    assert quality._posterior([False, True, False, True, True], share, found.values()) > 0.5
+    assert quality._posterior([True, True, False, False, False], share, found.values()) < 0.5
+
+
+def test_estimates_equal_a_plain_pass_over_single_documents(spark):
+    rules, _, votes, _ = simulated_votes(300)
+    starts, weight = [quality.PRIOR[verdict] for *_, verdict in rules.values()], 0.1 * len(votes)
+    share, chances = 0.9, starts
+    for _ in range(5):
+        good = []
+        for row in votes:
+            likelihood = [1 - share, share]
+            for voted, (on_good, on_bad) in zip(row, chances):
+                likelihood[1] *= on_good if voted else 1 - on_good
+                likelihood[0] *= on_bad if voted else 1 - on_bad
+            good.append(likelihood[1] / sum(likelihood))
+        bad = [1 - g for g in good]
+        share = (sum(good) + 0.9 * weight) / (len(votes) + weight)
+        chances = [
+            tuple(
+                (sum(w for w, row in zip(side, votes) if row[j]) + weight * start[k]) / (sum(side) + weight)
+                for k, side in enumerate((good, bad))
+            )
+            for j, start in enumerate(starts)
+        ]
+    df = spark.createDataFrame(votes, ", ".join(f"{name} boolean" for name in rules))
+    found_share, found = quality.estimate(df, rules, rounds=5)
+    assert found_share == pytest.approx(share)
+    assert [x for pair in found.values() for x in pair] == pytest.approx([x for pair in chances for x in pair])
+
+
 def test_mix_meets_targets_with_whole_copies(spark):
     texts = {i: sentences(i, 20 + i % 150) for i in range(800)}
     df = documents(spark, texts)
