@@ -71,8 +71,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines, single or in runs, that occur earlier in the corpus."""
-    return lines.remove_repeated_lines(read_documents(spark, data_dir), min_lines=1)
+    """Every document without the runs of lines, and the long single lines, that occur earlier in the corpus."""
+    return lines.remove_repeated_lines(read_documents(spark, data_dir), min_lines=2, min_words=10)
 
 
 def formatted_conversations(turns: DataFrame) -> DataFrame:

@@ -264,24 +264,27 @@ def test_words_of_windows_seen_before_are_removed(spark):
 @pytest.mark.parametrize("min_lines", [1, 2, 4])
 def test_later_copies_of_line_runs_are_deleted(spark, min_lines):
     texts = ["a\nb\nc\nd\ne", "x\na\nb\n \nc\ny", "a\nb\nc\nd\ne\nf", "b\nb\nb\nb", "c\nd", "z", None]
+    texts += ["z", "\n z\n", "z\n\n", "p\none two three\nq", "r\none two three\ns", "one two\nt", "u\none two\nv"]
     want, seen = {}, set()
     for i, text in enumerate(texts):
         said = (text or "").split("\n")
         places = [k for k, line in enumerate(said) if split(line)]
         gone = set()
         for start in range(len(places)):
-            for end in range(start + min_lines, len(places) + 1):
+            for end in range(start + 1, len(places) + 1):
                 run = places[start:end]
-                if tuple(said[k] for k in run) in seen:
+                if tuple(said[k] for k in run) in seen and (
+                    len(run) >= min_lines or len(places) == 1 or (len(run) == 1 and len(split(said[run[0]])) >= 3)
+                ):
                     gone.update(range(run[0], run[-1] + 1))
                 seen.add(tuple(said[k] for k in run))
         want[i] = (len(gone), "\n".join(line for k, line in enumerate(said) if k not in gone))
-    rows = lines.remove_repeated_lines(documents(spark, texts), min_lines).collect()
+    rows = lines.remove_repeated_lines(documents(spark, texts), min_lines, min_words=3).collect()
     assert {r["doc_id"]: (r["n_removed"], r["text"]) for r in rows} == want
 
 
-def test_repeated_lines_go_even_if_their_neighbours_differ(spark, scratch_dir):
+def test_long_repeated_lines_go_even_if_their_neighbours_differ(spark, scratch_dir):
     long = " ".join(f"w{i}" for i in range(60))
-    documents(spark, [f"a\n{long}\nb", f"c\n{long}\nd", long]).write.parquet(f"{scratch_dir}/documents.parquet")
+    documents(spark, [f"a\n{long}\nb", f"c\n{long}\nd", long, "e\na\nf"]).write.parquet(f"{scratch_dir}/documents.parquet")
     rows = queries.repeated_lines(spark, scratch_dir).collect()
-    assert {r["doc_id"]: r["text"] for r in rows} == {0: f"a\n{long}\nb", 1: "c\nd", 2: ""}
+    assert {r["doc_id"]: r["text"] for r in rows} == {0: f"a\n{long}\nb", 1: "c\nd", 2: "", 3: "e\na\nf"}
