@@ -5,8 +5,10 @@ numbers exactly.  Generators with loose patterns propose further spans, which ma
 overlap.  Gradient-boosted trees score each by its format and its surroundings,
 and those above a threshold, calibrated on spans kept back from training, are
 added where they overlap nothing better.  No labels are needed: spans that the
-rules confirm and quoted values given to a name like "token" are the positive
-examples, all other proposals the negative ones.
+rules confirm are positive examples, and so are secrets that a sign gives away, a
+name like "token" before them or the first letters of a known kind of key.  The
+trees see neither sign.  They must tell secrets by their make-up, and so also find
+those without a sign.
 
 All offsets are in characters, the end exclusive.  A null text counts as empty.
 Repeated rows get the same spans.  Columns other than ``doc_id`` and ``text``
@@ -15,6 +17,8 @@ take no part, and no documents give no rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -39,12 +43,17 @@ GENERATORS = {
 }
 SMALL_NUMBER = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 SECRET_NAME = r"(?i)(?:token|key|secret|password|passwd)\W{0,4}[=:]\s?[\x22']?$"
+#: First letters of access keys of widely used services.
+KEY_START = r"^(?:AKIA|ASIA|AIza|ghp_|gho_|github_pat_|glpat-|xox[abp]-|sk_live_|sk-|eyJ)"
+#: Secrets with a sign are taken to be at least this share of all; where fewer of the spans that
+#: look alike have one, these are something else, such as checksums of files.
+MIN_SIGNED = 0.2
 #: The model learns from at most this many proposals, half of them positive examples, chosen by hash.
 TRAINING_SPANS = 20_000
 MIN_PRECISION = 0.95
 FEATURES = [
     "length", "n_digits", "n_letters", "n_capitals", "n_separators", "n_dots", "has_at", "has_plus", "checksum",
-    "is_email", "is_card", "is_phone", "is_secret", "after_quote", "after_name", "after_letter", "before_letter",
+    "n_changes", "n_distinct", "n_vowels", "is_email", "is_card", "is_phone", "is_secret", "after_letter", "before_letter",
 ]
 
 
@@ -118,9 +127,10 @@ def _features(spans: DataFrame) -> DataFrame:
         "has_at": count("@"),
         "has_plus": count(r"\+"),
         "checksum": F.when(F.char_length(digits).between(13, 19), _luhn(digits)).otherwise(False).cast("double"),
+        "n_changes": count(r"[0-9](?=\p{L})|\p{L}(?=[0-9])|\p{Ll}(?=\p{Lu})"),
+        "n_distinct": F.size(F.array_distinct(F.split(found, ""))).cast("double"),
+        "n_vowels": count("(?i)[aeiou]"),
         **{f"is_{kind}": (F.col("kind") == kind).cast("double") for kind in GENERATORS},
-        "after_quote": F.col("before").rlike(r"[\x22'`]$").cast("double"),
-        "after_name": F.col("before").rlike(r"[=:]\s?[\x22']?$").cast("double"),
         "after_letter": F.col("before").rlike(r"\p{L}$").cast("double"),
         "before_letter": F.coalesce(F.col("after").rlike(r"^\p{L}"), F.lit(False)).cast("double"),
     }
@@ -128,11 +138,15 @@ def _features(spans: DataFrame) -> DataFrame:
 
 
 def _chosen(proposed: DataFrame) -> DataFrame:
-    """Proposals whose probability reaches the calibrated threshold.
+    """Proposals whose probability reaches their kind's calibrated threshold.
 
     The model learns from a bounded number of examples of each label.  Every
     fifth text is kept back from it.  The threshold is the lowest at which
     ``MIN_PRECISION`` of all proposals in texts it has not learned from are right.
+
+    Only some secrets have a sign.  Their share is estimated as the mean, over
+    those with one, of how many others of the same probability have one; the
+    number of right secrets is that of signed ones divided by this share.
     """
     nothing = proposed.where(F.lit(False)).withColumn("p", F.lit(0.0))
     order = F.xxhash64("doc_id", "text_hash", "kind", "start")
@@ -149,12 +163,21 @@ def _chosen(proposed: DataFrame) -> DataFrame:
         )
 
     step = F.floor(F.col("p") * 100) / 100
-    at_least = Window.orderBy(F.desc("least")).rowsBetween(Window.unboundedPreceding, 0)  # at most 101 rows
     others = proposed.join(training.select("text_hash").distinct(), "text_hash", "left_anti").select(proposed.columns)
-    steps = scored(others).groupBy(step.alias("least")).agg(F.sum("label").alias("right"), F.count("*").alias("n"))
-    summed = steps.select("least", (F.sum("right").over(at_least) / F.sum("n").over(at_least)).alias("precision"))
-    least = summed.where((F.col("precision") >= MIN_PRECISION) & (F.col("least") >= 0.5)).agg(F.min("least")).first()[0]
-    return nothing if least is None else scored(proposed).where(F.col("p") >= least)
+    # At most 101 rows a kind.
+    steps = scored(others).groupBy("kind", step.alias("least")).agg(F.sum("label").alias("signed"), F.count("*").alias("n"))
+    kind = Window.partitionBy("kind")
+    at_least = kind.orderBy(F.desc("least")).rowsBetween(Window.unboundedPreceding, 0)
+    with_others = F.when(F.col("n") > 1, F.col("signed"))
+    signed_too = with_others * (F.col("signed") - 1) / F.greatest(F.col("n") - 1, F.lit(1))
+    share = F.try_divide(F.sum(signed_too).over(kind), F.sum(with_others).over(kind))
+    share = F.when(F.col("kind") == "secret", F.greatest(share, F.lit(MIN_SIGNED))).otherwise(1.0)
+    precision = F.sum("signed").over(at_least) / F.sum("n").over(at_least) / share
+    summed = steps.select("kind", "least", precision.alias("precision"), share.alias("share"))
+    enough = (F.col("precision") >= MIN_PRECISION) & (F.col("least") >= 0.5 * F.col("share"))
+    least = {row["kind"]: row["least"] for row in summed.where(enough).groupBy("kind").agg(F.min("least").alias("least")).collect()}
+    reached = [(F.col("kind") == kind) & (F.col("p") >= p) for kind, p in least.items()]
+    return scored(proposed).where(reduce(Column.__or__, reached)) if reached else nothing
 
 
 def without_overlaps(found: DataFrame) -> DataFrame:
@@ -177,8 +200,8 @@ def spans(documents: DataFrame) -> DataFrame:
 
     ``text_hash`` tells apart documents that share a ``doc_id``.
     """
-    texts = texts_of(documents).where(F.col("text").rlike("[0-9@]")).select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    exact = saved(find(texts, RULES).where(_confirmed(F.col("kind"), F.col("found"))), "exact")
+    texts = texts_of(documents).where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    exact = saved(find(texts.where(F.col("text").rlike("[0-9@]")), RULES).where(_confirmed(F.col("kind"), F.col("found"))), "exact")
     proposals = find(texts, GENERATORS)
     document = ["doc_id", "text_hash"]
     # A proposal that touches a confirmed span can only teach the model; each document's spans are few.
@@ -187,8 +210,9 @@ def spans(documents: DataFrame) -> DataFrame:
         F.coalesce("taken", F.array().cast("array<struct<start:int,end:int>>")),
         lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")),
     )
-    secret = (F.col("kind") == "secret") & F.col("before").rlike(SECRET_NAME) & F.col("found").rlike("[0-9]")
-    label = (overlaps | secret).cast("double")
+    named = F.col("before").rlike(SECRET_NAME) | F.col("found").rlike(KEY_START)
+    signed = (F.col("kind") == "secret") & named & F.col("found").rlike("[0-9]")
+    label = (overlaps | signed).cast("double")
     proposed = saved(
         _features(proposals.join(taken, document, "left").select(*proposals.columns, overlaps.alias("known"), label.alias("label"))),
         "proposals",

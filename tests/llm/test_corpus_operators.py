@@ -125,6 +125,20 @@ def test_trees_add_secrets_that_no_rule_knows(spark):
     assert all(set(r["exact_spans"].split(",")) <= set(r["spans"].split(",")) for r in rows)
 
 
+def test_secrets_without_a_name_are_found_among_long_words_and_paths(spark):
+    # The tokens are made up. Two in three follow a name that gives them away.
+    secret = lambda i: f'{zlib.crc32(b"%d" % i):08x}{zlib.crc32(b"x%d" % i):08x}' * 2
+    word = lambda i: "".join(random.Random(i).choices(["ment", "able", "inter", "nation", "super", "struct"], k=5))
+    before = lambda i: ' token = "' if i % 3 else " then she typed "
+    texts = [f"Go to docs/{word(i)}/part{i % 9} or {word(i + 1)}{before(i)}{secret(i)}" + f'" {word(i + 2)}.' for i in range(600)]
+    rows = personal_data.list_spans(documents(spark, texts)).collect()
+    found = {(r["doc_id"], *map(int, s.split(":")[1:])) for r in rows for s in r["spans"].split(",") if s.startswith("secret")}
+    places = {(i, text.index(secret(i)), text.index(secret(i)) + 32) for i, text in enumerate(texts)}
+    unnamed = {place for place in places if place[0] % 3 == 0}
+    assert len(found & unnamed) >= 0.95 * len(unnamed)  # recall
+    assert len(found & places) >= 0.95 * len(found)  # precision
+
+
 def test_trees_learn_secrets_that_are_rare_among_proposals(spark, monkeypatch):
     # The tokens and numbers are made up.
     monkeypatch.setattr(personal_data, "TRAINING_SPANS", 40)
