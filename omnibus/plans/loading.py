@@ -147,8 +147,12 @@ def clean_batch(pings: DataFrame) -> DataFrame:
     """
     complete = drop_incomplete(pings).withColumn("_file_date", file_date("source_file"))
     once = complete.groupBy(*REPORT_COLUMNS).agg(F.min("_file_date").alias("first_file_date"))
+    return _with_partition(once)
+
+
+def _with_partition(reports: DataFrame) -> DataFrame:
     hour = F.hour(F.to_utc_timestamp(F.col("ts"), F.current_timezone()))
-    return once.withColumns({"service_date": utc_date("ts"), "ts_hour": hour})
+    return reports.withColumns({"service_date": utc_date("ts"), "ts_hour": hour})
 
 
 def touched_partitions(batch: DataFrame):
@@ -156,7 +160,10 @@ def touched_partitions(batch: DataFrame):
 
     The pairs are collected: they are bounded by 24 per day the batch spans.
     """
-    pairs = batch.select("service_date", "ts_hour").distinct().collect()
+    return _selecting(batch.select("service_date", "ts_hour").distinct().collect())
+
+
+def _selecting(pairs: list):
     by_date: dict = {}
     for r in pairs:
         by_date.setdefault(r["service_date"], []).append(r["ts_hour"])
@@ -176,26 +183,25 @@ def merge_reports(spark: SparkSession, pings: DataFrame, table: str, batch_tag:
     row (streams store their batch id there).  Returns a predicate selecting
     the partitions the batch touched (``None`` for an empty batch).
     """
-    work_root(spark)
-    batch = clean_batch(pings).withColumn("batch_tag", F.lit(batch_tag).cast("string")).checkpoint(eager=True)
-    touched, any_rows = touched_partitions(batch)
+    batch = clean_batch(pings).withColumn("batch_tag", F.lit(batch_tag).cast("string"))
+    hours = _with_partition(drop_incomplete(pings)).groupBy("service_date", "ts_hour").agg(F.min(file_date("source_file")).alias("file_date")).collect()
+    touched, any_rows = _selecting(hours)
     if not any_rows:
         return None
-    earlier = None
+    added = batch
     if path_exists(spark, table):
-        keys = REPORT_COLUMNS + ["service_date", "ts_hour"]
-        stored = spark.read.parquet(table).where(touched).select(*keys, F.col("first_file_date").alias("known_date"))
-        added = batch.join(stored, keys, "left_anti")
+        stored = spark.read.parquet(table).where(touched).select(*REPORT_COLUMNS, F.col("first_file_date").alias("known_date"))
         # A file may be merged after a later one that already delivered some of its reports.
-        earlier = batch.join(stored, keys).where("first_file_date < known_date").select(*keys, "first_file_date")
-        earlier = earlier.checkpoint(eager=True)
-    else:
-        added = batch
+        file_dates = [r["file_date"] for r in hours if r["file_date"] is not None]
+        last_known = stored.agg(F.max("known_date")).first()[0]
+        if file_dates and last_known is not None and min(file_dates) < last_known:
+            earlier = batch.join(stored, REPORT_COLUMNS).where("first_file_date < known_date").drop("known_date", "batch_tag")
+            append_table(earlier, table + EARLIER, ["service_date", "ts_hour"])
+        # Without date and hour, which follow from the time, the cleaned batch is already dealt out by these keys.
+        added = batch.join(stored, REPORT_COLUMNS, "left_anti")
     # The stored side is listed when the plan is made, so the rows appended
     # here are not read back by this same comparison.
     append_table(added, table, ["service_date", "ts_hour"])
-    if earlier is not None:
-        append_table(earlier, table + EARLIER, ["service_date", "ts_hour"])
     return touched
 
 

@@ -9,6 +9,7 @@ from omnibus.operators.cleaning import clean_pings
 from omnibus.plans import loading
 from omnibus.schema import FEED_LINE_SCHEMA, REPORT_COLUMNS
 from omnibus.sources import feed
+from omnibus.sources.sinks import path_exists
 
 GOOD = "1738482817000000,402,1,04021001,2025-02-02,200000000012,KV,0,12.709027,45.451606,192,500000100000,30000000,7573,1"
 
@@ -64,3 +65,12 @@ def test_merge_is_idempotent_and_places_late_rows(spark, scratch_dir, order):
     assert sorted(merged.select(cols).collect()) == sorted(expected.select(cols).collect())
     summary = {r.service_date.day: (r.n_reports, r.n_late) for r in loading.merge_summary(spark, table).collect()}
     assert summary == {6: (6, 1)}
+
+
+def test_files_merged_in_date_order_leave_nothing_to_correct(spark, scratch_dir):
+    table = f"{scratch_dir}/cleaned"
+    for name in ("feed.20250106.000.csv", "feed.20250107.000.csv"):
+        loading.merge_reports(spark, frame(spark, [ping(0, 1, 1, 1, source_file=name)]), table)
+    # Otherwise the summary compares all stored reports with the corrections.
+    assert not path_exists(spark, table + loading.EARLIER)
+    assert loading.merged_table(spark, table).count() == 1
