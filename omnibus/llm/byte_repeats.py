@@ -228,8 +228,31 @@ def intervals(common: list[int], before: list[int], least: int) -> list[tuple[in
     return found
 
 
+def members(found: list[tuple[int, int, int]], rank: list[int]) -> tuple[list[int], list[int], list[bool]]:
+    """Suffixes of each of the :func:`intervals`: interval, suffix, and whether its ``rank`` is the least there.
+
+    Intervals nest.  A suffix that is a later copy in one is left out of those
+    around it, which are shorter, so the rows grow with the suffixes and not with
+    the square of a group's size.
+    """
+    number, member, is_first = [], [], []
+    waiting, seen = [], 0
+    for i, (first, last, _) in enumerate(found):  # inner ones come before those around them
+        waiting.extend(range(seen, last + 1))
+        seen = max(seen, last + 1)
+        own = []
+        while waiting and waiting[-1] >= first:
+            own.append(waiting.pop())
+        earliest = min(own, key=rank.__getitem__)
+        waiting.append(earliest)
+        number += [i] * len(own)
+        member += own
+        is_first += [m == earliest for m in own]
+    return number, member, is_first
+
+
 def _find_repeats(width: int):
-    """Maximal repeats among a task's texts, one row for each text and place."""
+    """Maximal repeats among a task's texts, with their :func:`members`."""
 
     def find(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("doc_id", "ascending"), ("chunk", "ascending"), ("at", "ascending")])
@@ -256,20 +279,16 @@ def _find_repeats(width: int):
         common = np.where(same[1:] == same[:-1], common, 0)
         starts = ends[owner[at]] - np.diff(ends, prepend=0)[owner[at]]
         before = np.where(at > starts, text[at - 1], -1 - np.arange(len(at)))
-        found = np.array(intervals([0, *common.tolist()], before.tolist(), width), np.int64).reshape(-1, 3) if len(at) else np.empty((0, 3), np.int64)
-        sizes = found[:, 1] - found[:, 0] + 1
-        number = np.repeat(np.arange(len(found)), sizes)
-        member = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes - found[:, 0], sizes)
-        place = at[member]
+        found = intervals([0, *common.tolist()], before.tolist(), width) if len(at) else []
         # Texts are in order of their first places, but a text can have a repeat before the one ahead of it does.
-        text_of = owner[place]
-        columns = {c: rows.column(c).to_numpy()[text_of] for c in ("doc_id", "chunk", "at", *STRETCH)}
-        offset = place - starts[member]
-        in_order = np.lexsort((columns["at"] + offset, columns["chunk"], columns["doc_id"], number))
-        is_first = np.zeros(len(place), bool)
-        is_first[in_order[np.flatnonzero(np.diff(number[in_order], prepend=-1))]] = True
-        repeat = hashes.of(place, place + found[number, 2]).view(np.int64)
-        return pa.table({"repeat": repeat, "n_bytes": found[number, 2], **{c: columns[c] for c in STRETCH}, "offset": offset, "is_first": is_first})
+        doc_id, chunk, text_at = (rows.column(c).to_numpy()[owner[at]] for c in ("doc_id", "chunk", "at"))
+        rank = np.empty(len(at), np.int64)
+        rank[np.lexsort((text_at + at - starts, chunk, doc_id))] = np.arange(len(at))
+        number, member, is_first = (np.array(v, t) for v, t in zip(members(found, rank.tolist()), (np.int64, np.int64, bool)))
+        place, n_bytes = at[member], np.array(found, np.int64).reshape(-1, 3)[number, 2]
+        repeat = hashes.of(place, place + n_bytes).view(np.int64)
+        texts_of_places = {c: rows.column(c).to_numpy()[owner[place]] for c in STRETCH}
+        return pa.table({"repeat": repeat, "n_bytes": n_bytes, **texts_of_places, "offset": place - starts[member], "is_first": is_first})
 
     return find
 
@@ -280,7 +299,8 @@ def maximal_repeats(corpus: DataFrame, stretched: DataFrame, width: int) -> Data
     ``repeat`` names the group.  It lies ``offset`` bytes into every place of the
     text (``anchor``, ``hash``), whose first place is in ``chunk`` at ``at``.
     ``is_first`` marks the text with the earliest occurrence, ``whole`` a text
-    that is itself the repeat.
+    that is itself the repeat.  A place where a longer repeat already is a later
+    copy is not listed again.
     """
     first = F.min(F.struct("doc_id", "chunk", "at", "n_bytes")).alias("first")
     texts = saved(stretched.groupBy(*STRETCH).agg(F.sum(F.size("places")).alias("n"), first).select(*STRETCH, "n", "first.*"), "texts")

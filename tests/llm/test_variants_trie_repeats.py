@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from corpus import documents, no_documents, odd_documents, sentences
 from omnibus.llm import byte_repeats, queries, spelling, turn_trie
@@ -161,6 +162,17 @@ def test_every_place_of_a_repeat_is_listed(spark):
     assert places.where("is_first").count() == len(groups)
 
 
+def test_nested_repeats_give_rows_in_proportion_to_their_texts():
+    # Each text has more of a shared start than the one before it, so every repeat lies inside another.
+    shared, n = sentences(5, 60), 60
+    texts = [(shared[: 100 + i] + "|").encode() for i in range(n)]
+    rows = {"doc_id": range(n), "chunk": [0] * n, "at": [1000 * i for i in range(n)], "anchor": [7] * n, "hash": range(n), "text": texts}
+    found = byte_repeats._find_repeats(100)(pa.table(rows)).to_pylist()
+    assert len(found) < 3 * n
+    later = {r["hash"]: r["n_bytes"] for r in found if not r["is_first"]}
+    assert later == {i: 100 + i - 1 for i in range(1, n)}
+
+
 @pytest.mark.parametrize("remove", [byte_repeats.remove_repeats, spelling.variants])
 def test_odd_rows_and_empty_tables(spark, remove):
     assert remove(no_documents(spark)).collect() == []
