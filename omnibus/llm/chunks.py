@@ -76,14 +76,14 @@ def chunks(documents: DataFrame, lower: bool = False) -> DataFrame:
 
 
 class Chunk:
-    """One row of :func:`chunks`, as arrays."""
+    """One row of :func:`chunks`, as arrays.  ``words`` is None where that column was not read."""
 
     def __init__(self, row: dict) -> None:
         self.number = row["chunk"]
         self.doc_ids = np.array(row["doc_ids"], np.int64)
         self.n_words = np.array(row["n_words"], np.int64)
         self.codes = np.frombuffer(row["codes"], "<i4")
-        self.words = row["words"]
+        self.words = row.get("words")
 
 
 def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:

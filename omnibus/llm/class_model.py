@@ -18,7 +18,7 @@ training documents every score is that of an empty model.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,9 @@ CHOSEN_TOGETHER = 200_000
 ADDED_TOGETHER = 1000
 CLASSES = 64
 SMALL = 0.1
-COUNTS = "ids array<long>, sizes array<int>, beside array<short>, often array<long>"
+#: Lists of numbers pass between tasks as the bytes of arrays of these types: Spark copies bytes whole, but lists number by number.
+PACKED = {"codes": "<i4", "ids": "<i8", "n": "<i8", "classes": "<i2", "sizes": "<i4", "beside": "<i2", "often": "<i8", "pairs": "<i8"}
+COUNTS = "ids binary, sizes binary, beside binary, often binary"
 
 
 def is_held_out(doc_ids: np.ndarray) -> np.ndarray:
@@ -80,7 +82,7 @@ class _Items:
         self.frequent = pa.array(frequent, pa.string())
         self.size = 1 + len(frequent) + ENDINGS
 
-    def of(self, words: list[str]) -> np.ndarray:
+    def of(self, words: list[str] | pa.Array) -> np.ndarray:
         words = pa.array(words, pa.string())
         endings = pc.utf8_slice_codeunits(words, -2).dictionary_encode()
         numbers = np.array([zlib.crc32(e.encode()) % ENDINGS for e in endings.dictionary.to_pylist()], np.int64)
@@ -193,78 +195,122 @@ def cluster(pairs: DataFrame, n_items: int, n_classes: int = CLASSES, rounds: in
     return kept
 
 
-def _flat(rows: pa.Table, name: str) -> np.ndarray:
-    """A column of lists as one array."""
-    return rows.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
+def _flat(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+    """A packed column as one array."""
+    return np.frombuffer(b"".join(v for v in rows.column(name).to_pylist() if v), PACKED[name])
 
 
-def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
-    """``values`` as lists that stop at ``ends``."""
-    return pa.ListArray.from_arrays(np.concatenate(([0], ends)).astype(np.int32), pa.array(values))
+def _lengths(rows: pa.Table, name: str) -> np.ndarray:
+    """How many numbers each row of a packed column has."""
+    return pc.binary_length(rows.column(name)).to_numpy().astype(np.int64) // np.dtype(PACKED[name]).itemsize
+
+
+def _pack(name: str, values: np.ndarray, ends: np.ndarray | list[int]) -> pa.Array:
+    """``values`` as a packed column whose rows stop at ``ends``."""
+    values, stops = np.ascontiguousarray(values, PACKED[name]), [int(e) for e in ends]
+    return pa.array([values[a:b].tobytes() for a, b in zip([0, *stops], stops)], pa.binary())
 
 
 def _packed(words: DataFrame, parts: int) -> DataFrame:
-    """Words of chunks, as lists for each chunk and part of all words.
+    """Words of chunks, packed for each chunk and part of all words.
 
     A row a word would cost far more than what is done with it.
     """
-    part = F.pmod("word_id", F.lit(parts)).cast("int").alias("part")
-    listed = words.groupBy("chunk", part).agg(F.collect_list(F.struct("code", "word_id", "n")).alias("w"))
-    no_class = F.transform("w", lambda w: F.lit(-1).cast("short"))
-    return listed.select(
-        "chunk", "part", F.col("w.code").alias("codes"), F.col("w.word_id").alias("ids"), F.col("w.n").alias("n"), no_class.alias("classes")
-    )
 
+    def pack(key: tuple, rows: pa.Table) -> pa.Table:
+        part = rows.column("word_id").to_numpy() % parts
+        order = np.argsort(part, kind="stable")
+        of, ends = np.unique(part, return_counts=True)
+        ends = np.cumsum(ends)
+        columns = {"chunk": np.full(len(of), key[0].as_py()), "part": of.astype(np.int32)}
+        for name, column in (("codes", "code"), ("ids", "word_id"), ("n", "n")):
+            columns[name] = _pack(name, rows.column(column).to_numpy()[order], ends)
+        return pa.table({**columns, "classes": _pack("classes", np.full(len(part), -1), ends)})
+
+    schema = "chunk long, part int, codes binary, ids binary, n binary, classes binary"
+    return with_python(words.select("chunk", "code", "word_id", "n")).groupBy("chunk").applyInArrow(pack, schema)
+
+
+def _item_classes(corpus: DataFrame, items: _Items, classes: np.ndarray) -> DataFrame:
+    """The class of the item of every word of a chunk, in a row with ``part`` -1 like those of :func:`_packed`."""
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, words in zip(batch.column("chunk"), batch.column("words")):
+                found = classes[items.of(words.values)]
+                row = {"chunk": pa.array([chunk.as_py()]), "part": pa.array([-1], pa.int32())}
+                row |= {c: pa.array([b""]) for c in ("codes", "ids", "n")} | {"classes": _pack("classes", found, [len(found)])}
+                yield pa.RecordBatch.from_pydict(row)
 
-def _word_classes(chunk: Chunk, chosen: pa.Table, items: _Items, classes: np.ndarray) -> np.ndarray:
-    """The class of each of a chunk's words: the ``chosen`` one, or its item's where that is -1 or missing."""
-    found, own = classes[items.of(chunk.words)], _flat(chosen, "classes")
+    schema = "chunk long, part int, codes binary, ids binary, n binary, classes binary"
+    return saved(with_python(corpus.select("chunk", "words")).mapInArrow(look_up, schema), "item-classes")
+
+
+def _word_classes(words: pa.Table) -> np.ndarray:
+    """The class of each of a chunk's words: the one chosen for it, or its item's where that is -1 or missing."""
+    is_start = pc.less(words.column("part"), 0)
+    found, chosen = _flat(words.filter(is_start), "classes").copy(), words.filter(pc.invert(is_start))
+    own = _flat(chosen, "classes")
     found[_flat(chosen, "codes")[own >= 0]] = own[own >= 0]
     return found
 
 
-def _neighbours(corpus: DataFrame, words: DataFrame, items: _Items, classes: np.ndarray, n_classes: int) -> DataFrame:
+def _neighbours(corpus: DataFrame, words: DataFrame, end: int, n_classes: int) -> DataFrame:
     """How ``often`` each class stands before (``beside`` = class) and after (``n_classes`` more) each of a chunk's ``words``.
 
     ``sizes`` has how many such counts each word has.  A row with ``part`` -1 has
-    how often each class follows each in the chunk.
+    in ``pairs`` how often each class follows each in the chunk.  ``end`` is the
+    class of the end token.
     """
     width = 2 * n_classes
 
     def count(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
-        results = []
+        results, word_classes = [], _word_classes(right)
+        right = right.filter(pc.greater_equal(right.column("part"), 0))
         for chunk in read_chunks(iter(left.to_batches())):
             codes, ids = _flat(right, "codes"), _flat(right, "ids")
-            row = np.full(len(chunk.words), -1, np.int32 if len(codes) * width < 2**31 else np.int64)
+            row = np.full(len(word_classes), -1, np.int32 if len(codes) * width < 2**31 else np.int64)
             row[codes] = np.arange(len(codes))
             row = _sequence(chunk, row, -1)
-            group = _sequence(chunk, _word_classes(chunk, right, items, classes), classes[0]).astype(row.dtype)
-            before = np.concatenate((classes[:1], group[:-1])).astype(row.dtype)
+            group = _sequence(chunk, word_classes, end).astype(row.dtype)
+            before = np.concatenate(([end], group[:-1])).astype(row.dtype)
             training = np.repeat(~is_held_out(chunk.doc_ids), chunk.n_words + 1)
             table = np.bincount((before * n_classes + group)[training], minlength=n_classes**2)
             at = np.flatnonzero(training & (row >= 0))
             keys = np.concatenate((row[at] * width + before[at], row[at] * width + n_classes + group[at + 1]))
             keys, often = np.unique(keys, return_counts=True)
             sizes = np.bincount(keys // width, minlength=len(codes)).astype(np.int32)
-            words_to = np.cumsum(right.column("codes").combine_chunks().value_lengths().to_numpy())
+            words_to = np.cumsum(_lengths(right, "codes"))
             counts_to = np.concatenate(([0], np.cumsum(sizes)))[words_to]
             # The last row is the chunk's table: no words, and all its counts.
-            words_to, often_to = np.append(words_to, len(codes)), np.append(counts_to, len(keys) + len(table))
+            words_to, counts_to = np.append(words_to, len(codes)), np.append(counts_to, len(keys))
             columns = {
                 "chunk": np.full(len(words_to), chunk.number),
                 "part": np.append(right.column("part").to_numpy(), -1).astype(np.int32),
-                "codes": _lists(codes, words_to),
-                "ids": _lists(ids, words_to),
-                "sizes": _lists(sizes, words_to),
-                "beside": _lists((keys % width).astype(np.int16), np.append(counts_to, len(keys))),
-                "often": _lists(np.concatenate((often, table)).astype(np.int64), often_to),
+                "ids": _pack("ids", ids, words_to),
+                "sizes": _pack("sizes", sizes, words_to),
+                "beside": _pack("beside", keys % width, counts_to),
+                "often": _pack("often", often, counts_to),
+                "pairs": pa.array([None] * right.num_rows + [table.astype("<i8").tobytes()], pa.binary()),
             }
             results.append(pa.table(columns))
         return pa.concat_tables(results)
 
-    pairs = with_python(corpus).groupBy("chunk").cogroup(words.groupBy("chunk"))
-    schema = f"chunk long, part int, codes array<int>, {COUNTS}"
-    return pairs.applyInArrow(count, schema)
+    texts = with_python(corpus.select("chunk", "doc_ids", "n_words", "codes"))
+    return texts.groupBy("chunk").cogroup(words.groupBy("chunk")).applyInArrow(count, f"chunk long, part int, {COUNTS}, pairs binary")
+
+
+def _added(rows: DataFrame, name: str, count: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """The sum over all rows of what ``count`` makes of a packed column: ``size`` numbers."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = count(_flat(batch, name))
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(n.astype(np.int64))], ["place", "n"])
+
+    sums, found = np.zeros(size), with_python(rows.select(name)).mapInArrow(add, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    sums[found.column("place").to_numpy()] = found.column("n").to_numpy()
+    return sums
 
 
 def _summed(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -286,20 +332,20 @@ def _choose(neighbours: DataFrame, table: np.ndarray, groups: int) -> DataFrame:
         ids, sums = _summed(rows, 2 * n_classes)
         word, beside = np.nonzero(sums)
         often, counts = sums[word, beside].astype(np.int64), np.bincount(word, minlength=len(ids)).astype(np.int32)
-        lists = {"ids": ids, "sizes": counts, "beside": beside.astype(np.int16), "often": often}
-        return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), **{k: _lists(v, [len(v)]) for k, v in lists.items()}})
+        lists = {"ids": ids, "sizes": counts, "beside": beside, "often": often}
+        return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), **{k: _pack(k, v, [len(v)]) for k, v in lists.items()}})
 
     def choose(key: tuple, rows: pa.Table) -> pa.Table:
         ids, sums = _summed(rows, 2 * n_classes)
         before, after = sums[:, :n_classes], sums[:, n_classes:]
         best = np.argmax(before @ follows + after @ follows.T - after.sum(axis=1, keepdims=True) * sizes, axis=1)
-        lists = {"ids": ids, "classes": best.astype(np.int16)}
-        return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), **{k: _lists(v, [len(v)]) for k, v in lists.items()}})
+        lists = {"ids": ids, "classes": best}
+        return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), **{k: _pack(k, v, [len(v)]) for k, v in lists.items()}})
 
     counts = neighbours.where("part >= 0").select("chunk", "part", "ids", "sizes", "beside", "often")
     if groups > 1:
         counts = counts.groupBy("part", _group(groups)).applyInArrow(add, f"part int, {COUNTS}")
-    return saved(counts.groupBy("part").applyInArrow(choose, "part int, ids array<long>, classes array<short>"), "word-classes")
+    return saved(counts.groupBy("part").applyInArrow(choose, "part int, ids binary, classes binary"), "word-classes")
 
 
 def _group(groups: int) -> Column:
@@ -308,12 +354,12 @@ def _group(groups: int) -> Column:
 
 def with_classes(words: DataFrame, chosen: DataFrame, groups: int) -> DataFrame:
     """The ``words`` of every chunk with the classes ``chosen`` for them."""
+    others = [c for c in words.columns if c != "classes"]
 
     def give(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         place = np.searchsorted(_flat(right, "ids"), _flat(left, "ids"))
-        ends = np.cumsum(left.column("ids").combine_chunks().value_lengths().to_numpy())
-        columns = left.select(["chunk", "part", "codes", "ids", "n"])
-        return columns.append_column("classes", _lists(_flat(right, "classes")[place], ends))
+        classes = _pack("classes", _flat(right, "classes")[place], np.cumsum(_lengths(left, "ids")))
+        return left.select(others).append_column("classes", classes)
 
     everywhere = chosen.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     both = words.withColumn("group", _group(groups)).groupBy("part", "group").cogroup(everywhere.groupBy("part", "group"))
@@ -321,21 +367,19 @@ def with_classes(words: DataFrame, chosen: DataFrame, groups: int) -> DataFrame:
 
 
 def refine(
-    corpus: DataFrame, words: DataFrame, items: _Items, classes: np.ndarray, groups: int, n_classes: int, rounds: int = 8
+    corpus: DataFrame, words: DataFrame, starts: DataFrame, end: int, groups: int, n_classes: int, rounds: int = 8
 ) -> tuple[DataFrame, np.ndarray]:
     """The class of each of the :func:`_packed` ``words`` by its own neighbours, and how often each class follows each.
 
-    Starts with the items' ``classes`` and goes on until the likelihood of the
+    Starts with the :func:`_item_classes` and goes on until the likelihood of the
     class bigrams rises by less than a thousandth.
     """
+    words, starts = words.drop("n"), starts.drop("n")
     given, chosen, best, kept = words, None, -np.inf, None
     for done in range(rounds + 1):
-        with passing(_neighbours(corpus, given, items, classes, n_classes), "neighbours") as found:
-            pairs = found.where("part < 0").select(F.posexplode("often").alias("pair", "n"))
-            counts = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-            table = np.zeros(n_classes**2)
-            table[counts.column("pair").to_numpy()] = counts.column("n").to_numpy()
-            table = table.reshape(n_classes, n_classes)
+        with passing(_neighbours(corpus, given.union(starts), end, n_classes), "neighbours") as found:
+            tables = found.where("pairs is not null")
+            table = _added(tables, "pairs", lambda n: n.reshape(-1, n_classes**2).sum(axis=0), n_classes**2).reshape(n_classes, n_classes)
             if chosen is not None:
                 value = _bigram_likelihood(table)
                 if value <= best * (1 - 1e-3 * np.sign(best)):
@@ -369,25 +413,25 @@ def score(documents: DataFrame, n_classes: int = CLASSES) -> DataFrame:
     with freed_shuffles(spark):
         common = saved(_packed(counts.where(F.col("n") >= MIN_COUNT), parts), "common-words")
         groups = 1 + corpus.count() // ADDED_TOGETHER
-        chosen, pairs = refine(corpus, common, items, classes, groups, n_classes)
+        starts = _item_classes(corpus, items, classes)
+        chosen, pairs = refine(corpus, common, starts, int(classes[0]), groups, n_classes)
 
     rare = counts.where(F.col("n") < MIN_COUNT)
     types = np.zeros(n_classes)
     for row in items.joined(rare.where("word is not null and n > 0")).groupBy("item").count().collect():  # one row an item
         types[classes[row["item"]]] += row["count"]
-    for row in chosen.select(F.explode("classes").alias("class")).groupBy("class").count().collect():  # one row a class
-        types[row["class"]] += row["count"]
+    types += _added(chosen, "classes", lambda c: np.bincount(c, minlength=n_classes), n_classes)
     types[classes[0]] += n_texts > 0
     sizes, follows = pairs.sum(axis=0), _follows(pairs)
     within = np.log10(sizes + SMALL * (types + 1))
     everything = np.log10(n_tokens + SMALL * (n_types + 1))
 
     def add_up(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
-        results = []
+        results, word_classes = [], _word_classes(right)
         for chunk in read_chunks(iter(left.to_batches())):
-            n = np.zeros(len(chunk.words))
+            n = np.zeros(len(word_classes))
             n[_flat(right, "codes")] = _flat(right, "n")
-            group = _sequence(chunk, _word_classes(chunk, right, items, classes), classes[0])
+            group = _sequence(chunk, word_classes, classes[0])
             seen = _sequence(chunk, n, n_texts)
             before = np.concatenate((classes[:1], group[:-1]))
             starts = np.cumsum(chunk.n_words + 1) - chunk.n_words - 1
@@ -408,5 +452,5 @@ def score(documents: DataFrame, n_classes: int = CLASSES) -> DataFrame:
         return pa.concat_tables(results)
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    numbers = _packed(rare, 1).union(with_classes(common, chosen, groups))
-    return with_python(corpus).groupBy("chunk").cogroup(numbers.groupBy("chunk")).applyInArrow(add_up, schema)
+    numbers = _packed(rare, 1).union(with_classes(common, chosen, groups)).union(starts)
+    return with_python(corpus.select("chunk", "doc_ids", "n_words", "codes")).groupBy("chunk").cogroup(numbers.groupBy("chunk")).applyInArrow(add_up, schema)

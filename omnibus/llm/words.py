@@ -46,7 +46,7 @@ def passing(df: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like :func:`saved`, for a table that is large and soon useless: its files go when the block ends."""
     spark = df.sparkSession
     path = fresh_dir(spark, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     try:
         yield spark.read.schema(df.schema).parquet(path)
     finally:

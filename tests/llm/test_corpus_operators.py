@@ -48,6 +48,13 @@ def test_class_model_learns_classes_of_words_that_are_a_tiny_share(spark, monkey
     assert gain > 0.22
 
 
+def test_numbers_of_a_chunks_words_are_packed_as_bytes(spark):
+    words = spark.createDataFrame([(1, 0, 5, 2), (1, 1, 8, 3), (1, 2, 7, 9)], "chunk long, code int, word_id long, n long")
+    rows = class_model._packed(words, 2).orderBy("part").collect()
+    assert [memoryview(r["codes"]).cast("i").tolist() for r in rows] == [[1], [0, 2]]
+    assert [memoryview(r["n"]).cast("q").tolist() for r in rows] == [[3], [2, 9]]
+
+
 def test_near_duplicates_are_all_fingerprints_within_two_bits(spark):
     base = sentences(5, 300)
     texts = [base, base, base + " x", sentences(6, 300), base.replace("w1 ", "w2 ", 1), "", None, "one two", "ONE two"]
