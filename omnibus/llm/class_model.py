@@ -23,11 +23,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from omnibus.llm.chunks import Chunk, chunks, read_chunks
-from omnibus.llm.words import freed_shuffles, passing, saved, with_python
+from omnibus.llm.words import freed_shuffles, hash_words, passing, saved, with_python
 
 #: Share of all tokens from which a word is an item of its own: at most 1 / MIN_SHARE are.
 MIN_SHARE = 2e-4
@@ -50,29 +50,51 @@ def is_held_out(doc_ids: np.ndarray) -> np.ndarray:
     return np.fromiter((zlib.crc32(b"%d" % i) % 10 == 0 for i in doc_ids.tolist()), bool, len(doc_ids))
 
 
+def _by_part(ids: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that puts words of the same part together, the parts found, and where each ends."""
+    part = ids % parts
+    found, sizes = np.unique(part, return_counts=True)
+    return np.argsort(part, kind="stable"), found.astype(np.int32), np.cumsum(sizes)
+
+
 def _word_counts(corpus: DataFrame) -> DataFrame:
     """For each chunk's distinct words, how often training documents have them.
 
     A word has one row a chunk, so its rows are few even if it is everywhere.
-    ``word`` is filled in one of them, its hash ``word_id`` in all.
+    ``word`` is filled in one of them, its hash ``word_id`` in all.  Words are
+    added up in parts: a chunk sends each part its words as one text, which
+    blanks can divide again.
     """
+    parts = 1 + corpus.agg(F.coalesce(F.sum(F.size("words")), F.lit(0))).first()[0] // CHOSEN_TOGETHER
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in read_chunks(batches):
             training = np.repeat(~is_held_out(chunk.doc_ids), chunk.n_words)
             n = np.bincount(chunk.codes[training], minlength=len(chunk.words))
-            columns = np.full(len(n), chunk.number), np.arange(len(n), dtype=np.int32), pa.array(chunk.words, pa.string()), n
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["chunk", "code", "word", "n"])
-
-    counted = with_python(corpus).mapInArrow(count, "chunk long, code int, word string, n long")
-    same = Window.partitionBy("word")
-    first = F.row_number().over(same.orderBy("chunk")) == 1
-    return saved(
-        counted.select(
-            "chunk", "code", F.sum("n").over(same).alias("n"), F.when(first, F.col("word")).alias("word"), F.xxhash64("word").alias("word_id")
-        ),
-        "word-counts",
-    )
+            ids = hash_words(pa.array(chunk.words, pa.string())).view(np.int64)
+            order, part, ends = _by_part(ids, parts)
+            words, stops = np.array(chunk.words, object)[order], ends.tolist()
+            columns = {"chunk": np.full(len(part), chunk.number), "part": part}
+            columns |= {name: _pack(name, values[order], ends) for name, values in (("codes", np.arange(len(n))), ("ids", ids), ("n", n))}
+            columns["words"] = pa.array([" ".join(words[a:b]) for a, b in zip([0, *stops], stops)], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
+
+    def add_up(key: tuple, rows: pa.Table) -> pa.Table:
+        words = pa.array(" ".join(rows.column("words").to_pylist()).split(" "), pa.string())
+        place = words.dictionary_encode().indices.to_numpy()
+        first = np.zeros(len(place), bool)
+        first[np.unique(place, return_index=True)[1]] = True
+        columns = {
+            "chunk": np.repeat(rows.column("chunk").to_numpy(), _lengths(rows, "codes")),
+            "code": _flat(rows, "codes"),
+            "n": np.bincount(place, _flat(rows, "n")).astype(np.int64)[place],
+            "word": pc.if_else(pa.array(first), words, pa.scalar(None, pa.string())),
+            "word_id": _flat(rows, "ids"),
+        }
+        return pa.table(columns)
+
+    counted = with_python(corpus).mapInArrow(count, "chunk long, part int, codes binary, ids binary, n binary, words string")
+    return saved(counted.groupBy("part").applyInArrow(add_up, "chunk long, code int, n long, word string, word_id long"), "word-counts")
 
 
 class _Items:
@@ -218,14 +240,11 @@ def _packed(words: DataFrame, parts: int) -> DataFrame:
     """
 
     def pack(key: tuple, rows: pa.Table) -> pa.Table:
-        part = rows.column("word_id").to_numpy() % parts
-        order = np.argsort(part, kind="stable")
-        of, ends = np.unique(part, return_counts=True)
-        ends = np.cumsum(ends)
-        columns = {"chunk": np.full(len(of), key[0].as_py()), "part": of.astype(np.int32)}
+        order, part, ends = _by_part(rows.column("word_id").to_numpy(), parts)
+        columns = {"chunk": np.full(len(part), key[0].as_py()), "part": part}
         for name, column in (("codes", "code"), ("ids", "word_id"), ("n", "n")):
             columns[name] = _pack(name, rows.column(column).to_numpy()[order], ends)
-        return pa.table({**columns, "classes": _pack("classes", np.full(len(part), -1), ends)})
+        return pa.table({**columns, "classes": _pack("classes", np.full(len(order), -1), ends)})
 
     schema = "chunk long, part int, codes binary, ids binary, n binary, classes binary"
     return with_python(words.select("chunk", "code", "word_id", "n")).groupBy("chunk").applyInArrow(pack, schema)
@@ -255,29 +274,32 @@ def _word_classes(words: pa.Table) -> np.ndarray:
     return found
 
 
-def _neighbours(corpus: DataFrame, words: DataFrame, end: int, n_classes: int) -> DataFrame:
+def _neighbours(corpus: DataFrame, words: DataFrame, end: int, n_classes: int, each_word: bool = True) -> DataFrame:
     """How ``often`` each class stands before (``beside`` = class) and after (``n_classes`` more) each of a chunk's ``words``.
 
     ``sizes`` has how many such counts each word has.  A row with ``part`` -1 has
-    in ``pairs`` how often each class follows each in the chunk.  ``end`` is the
-    class of the end token.
+    in ``pairs`` how often each class follows each in the chunk; it is the only
+    row unless ``each_word`` is asked for.  ``end`` is the class of the end token.
     """
     width = 2 * n_classes
 
     def count(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         results, word_classes = [], _word_classes(right)
-        right = right.filter(pc.greater_equal(right.column("part"), 0))
+        right = right.filter(pc.greater_equal(right.column("part"), 0)) if each_word else right.slice(0, 0)
         for chunk in read_chunks(iter(left.to_batches())):
             codes, ids = _flat(right, "codes"), _flat(right, "ids")
-            row = np.full(len(word_classes), -1, np.int32 if len(codes) * width < 2**31 else np.int64)
-            row[codes] = np.arange(len(codes))
-            row = _sequence(chunk, row, -1)
-            group = _sequence(chunk, word_classes, end).astype(row.dtype)
-            before = np.concatenate(([end], group[:-1])).astype(row.dtype)
+            number = np.int32 if len(codes) * width < 2**31 else np.int64
+            # The last place of both lists is the end token's.
+            tokens = _sequence(chunk, np.arange(len(word_classes), dtype=np.int32), len(word_classes))
+            row = np.full(len(word_classes) + 1, -1, number)
+            row[codes] = np.arange(len(codes)) * width
+            row, group = row[tokens], np.append(word_classes, end).astype(number)[tokens]
+            before = np.concatenate((group[-1:], group[:-1]))  # every chunk ends with an end token
             training = np.repeat(~is_held_out(chunk.doc_ids), chunk.n_words + 1)
             table = np.bincount((before * n_classes + group)[training], minlength=n_classes**2)
             at = np.flatnonzero(training & (row >= 0))
-            keys = np.concatenate((row[at] * width + before[at], row[at] * width + n_classes + group[at + 1]))
+            row = row[at]
+            keys = np.concatenate((row + before[at], row + (n_classes + group[at + 1])))
             keys, often = np.unique(keys, return_counts=True)
             sizes = np.bincount(keys // width, minlength=len(codes)).astype(np.int32)
             words_to = np.cumsum(_lengths(right, "codes"))
@@ -377,7 +399,7 @@ def refine(
     words, starts = words.drop("n"), starts.drop("n")
     given, chosen, best, kept = words, None, -np.inf, None
     for done in range(rounds + 1):
-        with passing(_neighbours(corpus, given.union(starts), end, n_classes), "neighbours") as found:
+        with passing(_neighbours(corpus, given.union(starts), end, n_classes, done < rounds), "neighbours") as found:
             tables = found.where("pairs is not null")
             table = _added(tables, "pairs", lambda n: n.reshape(-1, n_classes**2).sum(axis=0), n_classes**2).reshape(n_classes, n_classes)
             if chosen is not None:

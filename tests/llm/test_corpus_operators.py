@@ -8,9 +8,11 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from corpus import documents, no_documents, sentences
 from omnibus.llm import class_model, decontamination, lines, mixing, passages, personal_data, quality, queries, simhash
+from omnibus.llm.chunks import chunks
 
 
 def split(text: str | None) -> list[str]:
@@ -55,6 +57,20 @@ def test_numbers_of_a_chunks_words_are_packed_as_bytes(spark):
     assert [memoryview(r["n"]).cast("q").tolist() for r in rows] == [[3], [2, 9]]
 
 
+def test_last_round_counts_no_neighbours_of_single_words(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "CHOSEN_TOGETHER", 50)  # several parts
+    texts = [sentences(i, 40) for i in range(12)] + [None]
+    training = [t or "" for i, t in enumerate(texts) if zlib.crc32(str(i).encode()) % 10]
+    corpus = chunks(documents(spark, texts), lower=True)
+    counts = class_model._word_counts(corpus)
+    found = {r["word"]: r["n"] for r in counts.where("word is not null and n > 0").collect()}
+    assert found == Counter(w for t in training for w in split(t.lower()))
+    words = class_model._packed(counts, 2).union(class_model._item_classes(corpus, class_model._Items([]), np.zeros(513, int)))
+    rows = class_model._neighbours(corpus, words.drop("n"), 0, 2, each_word=False).collect()
+    assert {r["part"] for r in rows} == {-1} and len({r["chunk"] for r in rows}) == len(rows)
+    assert sum(sum(memoryview(r["pairs"]).cast("q")) for r in rows) == sum(found.values()) + len(training)
+
+
 def test_near_duplicates_are_all_fingerprints_within_two_bits(spark):
     base = sentences(5, 300)
     texts = [base, base, base + " x", sentences(6, 300), base.replace("w1 ", "w2 ", 1), "", None, "one two", "ONE two"]
