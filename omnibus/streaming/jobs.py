@@ -270,8 +270,11 @@ _MOMENT = "struct<ts:timestamp,stop_id:int,line_id:int>"
 def _update_silences(spark: SparkSession, paths: dict, touched: DataFrame, tag: str) -> None:
     # Each run's distinct moments of an hour: its first, its last, and neighbours that lie far apart.
     # The shortest gap that a reader may ask for decides what counts as far.
-    rows = _affected(spark, paths["cleaned"], touched.select(*RUN_HOUR).distinct())
-    moments = rows.groupBy(*RUN_HOUR, "ts").agg(F.max(F.struct("stop_id", "line_id")).alias("at"))
+    # A batch mostly touches every run of its hours, so these are read whole and dealt out once; a join that
+    # picks the touched runs first would sort all reports a second time.
+    rows = spark.read.parquet(paths["cleaned"]).where(touched_partitions(touched)[0]).repartition(*RUN_HOUR)
+    added = F.col("batch_tag") == F.lit(tag)
+    moments = rows.groupBy(*RUN_HOUR, "ts").agg(F.max(F.struct("stop_id", "line_id")).alias("at"), F.bool_or(added).alias("added"))
     moments = moments.withColumn("moment", F.struct("ts", "at.stop_id", "at.line_id"))
     following = F.lead("ts").over(Window.partitionBy(*RUN_HOUR).orderBy("ts"))
     far = F.unix_micros("next_ts") - F.unix_micros("ts") > SHORTEST_SILENCE_S * 1_000_000
@@ -279,7 +282,8 @@ def _update_silences(spark: SparkSession, paths: dict, touched: DataFrame, tag:
         F.min("ts").alias("first_ts"),
         F.max("moment").alias("last"),
         F.collect_list(F.when(far, F.struct("moment", "next_ts"))).alias("silences"),
-    )
+        F.bool_or("added").alias("added"),
+    ).where("added").drop("added")
     _append_changes(hours, paths["changes"], tag)
 
 

@@ -111,3 +111,16 @@ def test_silences_are_corrected_by_late_reports(spark, scratch_dir):
         seen.append(sorted((r.silent_s, r.stop_id) for r in jobs.silent_runs_result(spark, root).collect()))
     assert seen == [[(340.0, 12), (3250.0, 10)], [(150.0, 11), (190.0, 12), (3250.0, 10)]]
     assert jobs.silent_runs_result(spark, root, gap_s=200).count() == 1
+
+
+def test_silences_of_touched_runs_come_from_one_pass_over_their_hours(spark, scratch_dir, monkeypatch):
+    source, root = f"{scratch_dir}/incoming", f"{scratch_dir}/silent"
+    frame(spark, [ping(0, 3, 10, 1), ping(90, 3, 10, 1), ping(0, 3, 10, 2)]).coalesce(1).write.parquet(source)
+    run(jobs.stream_silent_runs(spark, jobs.read_ping_stream(spark, source), root))
+    stored = []
+    monkeypatch.setattr(jobs, "_append_changes", lambda hours, path, tag: stored.append(hours))
+    frame(spark, [ping(200, 3, 10, 1)]).coalesce(1).write.mode("append").parquet(source)
+    run(jobs.stream_silent_runs(spark, jobs.read_ping_stream(spark, source), root))
+    assert [(r.vehicle_id, len(r.silences)) for r in stored[0].collect()] == [(1, 2)]
+    plan = stored[0]._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "Join" not in plan and plan.count(" Exchange ") == 1
