@@ -46,10 +46,10 @@ def chunks(documents: DataFrame, lower: bool = False) -> DataFrame:
             waiting.clear()
             counts, codes, words = split_words(table.column(1).combine_chunks(), lower)
             number += 1
-            row = [number], [table.column(0).to_numpy()], [counts], [codes.astype("<i4").tobytes()], [words.to_pylist()]
-            types = pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.string())
-            names = ["chunk", "doc_ids", "n_words", "codes", "words"]
-            return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, types)], names)
+            lists = table.column(0).combine_chunks(), pa.array(counts.astype(np.int32)), words
+            doc_ids, n_words, words = (pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in lists)
+            row = [pa.array([number]), doc_ids, n_words, pa.array([codes.astype("<i4").tobytes()]), words]
+            return pa.RecordBatch.from_arrays(row, ["chunk", "doc_ids", "n_words", "codes", "words"])
 
         n_words = 0
         for batch in batches:
@@ -71,23 +71,24 @@ def chunks(documents: DataFrame, lower: bool = False) -> DataFrame:
     n_chars = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     table, spark = f"chunks_{uuid.uuid4().hex}", documents.sparkSession
     written = texts.mapInArrow(build, SCHEMA).write.bucketBy(min(100_000, 1 + n_chars // BUCKET_CHARS), "chunk")
-    written.options(path=fresh_dir(spark, "chunks"), compression="zstd").saveAsTable(table)
+    # A chunk's words are all different, so Parquet's dictionaries would only take time.
+    written.options(path=fresh_dir(spark, "chunks"), compression="zstd", **{"parquet.enable.dictionary": "false"}).saveAsTable(table)
     return spark.table(table)
 
 
 class Chunk:
-    """One row of :func:`chunks`, as arrays.  ``words`` is None where that column was not read."""
+    """One row of :func:`chunks`, as arrays.  ``words`` stay in Arrow, and are None where that column was not read."""
 
-    def __init__(self, row: dict) -> None:
-        self.number = row["chunk"]
-        self.doc_ids = np.array(row["doc_ids"], np.int64)
-        self.n_words = np.array(row["n_words"], np.int64)
-        self.codes = np.frombuffer(row["codes"], "<i4")
-        self.words = row.get("words")
+    def __init__(self, row: dict[str, pa.Scalar]) -> None:
+        self.number = row["chunk"].as_py()
+        self.doc_ids = row["doc_ids"].values.to_numpy()
+        self.n_words = row["n_words"].values.to_numpy().astype(np.int64)
+        self.codes = np.frombuffer(row["codes"].as_buffer(), "<i4")
+        self.words = row["words"].values if "words" in row else None
 
 
 def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
     """The chunks in a task's batches, one at a time."""
     for batch in batches:
         for i in range(len(batch)):
-            yield Chunk({name: column[i].as_py() for name, column in zip(batch.schema.names, batch.columns)})
+            yield Chunk({name: column[i] for name, column in zip(batch.schema.names, batch.columns)})

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from omnibus.llm.chunks import Chunk, chunks, read_chunks
-from omnibus.llm.words import freed_shuffles, hash_words, passing, saved, with_python
+from omnibus.llm.words import freed_shuffles, passing, saved, with_python
 
 #: Share of all tokens from which a word is an item of its own: at most 1 / MIN_SHARE are.
 MIN_SHARE = 2e-4
@@ -41,8 +41,7 @@ ADDED_TOGETHER = 1000
 CLASSES = 64
 SMALL = 0.1
 #: Lists of numbers pass between tasks as the bytes of arrays of these types: Spark copies bytes whole, but lists number by number.
-PACKED = {"codes": "<i4", "ids": "<i8", "n": "<i8", "classes": "<i2", "sizes": "<i4", "beside": "<i2", "often": "<i8", "pairs": "<i8"}
-COUNTS = "ids binary, sizes binary, beside binary, often binary"
+PACKED = {"codes": "<i4", "ids": "<i4", "n": "<i8", "classes": "<i2", "sizes": "<i4", "beside": "<i2", "often": "<u4", "total": "<i8", "pairs": "<i8"}
 
 
 def is_held_out(doc_ids: np.ndarray) -> np.ndarray:
@@ -50,6 +49,18 @@ def is_held_out(doc_ids: np.ndarray) -> np.ndarray:
     return np.fromiter((zlib.crc32(b"%d" % i) % 10 == 0 for i in doc_ids.tolist()), bool, len(doc_ids))
 
 
+def _spread(words: pa.Array) -> np.ndarray:
+    """A number for each word by its bytes, to deal words out evenly; different words may share one."""
+    sizes = pc.binary_length(words).to_numpy().astype(np.int64)
+    if not len(sizes):
+        return sizes
+    letters = np.frombuffer(pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), "")[0].as_buffer(), np.uint8)
+    starts = np.cumsum(sizes) - sizes
+    powers = np.cumprod(np.full(sizes.max(), 0x9E3779B97F4A7C15, np.uint64))
+    sums = np.add.reduceat((letters + np.uint64(1)) * powers[np.arange(len(letters)) - np.repeat(starts, sizes)], starts)
+    return (sums >> np.uint64(33)).astype(np.int64)
+
+
 def _by_part(ids: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order that puts words of the same part together, the parts found, and where each ends."""
     part = ids % parts
@@ -61,7 +72,7 @@ def _word_counts(corpus: DataFrame) -> DataFrame:
     """For each chunk's distinct words, how often training documents have them.
 
     A word has one row a chunk, so its rows are few even if it is everywhere.
-    ``word`` is filled in one of them, its hash ``word_id`` in all.  Words are
+    ``word`` is filled in one of them, its number ``word_id`` in all.  Words are
     added up in parts: a chunk sends each part its words as one text, which
     blanks can divide again.
     """
@@ -71,29 +82,26 @@ def _word_counts(corpus: DataFrame) -> DataFrame:
         for chunk in read_chunks(batches):
             training = np.repeat(~is_held_out(chunk.doc_ids), chunk.n_words)
             n = np.bincount(chunk.codes[training], minlength=len(chunk.words))
-            ids = hash_words(pa.array(chunk.words, pa.string())).view(np.int64)
-            order, part, ends = _by_part(ids, parts)
-            words, stops = np.array(chunk.words, object)[order], ends.tolist()
+            order, part, ends = _by_part(_spread(chunk.words), parts)
             columns = {"chunk": np.full(len(part), chunk.number), "part": part}
-            columns |= {name: _pack(name, values[order], ends) for name, values in (("codes", np.arange(len(n))), ("ids", ids), ("n", n))}
-            columns["words"] = pa.array([" ".join(words[a:b]) for a, b in zip([0, *stops], stops)], pa.string())
-            yield pa.RecordBatch.from_pydict(columns)
+            columns |= {"codes": _pack("codes", order, ends), "n": _pack("n", n[order], ends)}
+            words = pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), chunk.words.take(pa.array(order)))
+            yield pa.RecordBatch.from_pydict({**columns, "words": pc.binary_join(words, " ")})
 
     def add_up(key: tuple, rows: pa.Table) -> pa.Table:
-        words = pa.array(" ".join(rows.column("words").to_pylist()).split(" "), pa.string())
-        place = words.dictionary_encode().indices.to_numpy()
-        first = np.zeros(len(place), bool)
-        first[np.unique(place, return_index=True)[1]] = True
+        words = pc.split_pattern(rows.column("words").combine_chunks(), " ").flatten()
+        place = words.dictionary_encode().indices.to_numpy().astype(np.int64)  # numbered as they first occur
+        first = np.diff(np.maximum.accumulate(place), prepend=-1) > 0
         columns = {
             "chunk": np.repeat(rows.column("chunk").to_numpy(), _lengths(rows, "codes")),
             "code": _flat(rows, "codes"),
             "n": np.bincount(place, _flat(rows, "n")).astype(np.int64)[place],
             "word": pc.if_else(pa.array(first), words, pa.scalar(None, pa.string())),
-            "word_id": _flat(rows, "ids"),
+            "word_id": place * parts + key[0].as_py(),
         }
         return pa.table(columns)
 
-    counted = with_python(corpus).mapInArrow(count, "chunk long, part int, codes binary, ids binary, n binary, words string")
+    counted = with_python(corpus).mapInArrow(count, "chunk long, part int, codes binary, n binary, words string")
     return saved(counted.groupBy("part").applyInArrow(add_up, "chunk long, code int, n long, word string, word_id long"), "word-counts")
 
 
@@ -113,9 +121,8 @@ class _Items:
 
     def joined(self, vocabulary: DataFrame) -> DataFrame:
         """``vocabulary`` with the ``item`` of each ``word``."""
-        known = vocabulary.sparkSession.createDataFrame(
-            [(word, i + 1) for i, word in enumerate(self.frequent.to_pylist())], "word string, frequent int"
-        )
+        numbers = pa.array(np.arange(1, len(self.frequent) + 1, dtype=np.int32))
+        known = vocabulary.sparkSession.createDataFrame(pa.table({"word": self.frequent, "frequent": numbers}))
         ending = F.crc32(F.encode(F.substring("word", -2, 2), "UTF-8")) % ENDINGS + 1 + len(self.frequent)
         # At most 1 / MIN_SHARE words are frequent, so they may be sent to every task.
         return vocabulary.join(F.broadcast(known), "word", "left").withColumn("item", F.coalesce("frequent", ending))
@@ -234,20 +241,33 @@ def _pack(name: str, values: np.ndarray, ends: np.ndarray | list[int]) -> pa.Arr
 
 
 def _packed(words: DataFrame, parts: int) -> DataFrame:
-    """Words of chunks, packed for each chunk and part of all words.
+    """Words of chunks, packed for each chunk and part of all words; ``ids`` number the words of a part.
 
-    A row a word would cost far more than what is done with it.
+    A row a word would cost far more than what is done with it, so words are
+    packed where they are read, and what was packed of a chunk is put together.
     """
 
-    def pack(key: tuple, rows: pa.Table) -> pa.Table:
-        order, part, ends = _by_part(rows.column("word_id").to_numpy(), parts)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chunk, code, word_id, n = (column.to_numpy() for column in batch.columns)
+            order = np.lexsort((word_id % parts, chunk))
+            chunk, part = chunk[order], (word_id % parts)[order]
+            ends = np.flatnonzero(np.append((np.diff(chunk) != 0) | (np.diff(part) != 0), len(order) > 0)) + 1
+            columns = {"chunk": chunk[ends - 1], "part": part[ends - 1].astype(np.int32)}
+            columns |= {name: _pack(name, values[order], ends) for name, values in (("codes", code), ("ids", word_id // parts), ("n", n))}
+            yield pa.RecordBatch.from_pydict(columns)
+
+    def put_together(key: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("part")
+        part, first = np.unique(rows.column("part").to_numpy(), return_index=True)
+        ends = np.cumsum(np.add.reduceat(_lengths(rows, "codes"), first))
         columns = {"chunk": np.full(len(part), key[0].as_py()), "part": part}
-        for name, column in (("codes", "code"), ("ids", "word_id"), ("n", "n")):
-            columns[name] = _pack(name, rows.column(column).to_numpy()[order], ends)
-        return pa.table({**columns, "classes": _pack("classes", np.full(len(order), -1), ends)})
+        columns |= {name: _pack(name, _flat(rows, name), ends) for name in ("codes", "ids", "n")}
+        return pa.table({**columns, "classes": _pack("classes", np.full(ends[-1], -1), ends)})
 
-    schema = "chunk long, part int, codes binary, ids binary, n binary, classes binary"
-    return with_python(words.select("chunk", "code", "word_id", "n")).groupBy("chunk").applyInArrow(pack, schema)
+    schema = "chunk long, part int, codes binary, ids binary, n binary"
+    packed = with_python(words.select("chunk", "code", "word_id", "n")).mapInArrow(pack, schema)
+    return packed.groupBy("chunk").applyInArrow(put_together, f"{schema}, classes binary")
 
 
 def _item_classes(corpus: DataFrame, items: _Items, classes: np.ndarray) -> DataFrame:
@@ -290,14 +310,14 @@ def _neighbours(corpus: DataFrame, words: DataFrame, end: int, n_classes: int, e
             codes, ids = _flat(right, "codes"), _flat(right, "ids")
             number = np.int32 if len(codes) * width < 2**31 else np.int64
             # The last place of both lists is the end token's.
-            tokens = _sequence(chunk, np.arange(len(word_classes), dtype=np.int32), len(word_classes))
+            training = np.repeat(~is_held_out(chunk.doc_ids), chunk.n_words + 1)
+            tokens = _sequence(chunk, np.arange(len(word_classes), dtype=np.int32), len(word_classes))[training]
             row = np.full(len(word_classes) + 1, -1, number)
             row[codes] = np.arange(len(codes)) * width
             row, group = row[tokens], np.append(word_classes, end).astype(number)[tokens]
-            before = np.concatenate((group[-1:], group[:-1]))  # every chunk ends with an end token
-            training = np.repeat(~is_held_out(chunk.doc_ids), chunk.n_words + 1)
-            table = np.bincount((before * n_classes + group)[training], minlength=n_classes**2)
-            at = np.flatnonzero(training & (row >= 0))
+            before = np.concatenate((group[-1:], group[:-1]))  # every document ends with an end token
+            table = np.bincount(before * n_classes + group, minlength=n_classes**2)
+            at = np.flatnonzero(row >= 0)
             row = row[at]
             keys = np.concatenate((row + before[at], row + (n_classes + group[at + 1])))
             keys, often = np.unique(keys, return_counts=True)
@@ -319,7 +339,8 @@ def _neighbours(corpus: DataFrame, words: DataFrame, end: int, n_classes: int, e
         return pa.concat_tables(results)
 
     texts = with_python(corpus.select("chunk", "doc_ids", "n_words", "codes"))
-    return texts.groupBy("chunk").cogroup(words.groupBy("chunk")).applyInArrow(count, f"chunk long, part int, {COUNTS}, pairs binary")
+    schema = "chunk long, part int, ids binary, sizes binary, beside binary, often binary, pairs binary"
+    return texts.groupBy("chunk").cogroup(words.groupBy("chunk")).applyInArrow(count, schema)
 
 
 def _added(rows: DataFrame, name: str, count: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
@@ -336,10 +357,14 @@ def _added(rows: DataFrame, name: str, count: Callable[[np.ndarray], np.ndarray]
 
 
 def _summed(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The different words of some :func:`_neighbours`, in order, and the sums of their counts."""
+    """The different words of some :func:`_neighbours`, in order, and the sums of their counts.
+
+    Counts of one chunk are in ``often``, those of several in ``total``, which may be larger.
+    """
+    counts = _flat(rows, "total" if "total" in rows.column_names else "often")
     ids, word = np.unique(_flat(rows, "ids"), return_inverse=True)
     keys = np.repeat(word, _flat(rows, "sizes")) * width + _flat(rows, "beside")
-    return ids, np.bincount(keys, _flat(rows, "often"), len(ids) * width).reshape(-1, width)
+    return ids, np.bincount(keys, counts, len(ids) * width).reshape(-1, width)
 
 
 def _choose(neighbours: DataFrame, table: np.ndarray, groups: int) -> DataFrame:
@@ -353,8 +378,7 @@ def _choose(neighbours: DataFrame, table: np.ndarray, groups: int) -> DataFrame:
     def add(key: tuple, rows: pa.Table) -> pa.Table:
         ids, sums = _summed(rows, 2 * n_classes)
         word, beside = np.nonzero(sums)
-        often, counts = sums[word, beside].astype(np.int64), np.bincount(word, minlength=len(ids)).astype(np.int32)
-        lists = {"ids": ids, "sizes": counts, "beside": beside, "often": often}
+        lists = {"ids": ids, "sizes": np.bincount(word, minlength=len(ids)), "beside": beside, "total": sums[word, beside]}
         return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), **{k: _pack(k, v, [len(v)]) for k, v in lists.items()}})
 
     def choose(key: tuple, rows: pa.Table) -> pa.Table:
@@ -366,7 +390,7 @@ def _choose(neighbours: DataFrame, table: np.ndarray, groups: int) -> DataFrame:
 
     counts = neighbours.where("part >= 0").select("chunk", "part", "ids", "sizes", "beside", "often")
     if groups > 1:
-        counts = counts.groupBy("part", _group(groups)).applyInArrow(add, f"part int, {COUNTS}")
+        counts = counts.groupBy("part", _group(groups)).applyInArrow(add, "part int, ids binary, sizes binary, beside binary, total binary")
     return saved(counts.groupBy("part").applyInArrow(choose, "part int, ids binary, classes binary"), "word-classes")
 
 
@@ -474,5 +498,5 @@ def score(documents: DataFrame, n_classes: int = CLASSES) -> DataFrame:
         return pa.concat_tables(results)
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    numbers = _packed(rare, 1).union(with_classes(common, chosen, groups)).union(starts)
+    numbers = _packed(rare, 1).union(with_classes(common, chosen, groups)).union(starts).drop("ids")
     return with_python(corpus.select("chunk", "doc_ids", "n_words", "codes")).groupBy("chunk").cogroup(numbers.groupBy("chunk")).applyInArrow(add_up, schema)

@@ -55,7 +55,7 @@ class _Windows:
     """Windows of a chunk: where they start, their documents, and their smallest runs."""
 
     def __init__(self, chunk: Chunk, width: int) -> None:
-        self.values = hash_words(pa.array(chunk.words, pa.string()))[chunk.codes]
+        self.values = hash_words(chunk.words)[chunk.codes]
         self.ends = np.cumsum(chunk.n_words)
         self.owner = np.repeat(np.arange(len(chunk.n_words)), chunk.n_words)
         n = max(0, len(self.values) - width + 1)
@@ -143,7 +143,7 @@ def remove_repeats(documents: DataFrame, width: int = WINDOW) -> DataFrame:
             opened = np.bincount(starts, minlength=len(chunk.codes) + 1)
             closed = np.bincount(starts + width, minlength=len(chunk.codes) + 1)
             kept = np.cumsum(opened - closed)[: len(chunk.codes)] == 0
-            words, ends, texts = np.array(chunk.words, object), np.cumsum(chunk.n_words), []
+            words, ends, texts = chunk.words.to_numpy(zero_copy_only=False), np.cumsum(chunk.n_words), []
             for end, n in zip(ends, chunk.n_words):
                 texts.append(" ".join(words[chunk.codes[end - n : end][kept[end - n : end]]]))
             removed = np.concatenate(([0], np.cumsum(~kept)))

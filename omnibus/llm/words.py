@@ -46,7 +46,7 @@ def passing(df: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like :func:`saved`, for a table that is large and soon useless: its files go when the block ends."""
     spark = df.sparkSession
     path = fresh_dir(spark, label)
-    df.write.parquet(path, compression="zstd")
+    df.write.option("parquet.enable.dictionary", "false").parquet(path, compression="zstd")
     try:
         yield spark.read.schema(df.schema).parquet(path)
     finally:
@@ -139,7 +139,9 @@ def split_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     filled = pc.greater(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     counts = np.where(filled, pc.list_value_length(lists).to_numpy(zero_copy_only=False), 0).astype(np.int64)
     values = lists.flatten()
-    values = values.filter(pc.greater(pc.binary_length(values), 0)).dictionary_encode()
+    if not filled.all():  # an empty text gives one empty word
+        values = values.filter(pc.greater(pc.binary_length(values), 0))
+    values = values.dictionary_encode()
     return counts, values.indices.to_numpy(zero_copy_only=False), values.dictionary
 
 

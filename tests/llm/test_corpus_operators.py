@@ -9,10 +9,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from corpus import documents, no_documents, sentences
 from omnibus.llm import class_model, decontamination, lines, mixing, passages, personal_data, quality, queries, simhash
-from omnibus.llm.chunks import chunks
+from omnibus.llm.chunks import chunks, read_chunks
 
 
 def split(text: str | None) -> list[str]:
@@ -57,6 +59,28 @@ def test_numbers_of_a_chunks_words_are_packed_as_bytes(spark):
     assert [memoryview(r["n"]).cast("q").tolist() for r in rows] == [[3], [2, 9]]
 
 
+def test_words_stay_in_arrow_and_have_one_number_in_all_chunks(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "CHOSEN_TOGETHER", 50)  # several parts
+    # Many different words are dealt out alike.
+    monkeypatch.setattr(class_model, "_spread", lambda words: pc.binary_length(words).to_numpy().astype(np.int64))
+    corpus = chunks(documents(spark, [sentences(i, 40) for i in range(12)] + [None]), lower=True)
+    found = list(read_chunks(iter(corpus.toArrow().to_batches())))
+    assert all(isinstance(chunk.words, pa.StringArray) for chunk in found)
+    words = {(chunk.number, code): word for chunk in found for code, word in enumerate(chunk.words.to_pylist())}
+    rows = class_model._word_counts(corpus).collect()
+    assert len(rows) == len(words)
+    numbers = {(words[r["chunk"], r["code"]], r["word_id"]) for r in rows}
+    assert len(numbers) == len({word for word, _ in numbers}) == len({number for _, number in numbers})
+
+
+def test_words_are_dealt_out_evenly_wherever_they_stand():
+    words = pa.array(["x" * 5000, "é", *(f"w{i}" for i in range(10_000))])
+    numbers = class_model._spread(words)
+    assert np.array_equal(class_model._spread(words.slice(1)), numbers[1:])
+    assert np.bincount(numbers % 10).max() < 1200
+    assert len(class_model._spread(words[:0])) == 0
+
+
 def test_last_round_counts_no_neighbours_of_single_words(spark, monkeypatch):
     monkeypatch.setattr(class_model, "CHOSEN_TOGETHER", 50)  # several parts
     texts = [sentences(i, 40) for i in range(12)] + [None]
